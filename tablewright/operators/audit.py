@@ -4,7 +4,7 @@ replayable onto the starting table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,15 +49,16 @@ def append_audit(records: DataFrame, log_path: str, order: list[Column | str],
     spark = records.sparkSession
     start = 1
     if _exists(spark, log_path):
-        stored = spark.read.parquet(log_path)
+        stored = spark.read.schema(records.select(batch).schema.add("log_id", "bigint")) \
+            .parquet(log_path)
         others = stored.join(records.select(batch).distinct(), batch, "left_anti")
         high = others.agg(F.max("log_id")).collect()[0][0]
         start = int(high or 0) + 1
-    numbered = number_records(records, order, start, at)
-    (numbered.select(*LOG_COLUMNS, batch).write.mode("overwrite")
+    numbered = number_records(records, order, start, at).select(*LOG_COLUMNS, batch)
+    (numbered.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(batch).parquet(log_path))
-    return spark.read.parquet(log_path).join(records.select(batch).distinct(), batch, "left_semi") \
-        .select(*LOG_COLUMNS)
+    stored = spark.read.schema(numbered.schema).parquet(log_path)
+    return stored.join(records.select(batch).distinct(), batch, "left_semi").select(*LOG_COLUMNS)
 
 
 def replay(start: DataFrame, log: DataFrame, key: str) -> DataFrame:
