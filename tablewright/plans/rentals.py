@@ -19,7 +19,7 @@ from ..operators.audit import audit_records, number_records
 from ..operators.keys import dense_sequence
 from ..session import job_dir
 from ..sources.csvfiles import export_csv, read_csv
-from ..tables import MOVIE_RENTAL, RENTAL_COLUMNS, RENTAL_STATUSES, RENTER_COLUMNS, read_table
+from ..tables import MOVIE_RENTAL, RENTAL_COLUMNS, RENTAL_STATUSES, read_table
 from . import catalog as CAT
 
 # The as-of date of the overdue report.

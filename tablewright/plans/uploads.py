@@ -128,7 +128,8 @@ def record_columns(summary: DataFrame, columns: dict[str, Column], keep: list[st
     """Records of clean files as rows, picking fields by 0-based position
     columns (NULL when the record is shorter); values as loaded.  One
     generator per file, no shuffle."""
-    recs = summary.filter("ok").select(*keep, "types", F.posexplode("records").alias("i", "rec"))
+    recs = summary.filter("ok").select(*keep, "names", "types",
+                                       F.posexplode("records").alias("i", "rec"))
     picked = [loaded_value(F.get(F.col("rec"), pos), F.get(F.col("types"), pos)).alias(name)
               for name, pos in columns.items()]
     return recs.select(*keep, (F.col("i") + 1).cast("int").alias("record_no"), *picked)

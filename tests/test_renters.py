@@ -126,3 +126,12 @@ def test_column_profile(spark):
         r = got[c]
         assert (r.rows, r.nulls, r.empties, r.distinct_values, r.max_length) == \
             (rows, nulls, empties, distinct, maxlen)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_warehouse_build(spark, folder):
+    from tablewright.plans import warehouse as W
+    out = W.rental_warehouse_build(spark, data_dir(folder))
+    assert_matches_sql(out, data_dir(folder), W.WAREHOUSE_REPORT_SQL)
+    again = W.rental_warehouse_build(spark, data_dir(folder))
+    assert rows_of(again) == rows_of(out)

@@ -209,3 +209,34 @@ def test_upsert_upload_files(spark, folder):
                 table.append(row)
     want = sorted((tuple(r) for r in table), key=_key)
     assert rows_of(P.upsert_upload_files(spark, data_dir(folder))) == want
+
+
+def _items(cell):
+    if cell is None or cell == "":
+        return []
+    return [x.strip(" ") for x in cell.split(",")]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_incremental_load(spark, folder):
+    con = duck(data_dir(folder))
+    existing = {"genre": set(), "director": set()}
+    for g, d in con.execute("SELECT genre, director FROM movie_catalog").fetchall():
+        existing["genre"].update(_items(g))
+        existing["director"].update(_items(d))
+    new = {"genre": set(), "director": set()}
+    for _, _, _, _, body in files(folder):
+        r = import_file(body)
+        if r is None or "genre" not in r[0] or "director" not in r[0]:
+            continue
+        gi, di = r[0].index("genre"), r[0].index("director")
+        for rec in r[2]:
+            new["genre"].update(x for x in _items(rec[gi]) if x not in existing["genre"])
+            new["director"].update(x for x in _items(rec[di]) if x not in existing["director"])
+    got = P.catalog_incremental_load(spark, data_dir(folder)).collect()
+    assert sorted((r.kind, r.item_name) for r in got) == sorted(
+        (k, n) for k, v in new.items() for n in v)
+    for kind in new:
+        ids = [r.item_id for r in got if r.kind == kind]
+        assert len(ids) == len(set(ids))
+        assert all(i > len(existing[kind]) for i in ids)
