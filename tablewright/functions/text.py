@@ -5,12 +5,18 @@ UDF; callers apply it to distinct values only."""
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF so that Python workers need not import
+# the package (their import path is the executor's, not the caller's).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SPACE_RUN = re.compile(r"\s+")
 
 

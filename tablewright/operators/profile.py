@@ -44,19 +44,26 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row per column: exact rows and null counts, HyperLogLog++ estimate of
-    distinct non-null values (relative standard deviation ``rsd``).  A single
-    pass with constant memory per task."""
+    distinct non-null values (relative standard deviation ``rsd``).
+
+    The table is unpivoted to (column, value as text) and aggregated by
+    column, so each task keeps one sketch per column and partial sketches are
+    merged after the shuffle; one wide global aggregate with a sketch per
+    column would instead carry thousands of buffer fields through code
+    generation.  Text forms of bigint, date and timestamp values are distinct
+    exactly when the values are."""
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}"),
-                 F.approx_count_distinct(c, rsd).alias(f"d{i}")]
-    totals = df.agg(*aggs)
-    return totals.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").cast("bigint").alias("rows"),
-                 F.col(f"n{i}").cast("bigint").alias("null_count"),
-                 F.col(f"d{i}").cast("double").alias("distinct_estimate"))
-        for i, c in enumerate(cols)])).alias("p")).select("p.*")
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("c"), _as_text(df, c).alias("v")) for i, c in enumerate(cols)
+    ])).alias("cell")).select("cell.c", "cell.v")
+    per_col = cells.groupBy("c").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("v").isNull(), 1)).alias("null_count"),
+        F.approx_count_distinct("v", rsd).alias("distinct_estimate"))
+    names = F.element_at(F.array(*[F.lit(c) for c in cols]), (F.col("c") + 1).cast("int"))
+    return per_col.select(names.alias("column_name"), F.col("rows").cast("bigint"),
+                          F.col("null_count").cast("bigint"),
+                          F.col("distinct_estimate").cast("double"))
 
 
 def heavy_keys(df: DataFrame, columns: list[str], min_share: float) -> DataFrame:

@@ -14,14 +14,21 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.casts import INTEGER_TEXT
 from ..functions.names import clean_column_name, clean_table_name, column_type
+from ..session import checkpoint_dir
+
+# Ship this module's code with the UDF so that Python workers need not import
+# the package (their import path is the executor's, not the caller's).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARSED = T.StructType([
     T.StructField("header", T.ArrayType(T.StringType())),
@@ -52,12 +59,16 @@ def parse_csv_py(body: str | None) -> tuple[list | None, list | None, str | None
     return header, rows[1:], None
 
 
-@F.pandas_udf(PARSED)
-def parse_csv_text(bodies: pd.Series) -> pd.DataFrame:
+def _parse_batch(bodies: pd.Series) -> pd.DataFrame:
     parsed = [parse_csv_py(b) for b in bodies]
     return pd.DataFrame(parsed, columns=["header", "records", "error"])
 
 
+# Marked non-deterministic only so that the optimizer neither copies the parse
+# into pushed-down filters nor evaluates it twice; its result is deterministic.
+parse_csv_text = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
+
+
 def _int_value(v: Column) -> Column:
     """bigint of an id field: NULL for empty, else the integer (blanks allowed)."""
     return F.when(v.rlike(INTEGER_TEXT), F.btrim(v, F.lit(" \t")).try_cast("bigint"))
@@ -71,38 +82,52 @@ def import_summary(files: DataFrame) -> DataFrame:
     """Per file: parsed header and records, cleaned names and types, the
     import verdict ``ok`` with a ``reason`` when it fails, ``row_count`` and the
     ``schema`` text ('name type' pairs joined by ', ').  ``files`` needs
-    file_id, file_name and body; other columns are kept."""
+    file_id, file_name and body; other columns are kept.
+
+    The result is checkpointed to the shared checkpoint folder: it is read by
+    several consumers (cells, statuses, merges), and a filter on ``ok`` would
+    otherwise be pushed below the projections and re-derive the header names
+    inside every per-record check."""
     keep = [c for c in files.columns if c != "body"]
     p = files.select(*keep, parse_csv_text("body").alias("p"))
     names = F.transform(F.col("p.header"), lambda x: clean_column_name(x))
     p = p.select(*keep, F.col("p.header").alias("raw_names"), names.alias("names"),
                  F.col("p.records").alias("records"), F.col("p.error").alias("error"))
-    p = p.withColumn("types", F.transform("names", lambda n: column_type(n)))
+    types = F.transform("names", lambda n: column_type(n))
+    p = p.select("*", types.alias("types"))
     ncols = F.size("names")
     id_idx = F.filter(F.sequence(F.lit(0), F.greatest(ncols - 1, F.lit(0))),
                       lambda i: (i < ncols) & (F.get(F.col("types"), i) == "bigint"))
-    bad_name = F.exists("names", lambda n: (n == "") | (F.size(F.filter("names", lambda m: m == n)) > 1))
-    ragged = F.exists("records", lambda r: F.size(r) != ncols)
-    bad_int = F.exists("records", lambda r: F.exists(id_idx, lambda i: _bad_int(F.get(r, i))))
+    p = p.select("*", id_idx.alias("id_idx"))
+    ids = F.col("id_idx")
 
     def repeated(i: Column) -> Column:
         vals = F.filter(F.transform("records", lambda r: _int_value(F.get(r, i))),
                         lambda x: x.isNotNull())
         return F.size(vals) != F.size(F.array_distinct(vals))
 
-    repeated_id = F.exists(id_idx, repeated)
+    flags = p.select(
+        "*",
+        F.exists("names", lambda n: (n == "") | (F.size(F.filter("names", lambda m: m == n)) > 1))
+        .alias("_bad_name"),
+        F.exists("records", lambda r: F.size(r) != F.size("names")).alias("_ragged"),
+        F.exists("records", lambda r: F.exists(ids, lambda i: _bad_int(F.get(r, i))))
+        .alias("_bad_int"),
+        F.exists(ids, repeated).alias("_repeated"))
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
-              .when(bad_name, F.lit("empty or repeated column name"))
-              .when(ragged, F.lit("ragged row"))
-              .when(bad_int, F.lit("id value is not an integer"))
-              .when(repeated_id, F.lit("repeated id value")))
+              .when(F.col("_bad_name"), F.lit("empty or repeated column name"))
+              .when(F.col("_ragged"), F.lit("ragged row"))
+              .when(F.col("_bad_int"), F.lit("id value is not an integer"))
+              .when(F.col("_repeated"), F.lit("repeated id value")))
+    flags = flags.select("*", reason.alias("reason"))
     schema = F.array_join(F.transform(F.arrays_zip("names", "types"),
                                       lambda z: F.concat_ws(" ", z["names"], z["types"])), ", ")
-    return p.select(*keep, clean_table_name(F.col("file_name")).alias("table_name"),
-                    "raw_names", "names", "types", "records",
-                    reason.alias("reason"), reason.isNull().alias("ok"),
-                    F.size("records").cast("bigint").alias("row_count"),
-                    schema.alias("schema"))
+    checkpoint_dir(files.sparkSession)
+    return flags.select(*keep, clean_table_name(F.col("file_name")).alias("table_name"),
+                        "raw_names", "names", "types", "records",
+                        "reason", F.col("reason").isNull().alias("ok"),
+                        F.size("records").cast("bigint").alias("row_count"),
+                        schema.alias("schema")).checkpoint(eager=True)
 
 
 def loaded_value(v: Column, typ: Column) -> Column:
