@@ -31,22 +31,25 @@ def status_rank(status: Column | str = "status") -> Column:
     return expr
 
 
-def current_state(ledger: DataFrame) -> DataFrame:
+def current_state(ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per rental with a recognised row: the row of highest rank, ties
     by later recorded_at, then higher entry_id; status in its recognised form.
 
-    ``max(struct(rank, recorded_at, entry_id, ...))`` picks that row in a single
-    hash aggregation with partial aggregation before the shuffle, so exact
-    copies collapse for free and a rental with many rows costs one buffer."""
+    ``max(struct(rank, recorded_at, entry_id, ...))`` picks that row in one
+    aggregation with partial aggregation before the shuffle, so exact copies
+    collapse for free and a rental with many rows costs one buffer.
+    ``columns`` limits the carried columns (default: the rental table's), so
+    that the scan reads only what the caller uses."""
+    columns = columns if columns is not None else RENTAL_COLUMNS[1:]
+    carried = [normalized_status("status").alias("status") if c == "status" else F.col(c)
+               for c in columns]
     ranked = ledger.select(
         "rental_id",
         F.struct(status_rank("status").alias("rank"), F.col("recorded_at"), F.col("entry_id"),
-                 F.col("customer_id"), F.col("movie_id"), F.col("rental_date"),
-                 F.col("due_date"), F.col("return_date"),
-                 normalized_status("status").alias("status")).alias("r"),
+                 *carried).alias("r"),
     ).filter(F.col("r.rank").isNotNull())
     best = ranked.groupBy("rental_id").agg(F.max("r").alias("r"))
-    return best.select("rental_id", *[F.col(f"r.{c}").alias(c) for c in RENTAL_COLUMNS[1:]])
+    return best.select("rental_id", *[F.col(f"r.{c}").alias(c) for c in columns])
 
 
 def dedupe(ledger: DataFrame) -> DataFrame:

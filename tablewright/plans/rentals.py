@@ -281,7 +281,7 @@ def movie_retirement(spark: SparkSession, base_dir: str) -> DataFrame:
 def bridge_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rentals resolved through the movie_genre bridge to genre names:
     (rental_id, movie_id, genre_name), one row per rental and genre."""
-    current = L.current_state(_ledger(spark, base_dir)).select("rental_id", "movie_id")
+    current = L.current_state(_ledger(spark, base_dir), ["movie_id"])
     catalog = read_table(spark, base_dir, "movie_catalog")
     genres = N.bridge_pairs(catalog, "movie_id", ["genre"]).select(
         "movie_id", F.col("item_name").alias("genre_name"))
@@ -313,7 +313,7 @@ def rental_report(renters: DataFrame, current: DataFrame, movies: DataFrame) ->
 
 def _report(spark: SparkSession, base_dir: str, renters: DataFrame | None = None) -> DataFrame:
     renters = renters if renters is not None else read_table(spark, base_dir, "renter_accounts")
-    current = L.current_state(_ledger(spark, base_dir))
+    current = L.current_state(_ledger(spark, base_dir), ["customer_id", "movie_id", "rental_date"])
     movies = report_movies(read_table(spark, base_dir, "movie_catalog"))
     return rental_report(renters, current, movies)
 
