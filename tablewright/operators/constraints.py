@@ -104,6 +104,22 @@ def enforce(violations: DataFrame, what: str, sample: int = 5) -> None:
         raise ConstraintViolation(f"{what}: {[r.asDict() for r in rows]}")
 
 
+def enforce_all(checks: dict[str, DataFrame], sample: int = 5) -> None:
+    """Run several checks as one Spark job (a union of bounded samples) and
+    raise ``ConstraintViolation`` naming every failed check."""
+    if not checks:
+        return
+    parts = [v.limit(sample).select(F.lit(name).alias("check"),
+                                    F.to_json(F.struct(*v.columns)).alias("row"))
+             for name, v in checks.items()]
+    rows = _union_all(parts).collect()
+    if rows:
+        failed = {}
+        for r in rows:
+            failed.setdefault(r["check"], []).append(r["row"])
+        raise ConstraintViolation("; ".join(f"{k}: {v}" for k, v in failed.items()))
+
+
 def validate_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
                    key: list[str] | None = None) -> DataFrame:
     """Summary of every declared constraint of one table:

@@ -183,16 +183,23 @@ def normalize_tables(catalog: DataFrame, existing: dict[str, DataFrame] | None =
     return out
 
 
-def validate_normalized(tables: dict[str, DataFrame]) -> None:
-    """Keys and foreign keys of the normalized tables, checked before writing."""
+def normalized_checks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Keys and foreign keys of the normalized tables."""
+    checks = {}
     for kind in LISTS:
-        C.enforce(C.key_violations(tables[kind], [f"{kind}_id"]), f"{kind} key")
-        C.enforce(C.key_violations(tables[f"movie_{kind}"], ["movie_id", f"{kind}_id"]),
-                  f"movie_{kind} key")
-        C.enforce(C.orphans(tables[f"movie_{kind}"], tables[kind], [f"{kind}_id"],
-                            [f"{kind}_id"]), f"movie_{kind} references {kind}")
-    C.enforce(C.unique_violations(tables["genre"], ["genre_name"]), "genre name unique")
-    C.enforce(C.key_violations(tables["movie"], ["movie_id"]), "movie key")
+        checks[f"{kind} key"] = C.key_violations(tables[kind], [f"{kind}_id"])
+        checks[f"movie_{kind} key"] = C.key_violations(tables[f"movie_{kind}"],
+                                                       ["movie_id", f"{kind}_id"])
+        checks[f"movie_{kind} references {kind}"] = C.orphans(
+            tables[f"movie_{kind}"], tables[kind], [f"{kind}_id"], [f"{kind}_id"])
+    checks["genre name unique"] = C.unique_violations(tables["genre"], ["genre_name"])
+    checks["movie key"] = C.key_violations(tables["movie"], ["movie_id"])
+    return checks
+
+
+def validate_normalized(tables: dict[str, DataFrame]) -> None:
+    """All checks of ``normalized_checks`` in one job, before writing."""
+    C.enforce_all(normalized_checks(tables))
 
 
 def write_tables(tables: dict[str, DataFrame], root: str, names: list[str]) -> dict[str, str]:

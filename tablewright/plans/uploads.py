@@ -40,7 +40,8 @@ def write_long_tables(cells: DataFrame, path: str, partition: list[str]) -> None
 
 
 def wide_table(spark: SparkSession, path: str, table_name: str) -> DataFrame:
-    """One imported table from long form back to its columns (values as text)."""
+    """One imported table from long form back to its columns (values as text);
+    the table filter is pushed into the Parquet scan."""
     cells = spark.read.parquet(path).filter(F.col("table_name") == table_name)
     names = [r.column_name for r in cells.select("column_no", "column_name").distinct()
              .orderBy("column_no").collect()]
@@ -61,7 +62,11 @@ def csv_import_file(spark: SparkSession, base_dir: str) -> DataFrame:
     record and column of each clean file."""
     summary = import_summary(_files(spark, base_dir))
     cells = imported_cells(summary)
-    write_long_tables(cells, job_dir(spark, "csv_import_file") + "/tables", ["table_name"])
+    # One run imports every file, so the whole store is rewritten at once;
+    # sorting by table keeps each table in few row groups, so reading one table
+    # skips the rest by Parquet statistics instead of by folder.
+    (cells.sortWithinPartitions("table_name", "file_id", "record_no", "column_no")
+     .write.mode("overwrite").parquet(job_dir(spark, "csv_import_file") + "/tables"))
     return cells
 
 

@@ -33,6 +33,9 @@ def build_warehouse(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     ledger = read_table(spark, base_dir, "rental_ledger")
 
     renters, accepted, _ = RN.apply_update_files(accounts, read_table(spark, base_dir, "renter_updates"))
+    # Both feed the log, the checks and the writes; keep them instead of
+    # recomputing (lost blocks are rebuilt from lineage).
+    renters, accepted = renters.persist(), accepted.persist()
     changes = M.batch_changes(accounts, accepted, "customer_id", RENTER_COLUMNS, with_images=True)
     log = number_records(audit_records(changes, ["batch_id", "line_no", "first_arrival"]),
                          ["first_arrival", "batch_id", "line_no"]).select(*LOG_COLUMNS)
@@ -42,10 +45,12 @@ def build_warehouse(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     loaded, quarantine = R.load_rentals(current, renters.filter(F.col("customer_id").isNotNull()),
                                         catalog)
 
-    C.enforce(C.unique_violations(renters, ["customer_id"]), "customer key")
-    CAT.validate_normalized(tables)
-    C.enforce(C.key_violations(loaded, ["rental_id"]), "movie_rental key")
-    C.enforce(C.domain_violations(loaded, "status", R.RENTAL_STATUSES), "movie_rental status")
+    checks = CAT.normalized_checks(tables)
+    checks["customer key"] = C.unique_violations(renters, ["customer_id"])
+    checks["movie_rental key"] = C.key_violations(loaded, ["rental_id"])
+    checks["movie_rental status"] = C.domain_violations(loaded, "status", R.RENTAL_STATUSES)
+    checks["movie_rental customer"] = C.orphans(loaded, renters, ["customer_id"], ["customer_id"])
+    C.enforce_all(checks)
 
     renters.write.mode("overwrite").parquet(root + "/customer")
     log.write.mode("overwrite").parquet(root + "/customer_audit_log")
@@ -59,6 +64,8 @@ def build_warehouse(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     report = R.rental_report(stored, current, movies).select(*R.REPORT_COLUMNS)
     report.createOrReplaceTempView("rental_detail")
     export_csv(report, root + "/rental_detail.csv", single_file=True)
+    renters.unpersist()
+    accepted.unpersist()
     return report
 
 

@@ -209,3 +209,11 @@ def test_csv_export_round_trip_odd_values(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="export-"), "out.csv")
     export_csv(df, path)
     assert rows_of(read_csv(spark, path, schema)) == rows_of(df)
+
+
+def test_enforce_all_names_failed_checks(spark):
+    ok = spark.createDataFrame([(1,)], "a bigint").filter("a > 5")
+    bad = spark.createDataFrame([(1,), (1,)], "a bigint")
+    C.enforce_all({"fine": ok})
+    with pytest.raises(C.ConstraintViolation, match="dup key"):
+        C.enforce_all({"fine": ok, "dup key": C.key_violations(bad, ["a"])})

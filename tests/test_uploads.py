@@ -240,3 +240,17 @@ def test_catalog_incremental_load(spark, folder):
         ids = [r.item_id for r in got if r.kind == kind]
         assert len(ids) == len(set(ids))
         assert all(i > len(existing[kind]) for i in ids)
+
+
+def test_wide_table_round_trip(spark):
+    # Made-up renter file imported into the long-form store and read back wide.
+    files = spark.createDataFrame(
+        [(1, "f", "a.csv", None, "customer_id,name\n5,x\n6,\n")],
+        "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, body string")
+    from tablewright.sources.csvtext import import_summary, imported_cells
+    import tempfile
+    path = tempfile.mkdtemp(prefix="wide-") + "/t"
+    P.write_long_tables(imported_cells(import_summary(files)), path, ["table_name"])
+    wide = P.wide_table(spark, path, "a")
+    assert wide.columns == ["record_no", "customer_id", "name"]
+    assert sorted(tuple(r) for r in wide.collect()) == [(1, "5", "x"), (2, "6", None)]
