@@ -7,13 +7,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.casts import malformed, strict_date, strict_int
 from ..functions.lists import list_items
 from ..functions.text import fold_name
 from ..operators import constraints as C
+from ..operators import mutate as M
 from ..operators import normalize as N
 from ..session import job_dir
 from ..sources.csvfiles import export_csv, read_csv
-from ..tables import CATALOG_COLUMNS, read_table
+from ..tables import CATALOG_COLUMNS, MOVIE, read_table
 
 LISTS = ["genre", "director"]
 
@@ -244,13 +246,22 @@ def catalog_cast_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append the staged catalogue to the declared movie table by position
-    (released lands in release_date); rows with a failing cast or no title are
-    set aside in the quarantine.  Returns the appended rows."""
-    tables = normalize_tables(_catalog(spark, base_dir))
+    """Append the staged catalogue to the declared movie table by position:
+    (movie_id, title, year, rating, runtime, released) lands in (movie_id,
+    title, year, rating, runtime, release_date).  Rows whose year or released
+    fails its strict cast, or with no title, are written to a quarantine.
+    Returns the appended rows."""
+    catalog = _catalog(spark, base_dir)
+    staged = catalog.select("movie_id", "title", strict_int("year").alias("year"), "rating",
+                            "runtime", strict_date("released").alias("released"),
+                            malformed("year", strict_int("year")).alias("_bad_year"),
+                            malformed("released", strict_date("released")).alias("_bad_released"))
+    bad = F.col("_bad_year") | F.col("_bad_released") | F.col("title").isNull()
     root = job_dir(spark, "insert_select")
-    tables["movie_quarantine"].write.mode("overwrite").parquet(f"{root}/movie_quarantine")
-    return tables["movie"]
+    staged.filter(bad).write.mode("overwrite").parquet(f"{root}/movie_quarantine")
+    movie = spark.createDataFrame([], MOVIE.schema)
+    change = M.insert(movie, staged.filter(~bad).drop("_bad_year", "_bad_released"), by_name=False)
+    return change.changes.select("new.*")
 
 
 def lateral_explode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,3 +40,46 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     header) under an explicit schema.  Quoted line breaks make each file one
     read task, so large exports should be written as many files."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_csv_entries(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(file name, full path) of the files an import call covers: the file
+    itself whatever its extension, or, for a folder, its files whose names end
+    in '.csv' (case-sensitive, not recursive).  Only names are listed on the
+    driver; contents are read by the executors."""
+    p, fs = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    if status.isFile():
+        return [(p.getName(), p.toString())]
+    return sorted((s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(p)
+                  if s.isFile() and s.getPath().getName().endswith(".csv"))
+
+
+def _glob_escape(path: str) -> str:
+    return "".join("\\" + ch if ch in "[]{}*?\\" else ch for ch in path)
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per listed CSV file: (file_id, file_name, body).  Files are read
+    whole by Spark's text source, so a body keeps its quoted line breaks.
+    Spark's file sources skip names starting with '_' or '.', and an empty
+    file yields no row; such entries keep a NULL body so the import reports
+    them as failed instead of dropping them."""
+    from pyspark.sql import functions as F
+    entries = list_csv_entries(spark, path)
+    listed = spark.createDataFrame([(i + 1, name, full) for i, (name, full) in enumerate(entries)],
+                                   "file_id bigint, file_name string, _path string")
+    readable = [full for name, full in entries if not name.startswith(("_", "."))]
+    if not readable:
+        return listed.select("file_id", "file_name", F.lit(None).cast("string").alias("body"))
+    texts = (spark.read.text([_glob_escape(f) for f in readable], wholetext=True)
+             .select(F.url_decode(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0)).alias("_name"),
+                     F.col("value").alias("body")))
+    return (listed.join(texts, listed["file_name"] == texts["_name"], "left")
+            .select("file_id", "file_name", "body"))
