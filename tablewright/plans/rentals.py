@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.casts import INTEGER_TEXT, strict_date, strict_int
+from ..functions.casts import strict_date, strict_int
 from ..functions.lists import list_items, rollup
 from ..operators import constraints as C
 from ..operators import ledger as L

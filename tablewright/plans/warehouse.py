@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..operators import constraints as C
 from ..operators import ledger as L
 from ..operators import mutate as M
-from ..operators import normalize as N
 from ..operators.audit import audit_records, number_records, LOG_COLUMNS
 from ..session import job_dir
 from ..sources.csvfiles import export_csv

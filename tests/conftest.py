@@ -1,5 +1,5 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB
-oracle over the same Parquet tables.
+"""Shared fixtures: one local Spark session, the test-data folders, and DuckDB
+over the same Parquet tables to state expected results in SQL.
 
 The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR."""
 
@@ -59,7 +59,7 @@ def rows_of(df) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
 
 
-def oracle_rows(folder: str, sql: str) -> list[tuple]:
+def sql_rows(folder: str, sql: str) -> list[tuple]:
     con = duck(folder)
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
@@ -67,7 +67,7 @@ def oracle_rows(folder: str, sql: str) -> list[tuple]:
 def assert_matches_sql(df, folder: str, sql: str) -> None:
     """Same columns count and the same rows as a multiset."""
     got = rows_of(df)
-    want = oracle_rows(folder, sql)
-    assert len(got) == len(want), f"{len(got)} rows, oracle {len(want)}"
+    want = sql_rows(folder, sql)
+    assert len(got) == len(want), f"{len(got)} rows, statement gives {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: {g} != {w}"

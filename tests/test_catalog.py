@@ -4,11 +4,10 @@ regular tables and on the small table with odd rows."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.plans import catalog as P
 
-from .conftest import assert_matches_sql, data_dir, duck, rows_of
+from .conftest import assert_matches_sql, data_dir, rows_of
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -32,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_oracle(spark, folder, job, sql):
+def test_matches_sql_statement(spark, folder, job, sql):
     assert_matches_sql(job(spark, data_dir(folder)), data_dir(folder), sql)
 
 

@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_oracle(spark, folder, job, sql):
+def test_matches_sql_statement(spark, folder, job, sql):
     assert_matches_sql(job(spark, data_dir(folder)), data_dir(folder), sql)
 
 
