@@ -401,3 +401,54 @@ def rental_schema_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+RENTER_RENTAL_SUMMARY_SQL = f"""
+SELECT customer_id, count(*) AS rentals,
+       count(*) FILTER (WHERE status IN ('rented', 'late')) AS still_out,
+       count(*) FILTER (WHERE status = 'late') AS late,
+       count(*) FILTER (WHERE status = 'returned') AS returned,
+       count(*) FILTER (WHERE status = 'lost') AS lost,
+       min(rental_date) AS first_rental, max(rental_date) AS last_rental
+FROM ({CURRENT_RENTALS_SQL}) GROUP BY customer_id
+"""
+
+GENRE_MONTHLY_RENTALS_SQL = f"""
+SELECT b.item_name AS genre_name, CAST(date_trunc('month', c.rental_date) AS DATE) AS month,
+       count(*) AS rentals
+FROM ({CURRENT_RENTALS_SQL}) c JOIN ({CAT.BRIDGE_PAIRS_SQL}) b USING (movie_id)
+WHERE b.kind = 'genre' AND c.rental_date IS NOT NULL
+GROUP BY b.item_name, month
+"""
+
+
+def renter_rental_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per renter with rentals, from the current rental state: rentals,
+    still_out (rented or late), late, returned, lost, first and last rental
+    date.  One aggregation by renter, combined map-side, so the walk-in
+    account's share of the ledger costs nothing extra."""
+    current = L.current_state(_ledger(spark, base_dir), ["customer_id", "rental_date", "status"])
+    s = F.col("status")
+    return current.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count(F.when(s.isin("rented", "late"), 1)).alias("still_out"),
+        F.count(F.when(s == "late", 1)).alias("late"),
+        F.count(F.when(s == "returned", 1)).alias("returned"),
+        F.count(F.when(s == "lost", 1)).alias("lost"),
+        F.min("rental_date").alias("first_rental"),
+        F.max("rental_date").alias("last_rental"))
+
+
+def genre_monthly_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rentals per genre and month of rental date.  Rentals are first
+    counted per (movie, month), so hit movies collapse to one row per month
+    before the join with the genre bridge; the join then multiplies only those
+    counts by each movie's genres."""
+    current = L.current_state(_ledger(spark, base_dir), ["movie_id", "rental_date"])
+    per_movie = (current.filter(F.col("rental_date").isNotNull())
+                 .groupBy("movie_id", F.trunc("rental_date", "month").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    genres = N.bridge_pairs(read_table(spark, base_dir, "movie_catalog"), "movie_id", ["genre"])
+    return (per_movie.join(genres.select("movie_id", F.col("item_name").alias("genre_name")),
+                           "movie_id")
+            .groupBy("genre_name", "month").agg(F.sum("n").cast("bigint").alias("rentals")))

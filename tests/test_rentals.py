@@ -29,6 +29,8 @@ CASES = [
     (P.rental_detail_export, P.RENTAL_REPORT_SQL),
     (P.rental_records_load, P.LOADED_RENTALS_SQL),
     (P.skewed_join_keys, P.HEAVY_LEDGER_KEYS_SQL),
+    (P.renter_rental_summary, P.RENTER_RENTAL_SUMMARY_SQL),
+    (P.genre_monthly_rentals, P.GENRE_MONTHLY_RENTALS_SQL),
 ]
 
 
