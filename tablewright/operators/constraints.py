@@ -60,8 +60,10 @@ def orphans(child: DataFrame, parent: DataFrame, child_cols: list[str],
 
 
 def blocked_deletes(deleted: DataFrame, child: DataFrame, on: list[str]) -> DataFrame:
-    """Rows of a requested deletion that still have restricting child rows."""
-    return deleted.join(child.select(*on).dropna(), on, "left_semi")
+    """Rows of a requested deletion that still have restricting child rows.
+    The child's keys are de-duplicated first (combined map-side), so a hot key
+    reaches the join as one row per partition."""
+    return deleted.join(child.select(*on).dropna().distinct(), on, "left_semi")
 
 
 def domain_violations(df: DataFrame, column: str, allowed: list[str]) -> DataFrame:
