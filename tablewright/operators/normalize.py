@@ -140,58 +140,85 @@ def dependency_violations(df: DataFrame, lhs: list[str], rhs: str) -> DataFrame:
             .filter(F.col("values") > 1))
 
 
-def _value_codes(df: DataFrame, columns: list[str]) -> list[Column]:
-    """Compact exact stand-ins for column values in wide searches: a 64-bit hash
-    per value when it is injective on that column (checked with one exact
-    distinct count per column), else the value as text.  NULL stays NULL."""
+def _value_codes(df: DataFrame, columns: list[str]) -> tuple[list[Column], bool]:
+    """Compact exact stand-ins for column values in wide searches.
+
+    A 64-bit hash per value is used when it is injective on that column
+    (checked with exact distinct counts, one aggregation for all columns); NULL
+    then becomes a per-column sentinel below every code of that column, so
+    codes are never NULL and "all values agree" is ``min = max``.  If a hash
+    collides the values are used as text instead, NULL kept (second result
+    False)."""
     hashed = [F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))) for c in columns]
-    counts = df.agg(*[F.count_distinct(c).alias(f"v{i}") for i, c in enumerate(columns)],
-                    *[F.count_distinct(h).alias(f"h{i}") for i, h in enumerate(hashed)]).collect()[0]
-    if all(counts[f"v{i}"] == counts[f"h{i}"] for i in range(len(columns))):
-        return hashed
-    return [F.col(c).cast("string") for c in columns]
-
-
-def functional_dependencies(df: DataFrame, columns: list[str], max_lhs: int = 2) -> DataFrame:
-    """Every minimal X -> A with 1..max_lhs columns in X (NULL equal to NULL).
-
-    Values are replaced by exact compact codes, then each row is expanded once
-    into one row per candidate X (its codes as the grouping key) and a single
+    stats = df.agg(*[F.count_distinct(c).alias(f"v{i}") for i, c in enumerate(columns)],
+                   *[F.count_distinct(h).alias(f"h{i}") for i, h in enumerate(hashed)],
+                   *[F.min(h).alias(f"m{i}") for i, h in enumerate(hashed)]).collect()[0]
+    low = -(1 << 63)
+    if all(stats[f"v{i}"] == stats[f"h{i}"] and (stats[f"m{i}"] is None or stats[f"m{i}"] > low)
+           for i in range(len(columns))):
+        return [F.coalesce(h, F.lit((stats[f"m{i}"] or 0) - 1)) for i, h in enumerate(hashed)], True
+    return [F.col(c).cast("string") for c in columns], False
+
+
+def _dependencies_held(coded: DataFrame, columns: list[str], lhs_sets: list[tuple[str, ...]],
+                       width: int, never_null: bool) -> dict[tuple[str, ...], set[str]]:
+    """For each candidate X, the columns A with X -> A.  Each row is expanded
+    once into one row per X (its codes as the grouping key), then one
     aggregation computes, per (X, value) group and column A, whether all A
-    values agree: min = max and no mix of NULL and non-NULL.  X -> A holds when
-    that is true for every group.  One shuffle for the whole search, with
-    partial aggregation; only one verdict row per candidate X reaches the
-    driver."""
-    codes = _value_codes(df, columns)
-    coded = df.select(*[code.alias(c) for code, c in zip(codes, columns)])
-    lhs_sets = [s for k in range(1, max_lhs + 1) for s in combinations(columns, k)]
+    values agree: min = max and no mix of NULL and non-NULL.  Only one verdict
+    row per X reaches the driver."""
+    if not lhs_sets:
+        return {}
     key_type = coded.schema[columns[0]].dataType.simpleString()
     entries = []
     for i, s in enumerate(lhs_sets):
-        keys = [F.col(c) for c in s] + [F.lit(None).cast(key_type)] * (max_lhs - len(s))
+        keys = [F.col(c) for c in s] + [F.lit(None).cast(key_type)] * (width - len(s))
         entries.append(F.struct(F.lit(i).alias("x"),
                                 *[k.alias(f"k{j}") for j, k in enumerate(keys)]))
     expanded = (coded.select(*columns, F.explode(F.array(*entries)).alias("_x"))
                 .select("_x.*", *columns))
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in columns:
-        aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"),
-                 F.count(c).alias(f"{c}__cnt")]
-    groups = expanded.groupBy("x", *[f"k{j}" for j in range(max_lhs)]).agg(*aggs)
-    agree = [((F.col(f"{c}__cnt") == 0) |
-              ((F.col(f"{c}__cnt") == F.col("_n")) & (F.col(f"{c}__min") == F.col(f"{c}__max"))))
-             .alias(c) for c in columns]
+        aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
+        if not never_null:
+            aggs.append(F.count(c).alias(f"{c}__cnt"))
+    groups = expanded.groupBy("x", *[f"k{j}" for j in range(width)]).agg(*aggs)
+    if never_null:
+        agree = [(F.col(f"{c}__min") == F.col(f"{c}__max")).alias(c) for c in columns]
+    else:
+        agree = [((F.col(f"{c}__cnt") == 0) |
+                  ((F.col(f"{c}__cnt") == F.col("_n")) &
+                   (F.col(f"{c}__min") == F.col(f"{c}__max")))).alias(c) for c in columns]
     holds = groups.select("x", *agree).groupBy("x").agg(*[F.bool_and(c).alias(c) for c in columns])
-    held = {}
-    for r in holds.collect():
-        s = lhs_sets[r["x"]]
-        held[s] = {c for c in columns if r[c] and c not in s}
-    found = []
-    for s in lhs_sets:
-        for a in sorted(held.get(s, ()), key=columns.index):
-            if len(s) > 1 and any(a in held.get((c,), set()) for c in s):
-                continue
-            found.append((",".join(s), a))
+    return {lhs_sets[r["x"]]: {c for c in columns if r[c] and c not in lhs_sets[r["x"]]}
+            for r in holds.collect()}
+
+
+def functional_dependencies(df: DataFrame, columns: list[str], max_lhs: int = 2) -> DataFrame:
+    """Every minimal X -> A with 1 or 2 columns in X (NULL equal to NULL).
+
+    Values are first replaced by exact compact codes.  A pass over single
+    columns finds every A -> B; the pass over column pairs then skips pairs
+    that cannot give a minimal dependency (a pair holding a column that
+    already determines every other column, or whose two columns already
+    determine everything left), which removes most of the expansion when the
+    table has key columns."""
+    codes, never_null = _value_codes(df, columns)
+    coded = df.select(*[code.alias(c) for code, c in zip(codes, columns)])
+    singles = [(c,) for c in columns]
+    held = _dependencies_held(coded, columns, singles, 1, never_null)
+    found = [(s[0], a) for s in singles for a in sorted(held.get(s, ()), key=columns.index)]
+    if max_lhs >= 2:
+        pairs = []
+        for s in combinations(columns, 2):
+            covered = held[(s[0],)] | held[(s[1],)] | set(s)
+            if len(covered) < len(columns):
+                pairs.append(s)
+        held2 = _dependencies_held(coded, columns, pairs, 2, never_null)
+        for s in pairs:
+            for a in sorted(held2.get(s, ()), key=columns.index):
+                if not any(a in held[(c,)] for c in s):
+                    found.append((",".join(s), a))
     return df.sparkSession.createDataFrame(found, "lhs string, rhs string")
 
 
