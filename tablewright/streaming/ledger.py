@@ -40,11 +40,16 @@ def stream_report_rows(spark: SparkSession, landing: str, schema: T.StructType,
 
 
 def report_rows(ledger: DataFrame, renters: DataFrame, catalog: DataFrame) -> DataFrame:
-    recognised = ledger.filter(L.status_rank("status").isNotNull())
+    """Recognised ledger rows with their report columns and join flags, only
+    the columns the report and the ranking need."""
+    recognised = ledger.filter(L.status_rank("status").isNotNull()).select(
+        "rental_id", "customer_id", "movie_id", "rental_date", "status", "recorded_at", "entry_id")
     people = renters.select("customer_id", "customer_name",
                             strict_int("age").alias("age"), F.lit(True).alias("_renter"))
     movies = R.report_movies(catalog).withColumn("_movie", F.lit(True))
-    return recognised.join(people, "customer_id", "left").join(movies, "movie_id", "left")
+    joined = recognised.join(people, "customer_id", "left").join(movies, "movie_id", "left")
+    return joined.select("rental_id", "status", "recorded_at", "entry_id", *R.REPORT_COLUMNS,
+                         "_renter", "_movie")
 
 
 def report(spark: SparkSession, root: str, schema: T.StructType, renters: DataFrame,
