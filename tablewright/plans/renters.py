@@ -316,3 +316,25 @@ def snapshot_changes(before: DataFrame, after: DataFrame, key: str, values: list
         .filter(F.col("operation").isNotNull())
     nulls = after.filter(F.col(key).isNull()).select(key, F.lit("INSERT").alias("operation"))
     return keyed.unionByName(nulls)
+
+
+RENTER_DEDUPE_CANDIDATES_SQL = """
+WITH r AS (SELECT customer_id, email, lower(trim(email, ' ')) AS folded_email FROM renter_accounts
+           WHERE email IS NOT NULL AND trim(email, ' ') <> ''),
+g AS (SELECT folded_email, count(*) AS renters FROM r GROUP BY folded_email HAVING count(*) > 1)
+SELECT r.folded_email, r.customer_id, r.email, g.renters FROM r JOIN g USING (folded_email)
+"""
+
+
+def renter_dedupe_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Renters whose e-mail addresses are equal after trimming blanks and
+    lower-casing: the merges the unique e-mail constraint will force.  Groups
+    are counted (combined map-side) and members found by a join on the
+    folded address, so a very common address is never gathered in one task.
+    (folded_email, customer_id, email, renters)."""
+    accounts = _accounts(spark, base_dir).select(
+        KEY, "email", F.lower(F.trim("email")).alias("folded_email"))
+    accounts = accounts.filter(F.col("folded_email").isNotNull() & (F.col("folded_email") != ""))
+    groups = (accounts.groupBy("folded_email").agg(F.count(F.lit(1)).alias("renters"))
+              .filter(F.col("renters") > 1))
+    return accounts.join(groups, "folded_email").select("folded_email", KEY, "email", "renters")

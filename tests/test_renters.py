@@ -27,6 +27,7 @@ CASES = [
     (P.insert_rows, P.NULL_KEY_INSERTS_SQL),
     (P.snapshot_change_set, P.SNAPSHOT_CHANGES_SQL),
     (P.audit_replay, P.UPSERTED_RENTERS_SQL),
+    (P.renter_dedupe_candidates, P.RENTER_DEDUPE_CANDIDATES_SQL),
 ]
 
 
