@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.csvfiles import read_csv_files
-from ..sources.csvtext import import_summary, imported_cells
+from ..sources.csvtext import fixed_layout_records, import_summary, imported_cells
 from .uploads import folder_import_status, write_long_tables
 
 
@@ -26,3 +26,11 @@ def import_csv_path(spark: SparkSession, path: str, store: str | None = None) ->
         cells = imported_cells(summary.join(ok, "file_id", "left_semi"))
         write_long_tables(cells, store, ["table_name"])
     return status.select("file_name", "table_name", "status", "row_count", "schema")
+
+
+def load_csv_like(spark: SparkSession, path: str, layout: list[tuple[str, str]]) -> DataFrame:
+    """Stage CSV files (a file, or a folder's '.csv' files) under a fixed
+    layout of (name, 'bigint' | 'string') fields bound by position, skipping
+    each header unread; a file that does not fit the layout gives no rows.
+    Returns (file_id, record_no, layout columns...)."""
+    return fixed_layout_records(read_csv_files(spark, path), layout)

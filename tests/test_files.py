@@ -51,3 +51,30 @@ def test_reimport_replaces_table(spark):
     wide = wide_table(spark, store, "t")
     assert wide.columns == ["record_no", "id", "b", "c"]
     assert [tuple(r) for r in wide.collect()] == [(1, "5", "p", "q")]
+
+
+def test_load_csv_like_binds_by_position(spark):
+    from tablewright.plans.files import load_csv_like
+    d = tempfile.mkdtemp(prefix="csvdir-")
+    _write(d, "r.csv", "whatever,header\n1, 2 ,x\n,3,\"\"\n")
+    _write(d, "bad.csv", "a,b\n1,x,y\n")
+    rows = load_csv_like(spark, d, [("rental_id", "bigint"), ("movie_id", "bigint"),
+                                    ("status", "string")]).collect()
+    assert sorted((r.record_no, r.rental_id, r.movie_id, r.status) for r in rows) == \
+        [(1, 1, 2, "x"), (2, None, 3, "")]
+
+
+def test_conform_and_cast_columns(spark):
+    from pyspark.sql import types as T
+    from tablewright.operators.typed import cast_columns, conform_columns
+    df = spark.createDataFrame([(" 7", "A", "2024-1-2", "x")],
+                               '`Customer ID` string, `"Full Name"` string, released string, y string')
+    c = conform_columns(df)
+    assert c.columns == ["customer_id", "full_name", "released", "y"]
+    assert c.schema["customer_id"].dataType == T.LongType() and c.collect()[0][0] == 7
+    schema = T.StructType([T.StructField("year", T.IntegerType()),
+                           T.StructField("release_date", T.DateType())])
+    typed = cast_columns(df.withColumnRenamed("y", "year"), schema, {"release_date": "released"})
+    row = typed.collect()[0]
+    assert row.year is None and str(row.release_date) == "2024-01-02"
+    assert row._violations == ["year"]
