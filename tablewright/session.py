@@ -17,7 +17,8 @@ def build_session(master: str = "local[*]", app: str = "tablewright",
     """A session configured the way the jobs expect: adaptive execution on (so
     small join sides are broadcast only after their runtime size is measured,
     skewed partitions are split and small shuffle partitions coalesced), UTC
-    session time, no UI."""
+    session time, checkpoint files removed once their DataFrames are garbage
+    collected, no UI."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", app: str = "tablewright",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
