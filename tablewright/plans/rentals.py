@@ -452,3 +452,37 @@ def genre_monthly_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
     return (per_movie.join(genres.select("movie_id", F.col("item_name").alias("genre_name")),
                            "movie_id")
             .groupBy("genre_name", "month").agg(F.sum("n").cast("bigint").alias("rentals")))
+
+
+RENTAL_STATUS_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, entry_id, recorded_at, lower(trim(status, ' ')) AS status,
+                  CASE lower(trim(status, ' ')) WHEN 'rented' THEN 1 WHEN 'late' THEN 2
+                       WHEN 'returned' THEN 3 WHEN 'lost' THEN 3 END AS rnk
+           FROM rental_ledger),
+o AS (SELECT *, row_number() OVER w AS step, lag(recorded_at) OVER w AS prev
+      FROM r WHERE rnk IS NOT NULL
+      WINDOW w AS (PARTITION BY rental_id ORDER BY rnk, recorded_at, entry_id))
+SELECT rental_id, CAST(step AS INTEGER) AS step, status, recorded_at,
+       CAST(date_diff('day', CAST(prev AS DATE), CAST(recorded_at AS DATE)) AS INTEGER)
+         AS days_since_previous
+FROM o
+"""
+
+
+def rental_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rental's recognised state changes in lifecycle order (status rank,
+    then recorded_at, then entry_id, the order whose last step is the current
+    row), with the days since the previous step: (rental_id, step, status,
+    recorded_at, days_since_previous).  Re-delivered copies collapse first.
+    The window per rental holds only that rental's few rows."""
+    from pyspark.sql import Window
+    ledger = _ledger(spark, base_dir)
+    rows = (ledger.select("rental_id", "entry_id", "recorded_at",
+                          L.normalized_status("status").alias("status"),
+                          L.status_rank("status").alias("rank"))
+            .filter(F.col("rank").isNotNull()).distinct())
+    w = Window.partitionBy("rental_id").orderBy("rank", "recorded_at", "entry_id")
+    prev = F.lag("recorded_at").over(w)
+    return rows.select(
+        "rental_id", F.row_number().over(w).cast("int").alias("step"), "status", "recorded_at",
+        F.datediff(F.to_date("recorded_at"), F.to_date(prev)).cast("int").alias("days_since_previous"))

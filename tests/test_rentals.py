@@ -31,6 +31,7 @@ CASES = [
     (P.skewed_join_keys, P.HEAVY_LEDGER_KEYS_SQL),
     (P.renter_rental_summary, P.RENTER_RENTAL_SUMMARY_SQL),
     (P.genre_monthly_rentals, P.GENRE_MONTHLY_RENTALS_SQL),
+    (P.rental_status_history, P.RENTAL_STATUS_HISTORY_SQL),
 ]
 
 
