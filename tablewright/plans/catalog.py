@@ -411,3 +411,26 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     path = job_dir(spark, "csv_export") + "/movie_catalog.csv"
     export_csv(catalog, path)
     return read_csv(spark, path, catalog.schema)
+
+
+def director_merge_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For director names that are variants of one another (equal after NFC
+    normalization, case folding and collapsed white space), the canonical
+    name (the variant on most movies, ties by code point) and every bridge
+    row that would move to it: (movie_id, director_name, canonical_name).
+    Folding runs once per distinct name; the canonical choice is a ``max_by``
+    per folded name, combined map-side."""
+    pairs = N.bridge_pairs(_catalog(spark, base_dir), "movie_id", ["director"])
+    names = pairs.groupBy(F.col("item_name").alias("director_name")).agg(
+        F.count(F.lit(1)).alias("movies"))
+    folded = names.withColumn("folded", fold_name(F.col("director_name")))
+    canon = (folded.groupBy("folded")
+             .agg(F.count(F.lit(1)).alias("_variants"),
+                  F.min(F.struct((-F.col("movies")).alias("m"), F.col("director_name").alias("n")))
+                  .alias("_best"))
+             .filter(F.col("_variants") > 1)
+             .select("folded", F.col("_best.n").alias("canonical_name")))
+    moves = (folded.join(canon, "folded").filter(F.col("director_name") != F.col("canonical_name"))
+             .select("director_name", "canonical_name"))
+    return (pairs.join(moves, pairs["item_name"] == moves["director_name"])
+            .select("movie_id", "director_name", "canonical_name"))

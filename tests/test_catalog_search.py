@@ -84,3 +84,24 @@ def test_director_name_variants(spark, folder):
     got = {(r.folded, r.director_name, r.movies)
            for r in P.director_name_variants(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_director_merge_plan(spark, folder):
+    rows = duck(data_dir(folder)).execute("SELECT movie_id, director FROM movie_catalog").fetchall()
+    movies = {}
+    for mid, cell in rows:
+        for item in set(_items(cell)):
+            movies.setdefault(item, set()).add(mid)
+    groups = {}
+    for item in movies:
+        groups.setdefault(_fold(item), set()).add(item)
+    want = set()
+    for names in groups.values():
+        if len(names) < 2:
+            continue
+        canon = min(names, key=lambda n: (-len(movies[n]), n.encode("utf-8")))
+        for n in names - {canon}:
+            want.update((m, n, canon) for m in movies[n])
+    got = {tuple(r) for r in P.director_merge_plan(spark, data_dir(folder)).collect()}
+    assert got == want
