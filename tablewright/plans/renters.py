@@ -221,10 +221,13 @@ def upsert_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     write the new table and the change set.  Returns the new table."""
     accounts = _accounts(spark, base_dir)
     table, accepted, _ = apply_update_files(accounts, _updates(spark, base_dir))
+    accepted = accepted.persist()  # feeds both the change set and the new table
+    table = M.apply_batches(accounts, accepted, KEY, RENTER_COLUMNS)
     root = job_dir(spark, "upsert_csv")
     M.batch_changes(accounts, accepted, KEY, RENTER_COLUMNS).write.mode("overwrite") \
         .parquet(root + "/renter_changes")
     table.write.mode("overwrite").parquet(root + "/renter_accounts")
+    accepted.unpersist()
     return spark.read.parquet(root + "/renter_accounts")
 
 
@@ -263,11 +266,14 @@ def build_audit_log(spark: SparkSession, base_dir: str, log_path: str) -> DataFr
     ``log_path`` in application order (log_id continues from the stored log);
     the new renter table is written beside it."""
     accounts = _accounts(spark, base_dir)
-    table, accepted, _ = apply_update_files(accounts, _updates(spark, base_dir))
+    _, accepted, _ = apply_update_files(accounts, _updates(spark, base_dir))
+    accepted = accepted.persist()  # feeds both the log and the new table
+    table = M.apply_batches(accounts, accepted, KEY, RENTER_COLUMNS)
     changes = M.batch_changes(accounts, accepted, KEY, RENTER_COLUMNS, with_images=True)
     records = audit_records(changes, ["batch_id", "line_no", "first_arrival"])
     log = append_audit(records, log_path, ["first_arrival", "batch_id", "line_no"], "batch_id")
     table.write.mode("overwrite").parquet(log_path.rstrip("/") + "_table")
+    accepted.unpersist()
     return log
 
 
