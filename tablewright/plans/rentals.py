@@ -176,18 +176,26 @@ def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger rows naming a renter or a movie that does not exist:
-    (entry_id, column_name, value)."""
-    ledger = _ledger(spark, base_dir)
-    renters = read_table(spark, base_dir, "renter_accounts")
-    movies = read_table(spark, base_dir, "movie_catalog")
-    bad_customer = C.orphans(ledger.select("entry_id", "customer_id"), renters,
-                             ["customer_id"], ["customer_id"])
-    bad_movie = C.orphans(ledger.select("entry_id", "movie_id"), movies, ["movie_id"], ["movie_id"])
-    return (bad_customer.select("entry_id", F.lit("customer_id").alias("column_name"),
-                                F.col("customer_id").alias("value"))
-            .unionByName(bad_movie.select("entry_id", F.lit("movie_id").alias("column_name"),
-                                          F.col("movie_id").alias("value")))
-            .distinct())
+    (entry_id, column_name, value).  One scan of the ledger with two left joins
+    against the distinct parent keys (broadcast when measured small, else
+    sort-merge with the walk-in renter's key split), then the missing
+    references are exploded; NULL references are not orphans."""
+    ledger = _ledger(spark, base_dir).select("entry_id", "customer_id", "movie_id")
+    renters = read_table(spark, base_dir, "renter_accounts").select(
+        F.col("customer_id").alias("_c")).distinct()
+    movies = read_table(spark, base_dir, "movie_catalog").select(
+        F.col("movie_id").alias("_m")).distinct()
+    joined = (ledger.join(renters, F.col("customer_id") == F.col("_c"), "left")
+              .join(movies, F.col("movie_id") == F.col("_m"), "left"))
+    missing = F.filter(F.array(
+        F.when(F.col("customer_id").isNotNull() & F.col("_c").isNull(),
+               F.struct(F.lit("customer_id").alias("column_name"),
+                        F.col("customer_id").alias("value"))),
+        F.when(F.col("movie_id").isNotNull() & F.col("_m").isNull(),
+               F.struct(F.lit("movie_id").alias("column_name"),
+                        F.col("movie_id").alias("value")))), lambda x: x.isNotNull())
+    return (joined.select("entry_id", F.explode(missing).alias("v"))
+            .select("entry_id", "v.column_name", "v.value").distinct())
 
 
 def check_domain(spark: SparkSession, base_dir: str) -> DataFrame:
