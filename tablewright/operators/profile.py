@@ -68,14 +68,18 @@ def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def heavy_keys(df: DataFrame, columns: list[str], min_share: float) -> DataFrame:
     """Key values holding at least ``min_share`` of all rows, per column:
-    (column_name, value, share).  Exact counts by value, combined map-side; only
-    the total row count reaches the driver."""
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], "column_name string, value bigint, share double")
+    (column_name, value, share).  One scan: exact counts by value (NULL
+    included, combined map-side); each column's total is the sum of its
+    counts, one row per column, joined back as a broadcast whose size is the
+    number of columns."""
     cells = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value"))
-        for c in columns])).alias("k")).select("k.*").dropna(subset=["value"])
+        for c in columns])).alias("k")).select("k.*")
     counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.filter(F.col("n") >= F.lit(min_share * total))
-            .select("column_name", "value", (F.col("n") / F.lit(float(total))).alias("share")))
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
+    # One predicate over both join sides, so that it is not pushed into one copy
+    # of ``counts`` and both copies stay identical (one shuffle, reused).
+    heavy = F.when(F.col("value").isNotNull(), F.col("n") >= F.lit(min_share) * F.col("total"))
+    return (counts.join(F.broadcast(totals), "column_name")
+            .filter(F.coalesce(heavy, F.lit(False)))
+            .select("column_name", "value", (F.col("n") / F.col("total")).alias("share")))
