@@ -17,7 +17,7 @@ from ..operators import normalize as N
 from ..operators import profile as PR
 from ..operators.audit import audit_records, number_records
 from ..operators.keys import dense_sequence
-from ..session import job_dir
+from ..session import checkpoint_dir, job_dir
 from ..sources.csvfiles import export_csv, read_csv
 from ..tables import MOVIE_RENTAL, RENTAL_COLUMNS, RENTAL_STATUSES, read_table
 from . import catalog as CAT
@@ -230,7 +230,9 @@ def mark_overdue_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
     marked 'late' and each changed row is written to an audit log."""
     as_of = F.lit(OVERDUE_AS_OF).cast("date")
     ledger = _ledger(spark, base_dir).filter(F.col("recorded_at") < as_of.cast("timestamp_ntz"))
-    current = L.current_state(ledger)
+    # Read by the table write, the audit log and the result: merge once.
+    checkpoint_dir(spark)
+    current = L.current_state(ledger).checkpoint(eager=True)
     overdue_pred = ((F.col("status") == "rented") & F.col("due_date").isNotNull()
                     & (F.col("due_date") < as_of))
     change = M.update(current, overdue_pred, {"status": F.lit("late")})
@@ -376,7 +378,8 @@ def load_rentals(current: DataFrame, renters: DataFrame, movies: DataFrame
 def rental_records_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load current rentals into the declared rental table; rows breaking its
     constraints are written to a quarantine with the broken constraint."""
-    current = L.current_state(_ledger(spark, base_dir))
+    checkpoint_dir(spark)
+    current = L.current_state(_ledger(spark, base_dir)).checkpoint(eager=True)
     loaded, rejected = load_rentals(current, read_table(spark, base_dir, "renter_accounts"),
                                     read_table(spark, base_dir, "movie_catalog"))
     root = job_dir(spark, "rental_records_load")
