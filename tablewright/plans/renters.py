@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import constraints as C
 from ..operators import mutate as M
 from ..operators import profile as PR
-from ..operators.audit import LOG_COLUMNS, append_audit, audit_records, number_records, replay
+from ..operators.audit import append_audit, audit_records, replay
 from ..session import job_dir
 from ..tables import CUSTOMER, RENTER_COLUMNS, RENTER_VALUE_COLUMNS, read_table
 
@@ -189,10 +189,10 @@ def renter_delete_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     change = M.delete(_accounts(spark, base_dir), F.col("age") == "53")
     root = job_dir(spark, "renter_delete_audit")
     change.table.write.mode("overwrite").parquet(root + "/renter_accounts")
-    records = audit_records(change.changes.withColumn(KEY, F.col(f"old.{KEY}")), [KEY])
-    log = number_records(records, [KEY]).select(*LOG_COLUMNS)
-    log.write.mode("append").parquet(root + "/customer_audit_log")
-    return log
+    records = audit_records(change.changes.withColumn(KEY, F.col(f"old.{KEY}")), [KEY]) \
+        .withColumn("transaction", F.lit("delete renters aged 53"))
+    # Appended under its transaction: a rerun replaces its own records, same ids.
+    return append_audit(records, root + "/customer_audit_log", [KEY], "transaction")
 
 
 def update_batch_validation(spark: SparkSession, base_dir: str) -> DataFrame:
