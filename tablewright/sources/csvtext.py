@@ -53,12 +53,26 @@ def parse_csv_py(body: str | None) -> tuple[list | None, list | None, str | None
                 csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL)]
     except csv.Error as e:
         return None, None, f"malformed csv: {e}"
+    if '"' in body and _unterminated_quote(body):
+        return None, None, "unterminated quoted field"
     if not rows:
         return None, None, "no header"
     header = ["" if f is None else f for f in rows[0]]
     return header, rows[1:], None
 
 
+def _unterminated_quote(body: str) -> bool:
+    """True when a quoted field is still open at the end of the text.  The
+    lenient reader above keeps text after a closing quote (as a bulk loader
+    does), so strict mode is used only to find this one error."""
+    try:
+        for _ in csv.reader(io.StringIO(body, newline=""), strict=True):
+            pass
+    except csv.Error as e:
+        return "unexpected end of data" in str(e)
+    return False
+
+
 def _parse_batch(bodies: pd.Series) -> pd.DataFrame:
     parsed = [parse_csv_py(b) for b in bodies]
     return pd.DataFrame(parsed, columns=["header", "records", "error"])

@@ -200,6 +200,9 @@ def test_csv_text_parser():
     header, records, error = parse_csv_py('a,b\r\n"x""y","line\nbreak"\n,""\n')
     assert error is None and header == ["a", "b"]
     assert records == [['x"y', "line\nbreak"], [None, ""]]
+    # Deliberately broken CSV made up for the test: a quote left open at the end.
+    assert parse_csv_py('a,b\n1,"open\n')[2] == "unterminated quoted field"
+    assert parse_csv_py('a,b\n1,"x"y\n')[1] == [["1", "xy"]]
 
 
 def test_csv_export_round_trip_odd_values(spark):
