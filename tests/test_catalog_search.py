@@ -105,3 +105,21 @@ def test_director_merge_plan(spark, folder):
             want.update((m, n, canon) for m in movies[n])
     got = {tuple(r) for r in P.director_merge_plan(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+def test_dimension_grows_without_changing_ids(spark):
+    from pyspark.sql import functions as F
+    from tablewright.operators import normalize as N
+    catalog = spark.read.parquet(data_dir("sf0.01") + "/movie_catalog.parquet")
+    # The catalogue as it stood earlier: the movies that arrived first.
+    median = catalog.approxQuantile("movie_id", [0.5], 0.0)[0]
+    first = N.build_dimension(N.bridge_pairs(catalog.filter(F.col("movie_id") <= median),
+                                             "movie_id", ["genre", "director"]))
+    grown = N.build_dimension(N.bridge_pairs(catalog, "movie_id", ["genre", "director"]), first)
+    old = {(r.kind, r.item_name): r.item_id for r in first.collect()}
+    new = {(r.kind, r.item_name): r.item_id for r in grown.collect()}
+    assert all(new[k] == v for k, v in old.items())
+    for kind in ("genre", "director"):
+        high = max((v for (k, _), v in old.items() if k == kind), default=0)
+        added = sorted(v for (k, n), v in new.items() if k == kind and (k, n) not in old)
+        assert added == list(range(high + 1, high + 1 + len(added)))
