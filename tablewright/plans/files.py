@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.csvfiles import read_csv_files
-from ..sources.csvtext import fixed_layout_records, import_summary, imported_cells
-from .uploads import folder_import_status, write_long_tables
+from ..sources.csvtext import fixed_layout_records, import_summary
+from .uploads import folder_import_status, store_tables
 
 
 def import_csv_path(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
@@ -23,8 +23,7 @@ def import_csv_path(spark: SparkSession, path: str, store: str | None = None) ->
     status = folder_import_status(summary, ["call"])
     if store is not None:
         ok = status.filter(F.col("status") == "imported").select("file_id")
-        cells = imported_cells(summary.join(ok, "file_id", "left_semi"))
-        write_long_tables(cells, store, ["table_name"])
+        store_tables(summary.join(ok, "file_id", "left_semi"), store)
     return status.select("file_name", "table_name", "status", "row_count", "schema")
 
 

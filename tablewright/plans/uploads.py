@@ -3,10 +3,9 @@ folder imports with full-refresh semantics, re-imports in time order, staging
 under a fixed rental layout, renter upserts from uploaded files and
 incremental catalogue loads into existing dimensions.
 
-Imported tables have per-file schemas, so they are stored in long form, one
-row per cell (table_name, record_no, column_no, column_name, column_type,
-value), partitioned by table; overwriting a table's partition replaces its
-rows and columns entirely.  ``wide_table`` pivots one table back to columns."""
+Imported tables have per-file schemas, so their records are stored in long
+form, one row per cell, beside a list of the tables with their columns and
+source file.  ``stored_table`` gives one of them back with typed columns."""
 
 from __future__ import annotations
 
@@ -32,42 +31,60 @@ def _files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "upload_files")
 
 
-def write_long_tables(cells: DataFrame, path: str, partition: list[str]) -> None:
-    """Write imported tables in long form; each (partition...) present in
-    ``cells`` is replaced entirely, others are left alone."""
-    (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition).parquet(path))
-
-
-def wide_table(spark: SparkSession, path: str, table_name: str) -> DataFrame:
-    """One imported table from long form back to its columns (values as text);
-    the table filter is pushed into the Parquet scan."""
-    cells = spark.read.parquet(path).filter(F.col("table_name") == table_name)
-    names = [r.column_name for r in cells.select("column_no", "column_name").distinct()
-             .orderBy("column_no").collect()]
-    return cells.groupBy("record_no").pivot("column_name", names).agg(F.first("value"))
+def store_tables(summary: DataFrame, path: str, within: list[str] | None = None) -> None:
+    """Store clean files as tables, each named after its file; ``within`` are columns that
+    set tables of one name apart.  A table's earlier rows and columns are replaced, also by
+    a file without records; other tables are left alone."""
+    keys = [*(within or []), "table_name"]
+    listed = summary.filter("ok").select(*keys, "file_id", "row_count", "names", "types")
+    for rows, part in ((imported_cells(summary, within), "cells"), (listed, "tables")):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(f"{path}/{part}"))
+
+
+def stored_table(spark: SparkSession, path: str, table_name: str, **within: str) -> DataFrame:
+    """One stored table: record_no and its columns, ids as bigint and the rest as text.
+    Its filters are pushed into the Parquet scans."""
+    chosen = F.col("table_name") == table_name
+    for column, value in within.items():
+        chosen &= F.col(column) == value
+    table = spark.read.parquet(f"{path}/tables").filter(chosen).first()
+    if table is None:
+        raise ValueError(f"no table {table_name} in {path}")
+    columns = [F.lit(None).cast("int").alias("record_no"),
+               *(F.lit(None).cast(t).alias(n) for n, t in zip(table.names, table.types))]
+    if not table.row_count:
+        return spark.range(0).select(*columns)
+    cells = spark.read.parquet(f"{path}/cells").filter(chosen & (F.col("file_id") == table.file_id))
+    return (cells.groupBy("record_no").pivot("column_name", table.names).agg(F.first("value"))
+            .select("record_no", *(F.col(f"`{n}`").cast(t).alias(n) for n, t in zip(table.names, table.types))))
 
 
 def conform_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each file's header turned into clean column names and types, flagging
     empty and colliding names: (file_id, column_no, raw_name, column_name,
     column_type, valid)."""
-    return header_columns(import_summary(_files(spark, base_dir)))
+    return header_columns(_files(spark, base_dir))
 
 
 def csv_import_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Import every uploaded file as a table named after it; files breaking a
     rule (bad or repeated header names, ragged rows, non-integer or repeated
-    ids) load nothing.  Writes the imported tables and returns one row per
-    record and column of each clean file."""
+    ids) load nothing.  Writes the imported tables, where the last import of a
+    name wins, and returns one row per record and column of each clean file."""
     summary = import_summary(_files(spark, base_dir))
-    cells = imported_cells(summary)
+    last = summary.filter("ok").groupBy("table_name").agg(
+        F.max_by("file_id", F.struct("modified_at", "file_id")).alias("file_id"))
+    stored = summary.join(last.select("file_id"), "file_id", "left_semi")
     # One run imports every file, so the whole store is rewritten at once;
     # sorting by table keeps each table in few row groups, so reading one table
     # skips the rest by Parquet statistics instead of by folder.
-    (cells.sortWithinPartitions("table_name", "file_id", "record_no", "column_no")
-     .write.mode("overwrite").parquet(job_dir(spark, "csv_import_file") + "/tables"))
-    return cells
+    root = job_dir(spark, "csv_import_file") + "/store"
+    (imported_cells(stored).sortWithinPartitions("table_name", "record_no", "column_no")
+     .write.mode("overwrite").parquet(root + "/cells"))
+    (stored.select("table_name", "file_id", "row_count", "names", "types")
+     .write.mode("overwrite").parquet(root + "/tables"))
+    return imported_cells(summary)
 
 
 def folder_import_status(summary: DataFrame, entries_of: list[str]) -> DataFrame:
@@ -98,8 +115,8 @@ def csv_import_dir(spark: SparkSession, base_dir: str) -> DataFrame:
     summary = import_summary(files)
     status = folder_import_status(summary, ["folder"])
     imported = status.filter(F.col("status") == "imported").select("file_id")
-    cells = imported_cells(summary.join(imported, "file_id", "left_semi"), ["folder"])
-    write_long_tables(cells, job_dir(spark, "csv_import_dir") + "/tables", ["folder", "table_name"])
+    store_tables(summary.join(imported, "file_id", "left_semi"), job_dir(spark, "csv_import_dir") + "/store",
+                 ["folder"])
     return status.select("folder", "file_name", "table_name", "status", "row_count", "schema")
 
 
@@ -117,8 +134,8 @@ def csv_reimport(spark: SparkSession, base_dir: str) -> DataFrame:
     last = (summary.groupBy("site", "table_name")
             .agg(F.max_by(F.struct("file_id", "row_count", "schema"), order).alias("w")))
     winners = last.select("site", "table_name", "w.file_id", "w.row_count", "w.schema")
-    cells = imported_cells(summary.join(winners.select("file_id"), "file_id", "left_semi"), ["site"])
-    write_long_tables(cells, job_dir(spark, "csv_reimport") + "/tables", ["site", "table_name"])
+    store_tables(summary.join(winners.select("file_id"), "file_id", "left_semi"),
+                 job_dir(spark, "csv_reimport") + "/store", ["site"])
     return winners
 
 
@@ -188,6 +205,9 @@ def catalog_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     fresh = grown.join(existing.select("kind", "item_name"), ["kind", "item_name"], "left_anti")
     bridges = (items.join(rows.select("_row", "movie_id"), "_row").join(grown, ["kind", "item_name"]).filter(F.col("movie_id").isNotNull())
                .select("movie_id", "kind", "item_id").distinct())
+    linked = (N.bridge_pairs(read_table(spark, base_dir, "movie_catalog"), "movie_id", CAT.LISTS)
+              .join(existing, ["kind", "item_name"]).select("movie_id", "kind", "item_id"))
+    bridges = bridges.join(linked, ["movie_id", "kind", "item_id"], "left_anti")
     root = job_dir(spark, "catalog_incremental_load")
     fresh.write.mode("overwrite").parquet(root + "/new_dimension_rows")
     bridges.write.mode("overwrite").parquet(root + "/new_bridge_rows")

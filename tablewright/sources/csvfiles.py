@@ -79,7 +79,8 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     if not readable:
         return listed.select("file_id", "file_name", F.lit(None).cast("string").alias("body"))
     texts = (spark.read.text([_glob_escape(f) for f in readable], wholetext=True)
-             .select(F.url_decode(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0)).alias("_name"),
+             .select(F.url_decode(F.replace(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0),
+                                          F.lit("+"), F.lit("%2B"))).alias("_name"),
                      F.col("value").alias("body")))
     return (listed.join(texts, listed["file_name"] == texts["_name"], "left")
             .select("file_id", "file_name", "body"))

@@ -46,6 +46,7 @@ def parse_csv_py(body: str | None) -> tuple[list | None, list | None, str | None
     record with one empty field."""
     if body is None:
         return None, None, "no body"
+    csv.field_size_limit(2**31 - 1)  # the reader's default refuses long fields
     if body.startswith(BOM):
         body = body[len(BOM):]
     try:
@@ -61,6 +62,18 @@ def parse_csv_py(body: str | None) -> tuple[list | None, list | None, str | None
     return header, rows[1:], None
 
 
+def header_py(body: str | None) -> list | None:
+    """The first record alone, whatever follows it."""
+    if body is None:
+        return None
+    csv.field_size_limit(2**31 - 1)
+    try:
+        first = next(csv.reader(io.StringIO(body.removeprefix(BOM), newline="")), None)
+    except csv.Error:
+        return None
+    return first or ([""] if first == [] else None)
+
+
 def _unterminated_quote(body: str) -> bool:
     """True when a quoted field is still open at the end of the text.  The
     lenient reader above keeps text after a closing quote (as a bulk loader
@@ -83,6 +96,11 @@ def _parse_batch(bodies: pd.Series) -> pd.DataFrame:
 parse_csv_text = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def parse_header(bodies: pd.Series) -> pd.Series:
+    return bodies.map(header_py)
+
+
 def _int_value(v: Column) -> Column:
     """bigint of an id field: NULL for empty, else the integer (blanks allowed)."""
     return F.when(v.rlike(INTEGER_TEXT), F.btrim(v, F.lit(" \t")).try_cast("bigint"))
@@ -165,11 +183,14 @@ def imported_cells(summary: DataFrame, keep: list[str] | None = None) -> DataFra
                         loaded_value(F.col("z.rec"), F.col("z.types")).alias("value"))
 
 
-def header_columns(summary: DataFrame) -> DataFrame:
-    """One row per header field: (file_id, column_no, raw_name, column_name,
+def header_columns(files: DataFrame) -> DataFrame:
+    """One row per header field of every file, also of files that fail later on: (file_id, column_no, raw_name, column_name,
     column_type, valid); valid is false for an empty name or one repeated in
     the same header."""
-    rows = summary.filter(F.col("names").isNotNull()).select(
+    heads = files.select("file_id", parse_header("body").alias("raw_names"))
+    heads = heads.withColumn("names", F.transform("raw_names", lambda x: clean_column_name(x)))
+    heads = heads.withColumn("types", F.transform("names", lambda n: column_type(n)))
+    rows = heads.select(
         "file_id", "names", F.posexplode(F.arrays_zip("raw_names", "names", "types")).alias("i", "z"))
     return rows.select(
         "file_id", (F.col("i") + 1).cast("int").alias("column_no"),

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from tablewright.plans.files import import_csv_path
-from tablewright.plans.uploads import wide_table
+from tablewright.plans.uploads import stored_table
 
 
 def _write(folder, name, text):
@@ -48,9 +48,13 @@ def test_reimport_replaces_table(spark):
     _write(d2, "t.csv", "id,b,c\n5,p,q\n")
     import_csv_path(spark, os.path.join(d1, "t.csv"), store).collect()
     import_csv_path(spark, os.path.join(d2, "t.csv"), store).collect()
-    wide = wide_table(spark, store, "t")
-    assert wide.columns == ["record_no", "id", "b", "c"]
-    assert [tuple(r) for r in wide.collect()] == [(1, "5", "p", "q")]
+    table = stored_table(spark, store, "t")
+    assert table.columns == ["record_no", "id", "b", "c"]
+    assert [tuple(r) for r in table.collect()] == [(1, 5, "p", "q")]
+    _write(d1, "t.csv", "id,d\n")
+    import_csv_path(spark, os.path.join(d1, "t.csv"), store).collect()
+    table = stored_table(spark, store, "t")
+    assert table.dtypes == [("record_no", "int"), ("id", "bigint"), ("d", "string")] and not table.count()
 
 
 def test_load_csv_like_binds_by_position(spark):
@@ -78,3 +82,9 @@ def test_conform_and_cast_columns(spark):
     row = typed.collect()[0]
     assert row.year is None and str(row.release_date) == "2024-01-02"
     assert row._violations == ["year"]
+
+
+def test_plus_in_file_name(spark):
+    d = tempfile.mkdtemp(prefix="csvdir-")
+    _write(d, "a+b.csv", "id\n1\n")
+    assert [r.status for r in import_csv_path(spark, d).collect()] == ["imported"]

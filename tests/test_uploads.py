@@ -242,15 +242,27 @@ def test_catalog_incremental_load(spark, folder):
         assert all(i > len(existing[kind]) for i in ids)
 
 
-def test_wide_table_round_trip(spark):
-    # Made-up renter file imported into the long-form store and read back wide.
+def test_stored_table_round_trip(spark):
+    # Made-up renter file imported into the store and read back.
     files = spark.createDataFrame(
         [(1, "f", "a.csv", None, "customer_id,name\n5,x\n6,\n")],
         "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, body string")
-    from tablewright.sources.csvtext import import_summary, imported_cells
+    from tablewright.sources.csvtext import import_summary
     import tempfile
     path = tempfile.mkdtemp(prefix="wide-") + "/t"
-    P.write_long_tables(imported_cells(import_summary(files)), path, ["table_name"])
-    wide = P.wide_table(spark, path, "a")
-    assert wide.columns == ["record_no", "customer_id", "name"]
-    assert sorted(tuple(r) for r in wide.collect()) == [(1, "5", "x"), (2, "6", None)]
+    P.store_tables(import_summary(files), path, ["folder"])
+    table = P.stored_table(spark, path, "a", folder="f")
+    assert table.dtypes == [("record_no", "int"), ("customer_id", "bigint"), ("name", "string")]
+    assert sorted(tuple(r) for r in table.collect()) == [(1, 5, "x"), (2, 6, None)]
+
+
+def test_long_field_and_open_quote(spark):
+    long = "x" * 3_000_000
+    files = spark.createDataFrame(
+        [(1, "a.csv", f'id,note\n1,"{long}"\n'), (2, "b.csv", 'id,note\n1,"never closed\n')],
+        "file_id bigint, file_name string, body string")
+    from tablewright.sources.csvtext import header_columns, import_summary, imported_cells
+    cells = imported_cells(import_summary(files)).collect()
+    assert {(r.file_id, r.column_name, r.value) for r in cells} == {(1, "id", "1"), (1, "note", long)}
+    assert {(r.file_id, r.column_name) for r in header_columns(files).collect()} == {
+        (f, c) for f in (1, 2) for c in ("id", "note")}
