@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.images import JSON_OPTIONS
+from ..session import checkpoint_dir
 from .keys import dense_sequence
 
 LOG_COLUMNS = ["log_id", "operation", "old_data", "new_data", "date_time"]
@@ -43,18 +44,29 @@ def number_records(records: DataFrame, order: list[Column | str], start: int = 1
 def append_audit(records: DataFrame, log_path: str, order: list[Column | str],
                  batch: str, at: Column | None = None) -> DataFrame:
     """Append numbered records to the log stored at ``log_path`` (partitioned by
-    ``batch``), continuing from the highest stored id of other batches.  A batch
-    written again replaces its own partition with the same ids, so re-running
-    a batch neither loses nor repeats records.  Returns the appended rows."""
+    ``batch``), continuing from the highest stored id.  A batch written again
+    replaces its own records and keeps their ids, whatever was appended since,
+    unless it now has more or fewer records: then it is numbered anew at the
+    end.  Returns the rows of these batches."""
     spark = records.sparkSession
-    start = 1
+    checkpoint_dir(spark)
     if _exists(spark, log_path):
-        stored = spark.read.schema(records.select(batch).schema.add("log_id", "bigint")) \
+        stored = spark.read.schema(records.select(batch).schema.add("log_id", T.LongType())) \
             .parquet(log_path)
-        others = stored.join(records.select(batch).distinct(), batch, "left_anti")
-        high = others.agg(F.max("log_id")).collect()[0][0]
-        start = int(high or 0) + 1
-    numbered = number_records(records, order, start, at).select(*LOG_COLUMNS, batch)
+        held = stored.groupBy(batch).agg(F.min("log_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        same = (records.groupBy(batch).agg(F.count(F.lit(1)).alias("_n"))
+                .join(held, [batch, "_n"]).select(batch, "_first"))
+        high = stored.agg(F.max("log_id")).collect()[0][0] or 0
+        fresh = number_records(records.join(same, batch, "left_anti"), order, high + 1, at)
+        # A batch's ids follow one another, so its first id and the place in it give each.
+        again = number_records(records.join(same, batch), [batch, *order], 0, at)
+        begins = again.groupBy(batch).agg(F.min("log_id").alias("_begin"))
+        again = again.join(begins, batch).withColumn("log_id", F.col("_first") + F.col("log_id") - F.col("_begin"))
+        # The write below replaces files that the numbers were read from.
+        numbered = fresh.unionByName(again.select(fresh.columns)).checkpoint(eager=True)
+    else:
+        numbered = number_records(records, order, 1, at)
+    numbered = numbered.select(*LOG_COLUMNS, batch)
     (numbered.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(batch).parquet(log_path))
     stored = spark.read.schema(numbered.schema).parquet(log_path)
@@ -65,8 +77,8 @@ def replay(start: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """Rebuild a table from its starting rows and its audit log, applying
     records in log_id order: INSERT appends new_data, UPDATE replaces the row
     with old_data's key, DELETE removes it.  Set-based: a key's final state is
-    its last record; NULL-key inserts are appended.  The window per key holds
-    one record per change of that key."""
+    its last record.  Rows without a key are told apart by their values alone:
+    each record adds its new row and takes away one equal to its old row."""
     schema = start.schema
     cols = start.columns
     parsed = log.select("log_id", "operation",
@@ -79,7 +91,9 @@ def replay(start: DataFrame, log: DataFrame, key: str) -> DataFrame:
             .agg(F.max_by(F.struct("operation", "new"), F.col("log_id")).alias("l")))
     survivors = last.filter(F.col("l.operation") != "DELETE").select("l.new.*")
     untouched = start.join(last.select(F.col("_tw_key").alias(key)), key, "left_anti")
-    null_inserts = parsed.filter((F.col("operation") == "INSERT") &
-                                 F.col(f"new.{key}").isNull()).select("new.*")
-    return untouched.select(*cols).unionByName(survivors.select(*cols)) \
-        .unionByName(null_inserts.select(*cols))
+    added = parsed.filter((F.col("operation") != "DELETE") & F.col(f"new.{key}").isNull()).select("new.*")
+    removed = parsed.filter((F.col("operation") != "INSERT") & F.col(f"old.{key}").isNull()).select("old.*")
+    keyless = (untouched.filter(F.col(key).isNull()).select(*cols).union(added.select(*cols))
+               .exceptAll(removed.select(*cols)))
+    return (untouched.filter(F.col(key).isNotNull()).select(*cols)
+            .unionByName(survivors.select(*cols)).unionByName(keyless))

@@ -4,6 +4,8 @@ as-of), snapshot change sets, profiles and constraint checks."""
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,7 +194,7 @@ def renter_delete_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     records = audit_records(change.changes.withColumn(KEY, F.col(f"old.{KEY}")), [KEY]) \
         .withColumn("transaction", F.lit("delete renters aged 53"))
     # Appended under its transaction: a rerun replaces its own records, same ids.
-    return append_audit(records, root + "/customer_audit_log", [KEY], "transaction")
+    return append_audit(records, stored_log(spark, base_dir, "renter_delete_audit"), [KEY], "transaction")
 
 
 def update_batch_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -224,7 +226,7 @@ def upsert_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     accepted = accepted.persist()  # feeds both the change set and the new table
     table = M.apply_batches(accounts, accepted, KEY, RENTER_COLUMNS)
     root = job_dir(spark, "upsert_csv")
-    M.batch_changes(accounts, accepted, KEY, RENTER_COLUMNS).write.mode("overwrite") \
+    M.batch_changes(accounts, accepted, KEY, RENTER_COLUMNS, with_images=True).write.mode("overwrite") \
         .parquet(root + "/renter_changes")
     table.write.mode("overwrite").parquet(root + "/renter_accounts")
     accepted.unpersist()
@@ -261,6 +263,12 @@ def audit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_records(changes, ["batch_id", "line_no"])
 
 
+def stored_log(spark: SparkSession, base_dir: str, job: str) -> str:
+    """Where a job keeps the audit log of the renter table in ``base_dir``, from run
+    to run."""
+    return f"{job_dir(spark, job)}/of-{crc32(base_dir.rstrip('/').encode()):08x}/customer_audit_log"
+
+
 def build_audit_log(spark: SparkSession, base_dir: str, log_path: str) -> DataFrame:
     """Apply the update files and append their audit records to the log at
     ``log_path`` in application order (log_id continues from the stored log);
@@ -280,8 +288,7 @@ def build_audit_log(spark: SparkSession, base_dir: str, log_path: str) -> DataFr
 def audit_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """The renter audit log accumulated across update files: log_id 1, 2, ...
     in application order (then line_no), one time per transaction."""
-    path = job_dir(spark, "audit_log_append", fresh=True) + "/customer_audit_log"
-    return build_audit_log(spark, base_dir, path)
+    return build_audit_log(spark, base_dir, stored_log(spark, base_dir, "audit_log_append"))
 
 
 def audit_replay(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -220,3 +220,24 @@ def test_enforce_all_names_failed_checks(spark):
     C.enforce_all({"fine": ok})
     with pytest.raises(C.ConstraintViolation, match="dup key"):
         C.enforce_all({"fine": ok, "dup key": C.key_violations(bad, ["a"])})
+
+
+def test_rewritten_batch_keeps_its_ids(spark, tmp_path):
+    log = str(tmp_path / "log")
+
+    def append(batch, names):
+        rows = spark.createDataFrame([(batch, "INSERT", None, n) for n in names],
+                                     "step bigint, operation string, old_data string, new_data string")
+        return {r.new_data: r.log_id for r in A.append_audit(rows, log, ["step", "new_data"], "step").collect()}
+
+    assert append(1, ["a", "b"]) == {"a": 1, "b": 2}
+    assert append(2, ["c"]) == {"c": 3}
+    assert append(1, ["a", "x"]) == {"a": 1, "x": 2}
+    assert append(1, ["a", "x", "y"]) == {"a": 4, "x": 5, "y": 6}
+
+
+def test_replay_deletes_rows_without_key(spark, tmp_path):
+    start = spark.createDataFrame([(1, "a"), (None, "n"), (None, "n"), (None, "m")], KV)
+    gone = M.delete(start, F.col("v") == "m")
+    log = A.number_records(A.audit_records(gone.changes), ["old_data"])
+    assert rows_of(A.replay(start, log, "k")) == rows_of(gone.table)
