@@ -157,18 +157,24 @@ def batch_changes(target: DataFrame, lines: DataFrame, key: str, columns: list[s
     by earlier batches (the previous line of that key, else the target row)
     and ``new`` the line's row.
 
-    The previous line comes from a window per key; since a key appears at most
-    once per accepted batch, a window partition holds at most one line per
-    batch, however hot the key."""
+    The previous line is looked for among the key's lines of the same month, and
+    for a month's first line it is the last line of the key's month before.  So
+    no task holds all lines of a key that is on every file."""
     order = batch_order("first_arrival", batch)
     stored = target.select(F.col(key).alias("_tw_k"), _row(columns).alias("_tw_stored")) \
         .filter(F.col("_tw_k").isNotNull())
     keyed = lines.filter(F.col(key).isNotNull()).withColumn("_tw_order", order)
     nulls = lines.filter(F.col(key).isNull())
     base = keyed.join(stored, F.col(key) == F.col("_tw_k"), "left")
-    w = Window.partitionBy(key).orderBy("_tw_order")
-    prev = F.lag(_row(columns)).over(w)
-    first = F.row_number().over(w) == 1
+    month = F.trunc("first_arrival", "month")
+    inside = Window.partitionBy(key, "_tw_month").orderBy("_tw_order")
+    base = base.withColumn("_tw_month", month).withColumn("_tw_prev", F.lag(_row(columns)).over(inside))
+    ends = (keyed.groupBy(key, month.alias("_tw_month")).agg(F.max_by(_row(columns), F.col("_tw_order")).alias("_tw_end"))
+            .withColumn("_tw_before", F.lag("_tw_end").over(Window.partitionBy(key).orderBy("_tw_month")))
+            .filter(F.col("_tw_before").isNotNull()).drop("_tw_end"))
+    base = base.join(ends, [key, "_tw_month"], "left")
+    prev = F.coalesce("_tw_prev", "_tw_before")
+    first = prev.isNull()
     keyed_out = base.select(
         *lines.columns,
         F.when(first & F.col("_tw_k").isNull(), F.lit("INSERT")).otherwise(F.lit("UPDATE"))
