@@ -7,10 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed decimal integer with optional surrounding blanks.
-INTEGER_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+INTEGER_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 # The two accepted date layouts: year-month-day and month/day/year.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _c(col: Column | str) -> Column:

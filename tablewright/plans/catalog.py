@@ -234,8 +234,10 @@ def normalize_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def typed_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every catalogue row cast to the declared movie columns (year int,
-    release_date date); malformed values become NULL and are reported by
-    ``catalog_cast_quarantine``."""
+    release_date date).  Malformed values become NULL and are written to a
+    report of failed casts."""
+    N.cast_violations(_catalog(spark, base_dir)).write.mode("overwrite").parquet(
+        job_dir(spark, "typed_projection") + "/failed_casts")
     return N.typed_movies(_catalog(spark, base_dir)).drop("_bad_year", "_bad_released")
 
 

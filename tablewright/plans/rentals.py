@@ -265,9 +265,9 @@ def check_delete_restrict(spark: SparkSession, base_dir: str) -> DataFrame:
     their number of distinct rentals (customer_id, rentals)."""
     renters = read_table(spark, base_dir, "renter_accounts")
     doomed = renters.filter(F.col("age") == "53").select("customer_id")
-    ledger = _ledger(spark, base_dir).select("customer_id", "rental_id")
+    ledger = _ledger(spark, base_dir).select("customer_id", "rental_id").distinct()
     blocked = C.blocked_deletes(ledger, doomed, ["customer_id"])
-    return blocked.groupBy("customer_id").agg(F.count_distinct("rental_id").alias("rentals"))
+    return blocked.groupBy("customer_id").agg(F.count("rental_id").alias("rentals"))
 
 
 def movie_retirement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,9 +275,11 @@ def movie_retirement(spark: SparkSession, base_dir: str) -> DataFrame:
     (tables rewritten), those with rentals are refused: (movie_id, outcome)."""
     catalog = read_table(spark, base_dir, "movie_catalog")
     ledger = _ledger(spark, base_dir)
+    checkpoint_dir(spark)
     candidates = catalog.filter(F.col("type") == "episode").select("movie_id")
-    refused = C.blocked_deletes(candidates, ledger, ["movie_id"])
-    deleted = candidates.join(refused, "movie_id", "left_anti")
+    # Decided once for the three writes and the result.
+    refused = C.blocked_deletes(candidates, ledger, ["movie_id"]).checkpoint(eager=True)
+    deleted = candidates.join(refused, "movie_id", "left_anti").checkpoint(eager=True)
     root = job_dir(spark, "movie_retirement")
     movie = N.typed_movies(catalog).drop("_bad_year", "_bad_released")
     movie.join(deleted, "movie_id", "left_anti").write.mode("overwrite").parquet(root + "/movie")
@@ -397,8 +399,13 @@ def rental_schema_validation(spark: SparkSession, base_dir: str) -> DataFrame:
                               strict_int("age").alias("age"), "phone", "email")
     catalog = read_table(spark, base_dir, "movie_catalog")
     tables = CAT.normalize_tables(catalog)
-    movie = N.typed_movies(catalog).drop("_bad_year", "_bad_released")
-    rental = L.current_state(_ledger(spark, base_dir))
+    # Every constraint reads these again.
+    checkpoint_dir(spark)
+    movie = N.typed_movies(catalog).drop("_bad_year", "_bad_released").checkpoint()
+    # The status as delivered: the recognised form always passes.
+    delivered = _ledger(spark, base_dir).withColumn("delivered", F.col("status"))
+    rental = L.current_state(delivered, [c if c != "status" else "delivered" for c in RENTAL_COLUMNS[1:]]) \
+        .withColumnRenamed("delivered", "status").checkpoint()
     parents = {"customer": customer, "movie": movie, "genre": tables["genre"],
                "director": tables["director"]}
     checks = [C.validate_table(customer, CUSTOMER, parents),

@@ -70,6 +70,7 @@ def test_assign_keys_independent_of_partitioning(spark):
 def test_schema_validation_counts_constraints(spark):
     out = P.rental_schema_validation(spark, data_dir("sf0.01"))
     rows = {(r.table_name, r.constraint, r.columns): r.violations for r in out.collect()}
-    assert rows[("movie_rental", "foreign_key", "customer_id")] >= 0
+    assert rows[("movie_rental", "foreign_key", "customer_id")] > 0
+    assert rows[("movie_rental", "check", "status")] > 0
     assert rows[("genre", "primary_key", "genre_id")] == 0
     assert rows[("customer", "primary_key", "customer_id")] == 0
