@@ -51,6 +51,7 @@ def append_audit(records: DataFrame, log_path: str, order: list[Column | str],
     spark = records.sparkSession
     checkpoint_dir(spark)
     if _exists(spark, log_path):
+        records = records.checkpoint(eager=True)  # counted, numbered and written below
         stored = spark.read.schema(records.select(batch).schema.add("log_id", T.LongType())) \
             .parquet(log_path)
         held = stored.groupBy(batch).agg(F.min("log_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
