@@ -154,15 +154,14 @@ def normalize_tables(catalog: DataFrame, existing: dict[str, DataFrame] | None =
                      ) -> dict[str, DataFrame]:
     """The normalized rental-catalogue tables from the flat file.
 
-    Returns ``movie`` (typed rows that pass their casts and have a title),
-    ``movie_quarantine`` (the others with their failures), ``genre`` and
+    Returns ``movie`` (every movie, NULL where a value failed its cast),
+    ``movie_quarantine`` (those values, and missing titles), ``genre`` and
     ``director`` (dimension keys; existing keys are kept) and the
     ``movie_genre`` / ``movie_director`` bridges, plus ``pairs`` (the bridges
     resolved to names and keys)."""
-    typed = N.typed_movies(catalog)
-    bad = F.col("_bad_year") | F.col("_bad_released") | F.col("title").isNull()
-    movie = typed.filter(~bad).drop("_bad_year", "_bad_released")
-    quarantine = typed.filter(bad)
+    movie = N.typed_movies(catalog).drop("_bad_year", "_bad_released")
+    quarantine = N.cast_violations(catalog).unionByName(catalog.filter(F.col("title").isNull()).select(
+        "movie_id", F.lit("title").alias("column_name"), F.col("title").alias("raw_value")))
     pairs = N.bridge_pairs(catalog, "movie_id", LISTS)
     existing_dim = None
     if existing:
@@ -194,6 +193,8 @@ def normalized_checks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
                                                        ["movie_id", f"{kind}_id"])
         checks[f"movie_{kind} references {kind}"] = C.orphans(
             tables[f"movie_{kind}"], tables[kind], [f"{kind}_id"], [f"{kind}_id"])
+        checks[f"movie_{kind} references movie"] = C.orphans(
+            tables[f"movie_{kind}"], tables["movie"], ["movie_id"], ["movie_id"])
     checks["genre name unique"] = C.unique_violations(tables["genre"], ["genre_name"])
     checks["movie key"] = C.key_violations(tables["movie"], ["movie_id"])
     return checks
@@ -215,7 +216,7 @@ def write_tables(tables: dict[str, DataFrame], root: str, names: list[str]) -> d
 def normalize_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split the flat movie file into movie, genre, director, movie_genre and
     movie_director tables with surrogate keys; validate keys and foreign keys;
-    write them (rows failing their casts go to movie_quarantine).  Returns the
+    write them (values failing their casts go to movie_quarantine).  Returns the
     bridge rows resolved to names: (movie_id, kind, item_name, item_id)."""
     tables = normalize_tables(_catalog(spark, base_dir))
     tables["pairs"] = tables["pairs"].checkpoint(eager=True)

@@ -41,3 +41,13 @@ def test_csv_export_round_trip(spark, folder):
     back = P.csv_export(spark, data_dir(folder))
     assert back.schema == catalog.schema
     assert rows_of(back) == rows_of(catalog)
+
+
+def test_stored_bridges_name_stored_movies(spark):
+    from tablewright.session import job_dir
+    P.normalize_catalog(spark, data_dir("sf0.01")).count()
+    root = job_dir(spark, "normalize_catalog")
+    movies = spark.read.parquet(f"{root}/movie")
+    for bridge in ("movie_genre", "movie_director"):
+        assert spark.read.parquet(f"{root}/{bridge}").join(movies, "movie_id", "left_anti").count() == 0
+    assert spark.read.parquet(f"{root}/movie_quarantine").count() > 0
