@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .constraints import ConstraintViolation
+from .keys import dense_sequence
 
 
 @dataclass
@@ -30,13 +31,19 @@ def _null_row(df: DataFrame, columns: list[str]) -> Column:
 
 
 def insert(target: DataFrame, rows: DataFrame, by_name: bool = True,
-           keep: list[str] | None = None) -> Mutation:
-    """Append rows by column name (omitted columns NULL) or by position; values
-    are cast to the target's types.  One INSERT change per appended row."""
+           keep: list[str] | None = None, defaults: dict[str, Column] | None = None,
+           serial: str | None = None) -> Mutation:
+    """Append rows by column name or by position; values are cast to the target's
+    types.  By name, an omitted column takes its default, else NULL, and an
+    omitted ``serial`` column numbers the rows in order of their values, above
+    the target's highest.  One INSERT change per appended row."""
     cols = target.columns
+    if by_name and serial and serial not in rows.columns:
+        high = target.agg(F.max(serial)).first()[0] or 0
+        rows = dense_sequence(rows, list(rows.columns), serial, high + 1)
     types = {f.name: f.dataType for f in target.schema.fields}
     if by_name:
-        shaped = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None))
+        shaped = rows.select(*[(F.col(c) if c in rows.columns else (defaults or {}).get(c, F.lit(None)))
                                .cast(types[c]).alias(c) for c in cols],
                              *[F.col(k) for k in (keep or [])])
     else:

@@ -241,3 +241,11 @@ def test_replay_deletes_rows_without_key(spark, tmp_path):
     gone = M.delete(start, F.col("v") == "m")
     log = A.number_records(A.audit_records(gone.changes), ["old_data"])
     assert rows_of(A.replay(start, log, "k")) == rows_of(gone.table)
+
+
+def test_insert_fills_defaults_and_serials(spark):
+    target = spark.createDataFrame([(7, "a", "late")], "id bigint, name string, status string")
+    rows = spark.createDataFrame([("c",), ("b",)], "name string")
+    done = M.insert(target, rows, defaults={"status": F.lit("rented")}, serial="id")
+    assert rows_of(done.table) == [(7, "a", "late"), (8, "b", "rented"), (9, "c", "rented")]
+    assert done.changes.count() == 2
