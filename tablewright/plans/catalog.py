@@ -13,7 +13,7 @@ from ..functions.text import fold_name
 from ..operators import constraints as C
 from ..operators import mutate as M
 from ..operators import normalize as N
-from ..session import job_dir
+from ..session import checkpoint_dir, job_dir
 from ..sources.csvfiles import export_csv, read_csv
 from ..tables import CATALOG_COLUMNS, MOVIE, read_table
 
@@ -406,6 +406,32 @@ def delete_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
         F.concat(F.lit("movie_"), F.col("kind")).alias("table_name"), "movie_id", "item_name"))
 
 
+DIMENSION_CASCADE_SQL = f"""
+WITH p AS (SELECT * FROM ({BRIDGE_PAIRS_SQL}) WHERE item_name = '')
+SELECT DISTINCT kind AS table_name, CAST(NULL AS BIGINT) AS movie_id FROM p
+UNION ALL SELECT 'movie_' || kind, movie_id FROM p
+"""
+
+
+def dimension_delete_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delete the nameless genre and director that stray commas create; their bridge
+    rows go with them.  Writes the four changed tables and returns the removed rows:
+    (table_name, movie_id), without a movie for the dimension rows."""
+    checkpoint_dir(spark)
+    tables = normalize_tables(_catalog(spark, base_dir))
+    pairs = tables["pairs"].checkpoint(eager=True)
+    nameless = F.col("item_name") == ""
+    root = job_dir(spark, "dimension_delete_cascade")
+    for kind in LISTS:
+        kept = pairs.filter((F.col("kind") == kind) & ~nameless)
+        write_tables({
+            kind: kept.select(F.col("item_id").alias(f"{kind}_id"), F.col("item_name").alias(f"{kind}_name")).distinct(),
+            f"movie_{kind}": kept.select("movie_id", F.col("item_id").alias(f"{kind}_id"))}, root, [kind, f"movie_{kind}"])
+    gone = pairs.filter(nameless)
+    return (gone.select(F.col("kind").alias("table_name"), F.lit(None).cast("bigint").alias("movie_id")).distinct()
+            .unionByName(gone.select(F.concat(F.lit("movie_"), "kind").alias("table_name"), "movie_id")))
+
+
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the movie catalogue as CSV with a header and return the written
     files read back under the catalogue's types (export then import is the

@@ -248,6 +248,35 @@ def mark_overdue_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("late").alias("new_status"))
 
 
+FEE_PER_DAY, FEE_LOST = "1.50", "30.00"
+
+LATE_FEES_SQL = f"""
+WITH c AS ({CURRENT_RENTALS_SQL.replace("s AS status", "s AS status, recorded_at")}),
+e AS (SELECT *, date_diff('day', due_date, CASE status WHEN 'lost' THEN CAST(recorded_at AS DATE) ELSE return_date END) AS d
+      FROM c WHERE status IN ('returned', 'lost'))
+SELECT rental_id, customer_id, status, due_date, return_date,
+       CASE WHEN d IS NULL THEN NULL WHEN d < 0 THEN 0 ELSE d END AS days_past_due,
+       CASE WHEN d IS NULL THEN NULL ELSE CAST(CASE WHEN d < 0 THEN 0 ELSE d END * {FEE_PER_DAY}
+            + CASE status WHEN 'lost' THEN {FEE_LOST} ELSE 0 END AS DECIMAL(14, 2)) END AS fee
+FROM e
+"""
+
+
+def late_fee_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days past due and the fee owed for every returned or lost rental, to check
+    billing against the ledger.  A lost rental counts until the day its loss was
+    recorded and costs FEE_LOST more; without a due or end date nothing is known."""
+    ledger = _ledger(spark, base_dir).withColumn("recorded_on", F.col("recorded_at").cast("date"))
+    ended = L.current_state(ledger, ["customer_id", "status", "due_date", "return_date", "recorded_on"]) \
+        .filter(F.col("status").isin("returned", "lost"))
+    lost = F.col("status") == "lost"
+    days = F.datediff(F.when(lost, F.col("recorded_on")).otherwise(F.col("return_date")), "due_date")
+    days = F.when(days.isNotNull(), F.greatest(days, F.lit(0)))
+    fee = days * F.lit(FEE_PER_DAY).cast("decimal(5,2)") + F.when(lost, F.lit(FEE_LOST)).otherwise("0").cast("decimal(5,2)")
+    return ended.select("rental_id", "customer_id", "status", "due_date", "return_date",
+                        days.cast("int").alias("days_past_due"), fee.cast("decimal(14,2)").alias("fee"))
+
+
 def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ledger column: exact rows and null_count, estimated distinct values
     (HyperLogLog++, about 1% relative error) in one pass."""

@@ -51,3 +51,8 @@ def test_stored_bridges_name_stored_movies(spark):
     for bridge in ("movie_genre", "movie_director"):
         assert spark.read.parquet(f"{root}/{bridge}").join(movies, "movie_id", "left_anti").count() == 0
     assert spark.read.parquet(f"{root}/movie_quarantine").count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dimension_delete_cascade(spark, folder):
+    assert_matches_sql(P.dimension_delete_cascade(spark, data_dir(folder)), data_dir(folder), P.DIMENSION_CASCADE_SQL)

@@ -74,3 +74,8 @@ def test_schema_validation_counts_constraints(spark):
     assert rows[("movie_rental", "check", "status")] > 0
     assert rows[("genre", "primary_key", "genre_id")] == 0
     assert rows[("customer", "primary_key", "customer_id")] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_fee_assessment(spark, folder):
+    assert_matches_sql(P.late_fee_assessment(spark, data_dir(folder)), data_dir(folder), P.LATE_FEES_SQL)
