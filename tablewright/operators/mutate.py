@@ -140,27 +140,32 @@ def accepted_lines(lines: DataFrame, verdicts: DataFrame, batch: str) -> DataFra
 
 
 def apply_batches(target: DataFrame, lines: DataFrame, key: str, columns: list[str],
-                  batch: str = "batch_id") -> DataFrame:
+                  batch: str = "batch_id", deletes: str | None = None) -> DataFrame:
     """The table after applying accepted batches one after another in
     ``(first_arrival, batch)`` order, computed in one pass instead of a loop:
     since keys are unique within an accepted batch, a key's final row is its
     line from the latest batch naming it (``max_by``, combined map-side);
-    unnamed target rows are kept and NULL-key lines are appended.
+    unnamed target rows are kept and NULL-key lines are appended.  Lines whose
+    column ``deletes`` is true remove their key's row instead of writing it.
     ``lines`` must carry ``first_arrival`` (see ``accepted_lines``)."""
     order = batch_order("first_arrival", batch)
-    keyed = lines.filter(F.col(key).isNotNull())
-    latest = (keyed.groupBy(key).agg(F.max_by(_row(columns), order).alias("r"))
-              .select("r.*"))
+    gone = F.col(deletes) if deletes else F.lit(False)
+    lines = lines.withColumn("_tw_gone", gone)
+    latest = (lines.filter(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.max_by(_row(["_tw_gone", *columns]), order).alias("r")).select("r.*"))
     kept = target.select(*columns).join(latest.select(key), key, "left_anti")
-    appended = lines.filter(F.col(key).isNull()).select(*columns)
-    return kept.unionByName(latest).unionByName(appended)
+    appended = lines.filter(F.col(key).isNull() & ~F.col("_tw_gone"))
+    return (kept.unionByName(latest.filter(~F.col("_tw_gone")).select(*columns))
+            .unionByName(appended.select(*columns)))
 
 
 def batch_changes(target: DataFrame, lines: DataFrame, key: str, columns: list[str],
-                  batch: str = "batch_id", with_images: bool = False) -> DataFrame:
+                  batch: str = "batch_id", with_images: bool = False,
+                  deletes: str | None = None) -> DataFrame:
     """Change set of ``apply_batches``: one row per accepted line with
-    operation INSERT (NULL key, or a key neither in the target nor on an
-    earlier batch) or UPDATE.  With ``with_images``, ``old`` is the row as left
+    operation INSERT (NULL key, or a key that has no row when the line's batch
+    applies), UPDATE or, where column ``deletes`` is true, DELETE; deleting a row that
+    isn't there is no change.  With ``with_images``, ``old`` is the row as left
     by earlier batches (the previous line of that key, else the target row)
     and ``new`` the line's row.
 
@@ -168,26 +173,28 @@ def batch_changes(target: DataFrame, lines: DataFrame, key: str, columns: list[s
     for a month's first line it is the last line of the key's month before.  So
     no task holds all lines of a key that is on every file."""
     order = batch_order("first_arrival", batch)
+    gone = F.col(deletes) if deletes else F.lit(False)
     stored = target.select(F.col(key).alias("_tw_k"), _row(columns).alias("_tw_stored")) \
         .filter(F.col("_tw_k").isNotNull())
-    keyed = lines.filter(F.col(key).isNotNull()).withColumn("_tw_order", order)
-    nulls = lines.filter(F.col(key).isNull())
-    base = keyed.join(stored, F.col(key) == F.col("_tw_k"), "left")
-    month = F.trunc("first_arrival", "month")
+    keyed = (lines.filter(F.col(key).isNotNull())
+             .withColumn("_tw_order", order).withColumn("_tw_month", F.trunc("first_arrival", "month"))
+             .withColumn("_tw_left", F.struct(gone.alias("gone"), _row(columns).alias("row"))))
     inside = Window.partitionBy(key, "_tw_month").orderBy("_tw_order")
-    base = base.withColumn("_tw_month", month).withColumn("_tw_prev", F.lag(_row(columns)).over(inside))
-    ends = (keyed.groupBy(key, month.alias("_tw_month")).agg(F.max_by(_row(columns), F.col("_tw_order")).alias("_tw_end"))
+    ends = (keyed.groupBy(key, "_tw_month").agg(F.max_by("_tw_left", "_tw_order").alias("_tw_end"))
             .withColumn("_tw_before", F.lag("_tw_end").over(Window.partitionBy(key).orderBy("_tw_month")))
             .filter(F.col("_tw_before").isNotNull()).drop("_tw_end"))
-    base = base.join(ends, [key, "_tw_month"], "left")
+    base = (keyed.join(stored, F.col(key) == F.col("_tw_k"), "left")
+            .withColumn("_tw_prev", F.lag("_tw_left").over(inside))
+            .join(ends, [key, "_tw_month"], "left"))
     prev = F.coalesce("_tw_prev", "_tw_before")
-    first = prev.isNull()
-    keyed_out = base.select(
+    old = F.when(prev.isNull(), F.col("_tw_stored")).when(~prev["gone"], prev["row"])
+    deleting = F.col("_tw_left.gone")
+    keyed_out = base.withColumn("_tw_old", old).filter(~deleting | F.col("_tw_old").isNotNull()).select(
         *lines.columns,
-        F.when(first & F.col("_tw_k").isNull(), F.lit("INSERT")).otherwise(F.lit("UPDATE"))
-        .alias("operation"),
-        F.coalesce(prev, F.col("_tw_stored")).alias("old"),
-        _row(columns).alias("new"))
+        F.when(deleting, F.lit("DELETE")).when(F.col("_tw_old").isNull(), F.lit("INSERT"))
+        .otherwise(F.lit("UPDATE")).alias("operation"),
+        F.col("_tw_old").alias("old"), F.when(~deleting, _row(columns)).alias("new"))
+    nulls = lines.filter(F.col(key).isNull() & ~gone)
     null_out = nulls.select(*lines.columns, F.lit("INSERT").alias("operation"),
                             _null_row(lines, columns).alias("old"), _row(columns).alias("new"))
     out = keyed_out.unionByName(null_out)

@@ -42,14 +42,25 @@ def bridge_pairs(df: DataFrame, key: str, lists: list[str], key_unique: bool = T
     Items are de-duplicated inside each row, so with a unique key no shuffle is
     needed; otherwise a final distinct merges rows sharing a key."""
     per_row = df.select(key, *[F.array_distinct(list_items(c)).alias(c) for c in lists])
-    parts = [F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), _kind_pair(c))
-             for c in lists]
-    pairs = (per_row.select(key, F.explode(F.concat(*parts) if len(parts) > 1 else parts[0])
-                            .alias("t"))
+    pairs = (per_row.select(key, F.explode(_kind_pairs(lists)).alias("t"))
              .select(key, F.col("t.kind"), F.col("t.item_name")))
     return pairs if key_unique else pairs.distinct()
 
 
+def with_pair_set(df: DataFrame, lists: list[str], name: str) -> DataFrame:
+    """The row's distinct ``struct(kind, item_name)`` pairs as one array column in place
+    of its list cells; empty if it has none."""
+    return (df.withColumns({c: F.array_distinct(list_items(c)) for c in lists})
+            .withColumn(name, _kind_pairs(lists)).drop(*lists))
+
+
+def _kind_pairs(lists: list[str]) -> Column:
+    """One array of the items of several array columns, each with its column's name."""
+    parts = [F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), _kind_pair(c))
+             for c in lists]
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
 def _kind_pair(kind: str):
     def pair(x: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), x.alias("item_name"))

@@ -387,11 +387,12 @@ def rental_detail_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv(spark, path, report.schema)
 
 
-def load_rentals(current: DataFrame, renters: DataFrame, movies: DataFrame
-                 ) -> tuple[DataFrame, DataFrame]:
+def load_rentals(current: DataFrame, renters: DataFrame, movies: DataFrame,
+                 keep: list[str] | None = None, broken: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split current rentals into rows that satisfy the declared rental table
     (known renter and movie, required dates present) and a quarantine with the
-    first broken constraint."""
+    first broken constraint.  ``keep`` names further columns of the rows, and
+    ``broken`` one that holds a constraint found broken before."""
     known_c = renters.select(F.col("customer_id").alias("_c")).distinct()
     known_m = movies.select(F.col("movie_id").alias("_m")).distinct()
     flagged = (current.join(known_c, F.col("customer_id") == F.col("_c"), "left")
@@ -401,8 +402,9 @@ def load_rentals(current: DataFrame, renters: DataFrame, movies: DataFrame
               .when(F.col("_m").isNull(), F.lit("movie_id foreign key"))
               .when(F.col("rental_date").isNull(), F.lit("rental_date not null"))
               .when(F.col("due_date").isNull(), F.lit("due_date not null")))
-    flagged = flagged.withColumn("reason", reason).drop("_c", "_m")
-    return (flagged.filter(F.col("reason").isNull()).select(*RENTAL_COLUMNS),
+    flagged = flagged.withColumn("reason", F.coalesce(broken, reason) if broken else reason) \
+        .drop("_c", "_m", *([broken] if broken else []))
+    return (flagged.filter(F.col("reason").isNull()).select(*(keep or []), *RENTAL_COLUMNS),
             flagged.filter(F.col("reason").isNotNull()))
 
 

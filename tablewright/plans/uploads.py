@@ -12,14 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.casts import malformed, strict_date
 from ..operators import mutate as M
 from ..operators import normalize as N
 from ..operators.audit import audit_records
-from ..session import job_dir
+from ..operators.keys import dense_sequence
+from ..session import checkpoint_dir, job_dir
 from ..sources.csvtext import (fixed_layout_records, header_columns, import_summary,
                                imported_cells, loaded_value)
-from ..tables import RENTER_COLUMNS, read_table
+from ..tables import (CATALOG_COLUMNS, RENTAL_COLUMNS, RENTAL_STATUS_DEFAULT, RENTAL_STATUSES,
+                      RENTER_COLUMNS, read_table)
 from . import catalog as CAT
+from .rentals import load_rentals, rental_records_load
+from .renters import KEY
+
+#: The renter columns that the sites' own tables are read for.
+SITE_RENTER_COLUMNS = RENTER_COLUMNS[:8]
 
 # The declared rental extract layout staged by position.
 RENTAL_EXTRACT_LAYOUT = [("rental_id", "bigint"), ("customer_id", "bigint"), ("movie_id", "bigint"),
@@ -120,23 +128,38 @@ def csv_import_dir(spark: SparkSession, base_dir: str) -> DataFrame:
     return status.select("folder", "file_name", "table_name", "status", "row_count", "schema")
 
 
-def csv_reimport(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per site, import the '.csv' files of its drop folders (archives
-    excluded) one by one in modification order: a clean file replaces the
-    whole table of its name, a failing file changes nothing.  Returns which
-    file each (site, table_name) ends up holding, with row_count and schema;
-    the final tables are written."""
-    files = (_files(spark, base_dir)
-             .filter(F.col("file_name").endswith(".csv") & ~F.col("folder").endswith("/archive"))
+def last_imports(files: DataFrame) -> DataFrame:
+    """Import summaries of the files that each site's tables end up holding, when the
+    '.csv' files of its drop folders (archives excluded) are imported in modification
+    order and a failing file changes nothing."""
+    drops = (files.filter(F.col("file_name").endswith(".csv") & ~F.col("folder").endswith("/archive"))
              .withColumn("site", F.split("folder", "/").getItem(1)))
-    summary = import_summary(files).filter("ok")
-    order = F.struct("modified_at", "file_id")
-    last = (summary.groupBy("site", "table_name")
-            .agg(F.max_by(F.struct("file_id", "row_count", "schema"), order).alias("w")))
-    winners = last.select("site", "table_name", "w.file_id", "w.row_count", "w.schema")
-    store_tables(summary.join(winners.select("file_id"), "file_id", "left_semi"),
-                 job_dir(spark, "csv_reimport") + "/store", ["site"])
-    return winners
+    summary = import_summary(drops).filter("ok")
+    last = summary.groupBy("site", "table_name").agg(
+        F.max_by("file_id", F.struct("modified_at", "file_id")).alias("file_id"))
+    return summary.join(last.select("file_id"), "file_id", "left_semi")
+
+
+def csv_reimport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site, import the files of its drop folders one by one: a clean file
+    replaces the whole table of its name.  Returns which file each (site,
+    table_name) ends up holding, with row_count and schema; the final tables
+    are written."""
+    held = last_imports(_files(spark, base_dir))
+    store_tables(held, job_dir(spark, "csv_reimport") + "/store", ["site"])
+    return held.select("site", "table_name", "file_id", "row_count", "schema")
+
+
+def site_renter_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The renter tables (first column customer_id) that the sites' imports leave
+    behind, as one list: site, table_name and the renter columns, matched by
+    name.  A column that a table lacks is NULL.  The tables are written."""
+    held = last_imports(_files(spark, base_dir))
+    store_tables(held, job_dir(spark, "site_renter_tables") + "/store", ["site"])
+    # A name that isn't there has position 0, so it reads the field at -1: NULL.
+    by_name = {c: (F.array_position("names", c) - 1).cast("int") for c in SITE_RENTER_COLUMNS}
+    rows = record_columns(held.filter(F.get("names", F.lit(0)) == KEY), by_name, ["site", "table_name"])
+    return rows.drop("record_no").withColumn(KEY, F.col(KEY).cast("bigint"))
 
 
 def csv_load_like(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,15 +180,25 @@ def record_columns(summary: DataFrame, columns: dict[str, Column], keep: list[st
     return recs.select(*keep, (F.col("i") + 1).cast("int").alias("record_no"), *picked)
 
 
-def renter_rows_from_files(summary: DataFrame) -> DataFrame:
-    """Rows of clean renter files (header starting with customer_id, at most ten
-    columns) bound by position to the renter columns; missing trailing
-    columns are NULL."""
-    good = summary.filter(F.col("ok") & (F.get(F.col("names"), 0) == "customer_id")
-                          & (F.size("names") <= len(RENTER_COLUMNS)))
-    rows = record_columns(good, {c: F.lit(i) for i, c in enumerate(RENTER_COLUMNS)},
-                          ["file_id", "modified_at"])
-    return rows.withColumn("customer_id", F.col("customer_id").cast("bigint"))
+def lines_for_table(summary: DataFrame, columns: list[str]) -> DataFrame:
+    """Records of clean files meant for a table, which is those whose header starts with
+    its key (the first of ``columns``) and isn't longer than the table.  Fields bind by
+    position; missing trailing columns are NULL.  Each file is a batch of its time."""
+    good = summary.filter(F.col("ok") & (F.get("names", F.lit(0)) == columns[0])
+                          & (F.size("names") <= len(columns)))
+    rows = record_columns(good, {c: F.lit(i) for i, c in enumerate(columns)}, ["file_id", "modified_at"])
+    return rows.select(F.col("file_id").alias("batch_id"), F.col("record_no").alias("line_no"),
+                       F.col("modified_at").alias("first_arrival"),
+                       F.col(columns[0]).cast("bigint").alias(columns[0]), *columns[1:])
+
+
+def _upsert_renters(spark: SparkSession, accounts: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Write the renter table after the files' lines, and an audit record of every row they
+    change; returns the records."""
+    changes = M.batch_changes(accounts, lines, KEY, RENTER_COLUMNS, with_images=True)
+    audit_records(changes, ["batch_id", "line_no"]).write.mode("overwrite").parquet(root + "/renter_changes")
+    M.apply_batches(accounts, lines, KEY, RENTER_COLUMNS).write.mode("overwrite").parquet(root + "/renter_accounts")
+    return spark.read.parquet(root + "/renter_changes")
 
 
 def upsert_upload_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,18 +207,68 @@ def upsert_upload_files(spark: SparkSession, base_dir: str) -> DataFrame:
     order; files that fail import (which includes repeated ids) change
     nothing.  Writes the table and the audit records of every changed row."""
     accounts = read_table(spark, base_dir, "renter_accounts").select(*RENTER_COLUMNS)
-    rows = renter_rows_from_files(import_summary(_files(spark, base_dir)))
-    lines = rows.select(F.col("file_id").alias("batch_id"), F.col("record_no").alias("line_no"),
-                        F.col("modified_at").alias("first_arrival"), *RENTER_COLUMNS)
-    table = M.apply_batches(accounts, lines, "customer_id", RENTER_COLUMNS)
-    changes = M.batch_changes(accounts, lines, "customer_id", RENTER_COLUMNS, with_images=True)
+    lines = lines_for_table(import_summary(_files(spark, base_dir)), RENTER_COLUMNS)
     root = job_dir(spark, "upsert_upload_files")
-    audit_records(changes, ["batch_id", "line_no"]).write.mode("overwrite").parquet(
-        root + "/renter_changes")
-    table.write.mode("overwrite").parquet(root + "/renter_accounts")
+    _upsert_renters(spark, accounts, lines, root)
     return spark.read.parquet(root + "/renter_accounts")
 
 
+def upsert_named_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert every uploaded file, in modification order, into the table that its first
+    column names: customers or movies.  Returns (file_id, target, status, inserted,
+    updated); a file is 'invalid' if it fails import or is wider than its table, and one
+    whose table doesn't exist ('no_target') writes nothing.  Writes both tables and an
+    audit record of every changed customers row."""
+    accounts = read_table(spark, base_dir, "renter_accounts").select(*RENTER_COLUMNS)
+    movies = read_table(spark, base_dir, "movie_catalog").select(*CATALOG_COLUMNS)
+    summary = import_summary(_files(spark, base_dir))
+    root = job_dir(spark, "upsert_named_tables")
+    renter_changes = _upsert_renters(spark, accounts, lines_for_table(summary, RENTER_COLUMNS), root)
+    movie_lines = lines_for_table(summary, CATALOG_COLUMNS)
+    M.apply_batches(movies, movie_lines, "movie_id", CATALOG_COLUMNS) \
+        .write.mode("overwrite").parquet(root + "/movie_catalog")
+    # Only the keys tell an insert from an update.
+    movie_changes = M.batch_changes(movies.select("movie_id"), movie_lines.drop(*CATALOG_COLUMNS[1:]),
+                                    "movie_id", ["movie_id"])
+    counts = (renter_changes.select("batch_id", "operation").unionByName(movie_changes.select("batch_id", "operation"))
+              .groupBy(F.col("batch_id").alias("file_id"))
+              .agg(F.count_if(F.col("operation") == "INSERT").alias("inserted"),
+                   F.count_if(F.col("operation") == "UPDATE").alias("updated")))
+    first = F.get("names", F.lit(0))
+    table = F.when(first == KEY, F.lit("customers")).when(first == "movie_id", F.lit("movies"))
+    width = F.when(first == KEY, len(RENTER_COLUMNS)).when(first == "movie_id", len(CATALOG_COLUMNS))
+    status = (F.when(~F.col("ok") | (F.size("names") > width), F.lit("invalid"))
+              .when(table.isNull(), F.lit("no_target")).otherwise(F.lit("applied")))
+    return (summary.select("file_id", table.alias("target"), status.alias("status")).join(counts, "file_id", "left")
+            .select("file_id", F.when(F.col("status") == "applied", F.col("target")).alias("target"), "status",
+                    F.coalesce("inserted", F.lit(0)).alias("inserted"), F.coalesce("updated", F.lit(0)).alias("updated")))
+
+
+def store_rentals_insert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert the rentals of the stores' extract files into the rental table: each gets the
+    next serial rental_id whatever its file says, and status 'rented' if it has none.
+    Rows breaking a constraint go to a quarantine that names it.  Returns the inserted rows:
+    (file_id, record_no, rental columns...)."""
+    checkpoint_dir(spark)
+    dates = {c: strict_date(F.trim(c)) for c in ("rental_date", "due_date", "return_date")}
+    staged = csv_load_like(spark, base_dir)
+    typed = staged.withColumn("broken", F.coalesce(
+        *(F.when(malformed(c, d), F.lit(f"{c} date")) for c, d in dates.items()))).withColumns(
+        dates | {"status": F.coalesce(F.nullif("status", F.lit("")), F.lit(RENTAL_STATUS_DEFAULT))})
+    typed = typed.withColumn("broken", F.coalesce(
+        "broken", F.when(~F.col("status").isin(RENTAL_STATUSES), F.lit("status domain")))).checkpoint()
+    fit, rejected = load_rentals(typed, read_table(spark, base_dir, "renter_accounts"),
+                                 read_table(spark, base_dir, "movie_catalog"), ["file_id", "record_no"], "broken")
+    stored = rental_records_load(spark, base_dir)
+    high = stored.agg(F.max("rental_id")).first()[0] or 0
+    place = ["file_id", "record_no"]
+    added = dense_sequence(fit.drop("rental_id"), place, "rental_id", high + 1).select(*place, *RENTAL_COLUMNS)
+    root = job_dir(spark, "store_rentals_insert")
+    rejected.write.mode("overwrite").parquet(root + "/movie_rental_quarantine")
+    stored.unionByName(added.select(*RENTAL_COLUMNS)).write.mode("overwrite").parquet(root + "/movie_rental")
+    return added
+
+
 def catalog_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload movies from clean uploaded extracts (with genre and director
     columns) into the existing dimensions built from the catalogue: only new
