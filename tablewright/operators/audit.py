@@ -4,12 +4,12 @@ replayable onto the starting table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.images import JSON_OPTIONS
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, path_exists
 from .keys import dense_sequence
 
 LOG_COLUMNS = ["log_id", "operation", "old_data", "new_data", "date_time"]
@@ -25,13 +25,6 @@ def audit_records(changes: DataFrame, keep: list[str] | None = None) -> DataFram
         F.when(op.isin("INSERT", "UPDATE"), F.to_json("new", JSON_OPTIONS)).alias("new_data"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def number_records(records: DataFrame, order: list[Column | str], start: int = 1,
                    at: Column | None = None) -> DataFrame:
     """Log rows with log_id start, start+1, ... in ``order`` and ``date_time``
@@ -50,7 +43,7 @@ def append_audit(records: DataFrame, log_path: str, order: list[Column | str],
     end.  Returns the rows of these batches."""
     spark = records.sparkSession
     checkpoint_dir(spark)
-    if _exists(spark, log_path):
+    if path_exists(spark, log_path):
         records = records.checkpoint(eager=True)  # counted, numbered and written below
         stored = spark.read.schema(records.select(batch).schema.add("log_id", T.LongType())) \
             .parquet(log_path)

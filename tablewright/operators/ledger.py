@@ -42,7 +42,7 @@ def current_state(ledger: DataFrame, columns: list[str] | None = None) -> DataFr
     that the scan reads only what the caller uses."""
     columns = columns if columns is not None else RENTAL_COLUMNS[1:]
     carried = [normalized_status("status").alias("status") if c == "status" else F.col(c)
-               for c in columns]
+               for c in columns if c not in ("recorded_at", "entry_id")]
     ranked = ledger.select(
         "rental_id",
         F.struct(status_rank("status").alias("rank"), F.col("recorded_at"), F.col("entry_id"),

@@ -66,6 +66,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for the tables jobs write: ``spark.tablewright.warehouse`` when set,
     else a folder beside the checkpoints (also shared storage on a cluster)."""

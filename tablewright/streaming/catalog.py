@@ -4,40 +4,36 @@ dimensions whose keys never change once given."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import normalize as N
-from ..operators.keys import dense_sequence
 from ..plans.catalog import LISTS
-from .common import append_to_sink, read_landing, read_sink
+from .common import append_to_sink, merge_new_rows, read_landing, stored_tables
 
 PAIRS = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("kind", T.StringType()),
-                      T.StructField("item_name", T.StringType()),
-                      T.StructField("seen_at", T.TimestampType())])
+                      T.StructField("item_name", T.StringType())])
+TABLES = ["dimension", "bridges"]
 
 
 def stream_catalog_pairs(spark: SparkSession, landing: str, schema: T.StructType, root: str,
                          files_per_batch: int | None = None) -> None:
-    """Append each arriving movie's distinct (kind, item_name) pairs with the
-    micro-batch time they were seen (constant within a micro-batch)."""
+    """Append each arriving movie's distinct (kind, item_name) pairs to ``root/pairs`` and
+    merge them into the stored dimension and bridges: new names get ids above the stored
+    ones, whose ids stay."""
     stream = read_landing(spark, landing, schema, files_per_batch)
-    pairs = N.bridge_pairs(stream, "movie_id", LISTS).withColumn("seen_at", F.current_timestamp())
-    append_to_sink(pairs, root + "/pairs", root + "/_checkpoint_pairs", "catalog_pairs")
+    append_to_sink(N.bridge_pairs(stream, "movie_id", LISTS), root + "/pairs", root + "/_checkpoint_pairs",
+                   "catalog_pairs")
+    merge_new_rows(spark, root + "/pairs", PAIRS, root + "/tables", TABLES, _grow)
 
 
-def dimension(spark: SparkSession, root: str) -> DataFrame:
-    """(kind, item_name, item_id): names numbered per kind in order of the
-    micro-batch that first brought them, then by name.  A later micro-batch
-    only appends numbers after the existing ones, so ids never change."""
-    pairs = read_sink(spark, root + "/pairs", PAIRS)
-    first = pairs.groupBy("kind", "item_name").agg(F.min("seen_at").alias("first_seen"))
-    return dense_sequence(first, ["first_seen", "item_name"], "item_id", within=["kind"],
-                          type_name="int").select("kind", "item_name", "item_id")
+def _grow(stored: dict[str, DataFrame], pairs: DataFrame) -> dict[str, DataFrame]:
+    grown = N.build_dimension(pairs, stored.get("dimension"))
+    linked = N.resolve_pairs(pairs, grown).select("movie_id", "kind", "item_name", "item_id")
+    if stored:
+        linked = linked.unionByName(stored["bridges"])
+    return {"dimension": grown, "bridges": linked.distinct()}
 
 
 def bridges(spark: SparkSession, root: str) -> DataFrame:
     """Bridge rows resolved to names and keys: (movie_id, kind, item_name, item_id)."""
-    pairs = read_sink(spark, root + "/pairs", PAIRS).select("movie_id", "kind", "item_name").distinct()
-    return pairs.join(dimension(spark, root), ["kind", "item_name"]).select(
-        "movie_id", "kind", "item_name", "item_id")
+    return stored_tables(spark, root + "/tables", TABLES)["bridges"]

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..session import path_exists
+
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
@@ -32,3 +37,34 @@ def append_to_sink(stream: DataFrame, sink: str, checkpoint: str, name: str,
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """Everything a sink has committed (the sink's own log lists the files)."""
     return spark.read.schema(schema).parquet(sink)
+
+
+def stored_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    """The tables under ``root`` as last brought up to date; none before the first time."""
+    if not path_exists(spark, root + "/merged"):
+        return {}
+    state = spark.read.parquet(root + "/merged").agg(F.max("state")).first()[0]
+    return {name: spark.read.parquet(f"{root}/state-{state}/{name}") for name in names}
+
+
+def merge_new_rows(spark: SparkSession, sink: str, schema: T.StructType, root: str, names: list[str],
+                   merge: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]]) -> None:
+    """Bring the tables ``names`` under ``root`` up to date with the sink files that they
+    don't hold yet: ``merge`` gets the tables as stored and the new rows.
+
+    Each state of the tables has a folder of its own.  Listing the files that it took in,
+    written last and as one file, makes it the current one; so after a crash the next run
+    merges the same files again into the state before.  Earlier states are left in place,
+    for readers that still use them."""
+    held, state = set(), 0
+    if path_exists(spark, root + "/merged"):
+        rows = spark.read.parquet(root + "/merged").collect()
+        held, state = {r.file for r in rows}, max(r.state for r in rows)
+    new = sorted(set(read_sink(spark, sink, schema).inputFiles()) - held)
+    if not new:
+        return
+    tables = merge(stored_tables(spark, root, names), spark.read.schema(schema).parquet(*new))
+    for name in names:
+        tables[name].write.mode("overwrite").parquet(f"{root}/state-{state + 1}/{name}")
+    spark.createDataFrame([(state + 1, f) for f in new], "state int, file string") \
+        .coalesce(1).write.mode("append").parquet(root + "/merged")

@@ -11,32 +11,54 @@ from pyspark.sql import types as T
 from ..functions.casts import strict_int
 from ..operators import ledger as L
 from ..plans import rentals as R
-from .common import append_to_sink, read_landing, read_sink
+from ..tables import RENTAL_COLUMNS
+from .common import append_to_sink, merge_new_rows, read_landing, stored_tables
+
+
+#: What the stored rental table keeps of each rental's current row, so that later rows can
+#: be ranked against it.
+CURRENT = [*RENTAL_COLUMNS[1:], "recorded_at", "entry_id"]
 
 
 def stream_rental_rows(spark: SparkSession, landing: str, schema: T.StructType, root: str,
                        files_per_batch: int | None = None) -> None:
-    """Append ledger rows with a recognised status to ``root/ledger_rows``."""
+    """Append ledger rows with a recognised status to ``root/ledger_rows`` and merge them
+    into the stored table of current rentals."""
     stream = read_landing(spark, landing, schema, files_per_batch)
-    recognised = stream.filter(L.status_rank("status").isNotNull())
+    recognised = stream.filter(L.status_rank("status").isNotNull()).select("rental_id", *CURRENT)
     append_to_sink(recognised, root + "/ledger_rows", root + "/_checkpoint_rows", "rental_rows")
+    merge_new_rows(spark, root + "/ledger_rows", recognised.schema, root + "/tables", ["movie_rental"],
+                   lambda stored, new: {"movie_rental": L.current_state(_with(stored.get("movie_rental"), new), CURRENT)})
+
 
+def _with(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+    return new if stored is None else stored.unionByName(new)
 
-def current_rentals(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+
+def current_rentals(spark: SparkSession, root: str) -> DataFrame:
     """The current rental table over everything streamed so far."""
-    return L.current_state(read_sink(spark, root + "/ledger_rows", schema))
+    return stored_tables(spark, root + "/tables", ["movie_rental"])["movie_rental"].select(*RENTAL_COLUMNS)
 
 
 def stream_report_rows(spark: SparkSession, landing: str, schema: T.StructType,
                        renters: DataFrame, catalog: DataFrame, root: str,
                        files_per_batch: int | None = None) -> None:
     """Each recognised ledger row joined (left outer, stream to static) with its
-    renter and movie report columns, appended to ``root/report_rows``; rows
-    without a renter or movie keep NULLs so that they can still outrank older
-    rows of the same rental."""
-    stream = read_landing(spark, landing, schema, files_per_batch)
-    append_to_sink(report_rows(stream, renters, catalog), root + "/report_rows",
-                   root + "/_checkpoint_report", "report_rows")
+    renter and movie report columns, appended to ``root/report_rows`` and merged
+    into the stored report; rows without a renter or movie keep NULLs so that they
+    can still outrank older rows of the same rental."""
+    rows = report_rows(read_landing(spark, landing, schema, files_per_batch), renters, catalog)
+    append_to_sink(rows, root + "/report_rows", root + "/_checkpoint_report", "report_rows")
+    merge_new_rows(spark, root + "/report_rows", rows.schema, root + "/tables", ["report"],
+                   lambda stored, new: {"report": _current(_with(stored.get("report"), new))})
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """Each rental's current row, in the columns of ``report_rows``."""
+    ranked = rows.select("rental_id", F.struct(
+        L.status_rank("status").alias("rank"), "recorded_at", "entry_id",
+        *(c for c in rows.columns if c not in ("rental_id", "recorded_at", "entry_id"))).alias("r"))
+    return ranked.groupBy("rental_id").agg(F.max("r").alias("r")).select("rental_id", "r.*").drop("rank")
 
 
 def report_rows(ledger: DataFrame, renters: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,15 +74,8 @@ def report_rows(ledger: DataFrame, renters: DataFrame, catalog: DataFrame) -> Da
                          "_renter", "_movie")
 
 
-def report(spark: SparkSession, root: str, schema: T.StructType, renters: DataFrame,
-           catalog: DataFrame) -> DataFrame:
+def report(spark: SparkSession, root: str) -> DataFrame:
     """The rental report over everything streamed so far: per rental the
     report row of its current ledger row, kept when renter and movie exist."""
-    empty = spark.createDataFrame([], schema)
-    rows = read_sink(spark, root + "/report_rows", report_rows(empty, renters, catalog).schema)
-    ranked = rows.select("rental_id", F.struct(
-        L.status_rank("status").alias("rank"), "recorded_at", "entry_id",
-        *[c for c in R.REPORT_COLUMNS], "_renter", "_movie").alias("r"))
-    best = ranked.groupBy("rental_id").agg(F.max("r").alias("r"))
-    return (best.filter(F.col("r._renter") & F.col("r._movie"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in R.REPORT_COLUMNS]))
+    rows = stored_tables(spark, root + "/tables", ["report"])["report"]
+    return rows.filter(F.col("_renter") & F.col("_movie")).select(*R.REPORT_COLUMNS)

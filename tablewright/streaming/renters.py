@@ -4,38 +4,48 @@ current as update files arrive, each file applied once, in arrival order."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import mutate as M
 from ..operators.audit import LOG_COLUMNS, audit_records, number_records
 from ..plans import renters as RN
 from ..tables import RENTER_COLUMNS
-from .common import append_to_sink, read_landing, read_sink
+from .common import append_to_sink, merge_new_rows, read_landing, read_sink, stored_tables
 
 
-def stream_update_lines(spark: SparkSession, landing: str, schema: T.StructType, root: str,
+TABLES = ["renter_accounts", "customer_audit_log"]
+
+
+def stream_update_lines(spark: SparkSession, landing: str, schema: T.StructType, accounts: DataFrame, root: str,
                         files_per_batch: int | None = None) -> None:
-    """Append arriving update lines to ``root/update_lines`` exactly once."""
+    """Append arriving update lines to ``root/update_lines`` exactly once, then write the
+    renter table and its audit log anew from all lines received.
+
+    Nothing marks the end of an update file: a later line can get its file rejected, or
+    move it before others.  So both tables follow from every line, not from the new ones
+    alone.  Records carry the time their file arrived, and the same lines give the same
+    log ids."""
     stream = read_landing(spark, landing, schema, files_per_batch)
     append_to_sink(stream, root + "/update_lines", root + "/_checkpoint_lines", "update_lines")
 
+    def apply(stored: dict[str, DataFrame], new: DataFrame) -> dict[str, DataFrame]:
+        table, accepted, _ = RN.apply_update_files(accounts, read_sink(spark, root + "/update_lines", schema))
+        changes = M.batch_changes(accounts, accepted, RN.KEY, RENTER_COLUMNS, with_images=True)
+        log = number_records(audit_records(changes, ["batch_id", "line_no", "first_arrival"]),
+                             ["first_arrival", "batch_id", "line_no"], at=F.col("first_arrival"))
+        return {"renter_accounts": table, "customer_audit_log": log.select(*LOG_COLUMNS)}
 
-def received_lines(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    return read_sink(spark, root + "/update_lines", schema)
+    merge_new_rows(spark, root + "/update_lines", schema, root + "/tables", TABLES, apply)
 
 
-def renter_table(spark: SparkSession, root: str, schema: T.StructType, accounts: DataFrame) -> DataFrame:
+def renter_table(spark: SparkSession, root: str) -> DataFrame:
     """The renter table after every received file, applied in arrival order
     with files repeating a key rejected whole."""
-    table, _, _ = RN.apply_update_files(accounts, received_lines(spark, root, schema))
-    return table
+    return stored_tables(spark, root + "/tables", TABLES)["renter_accounts"]
 
 
-def audit_log(spark: SparkSession, root: str, schema: T.StructType, accounts: DataFrame) -> DataFrame:
+def audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The audit log of every received file: records in application order with
-    log_id 1, 2, ...  Ids depend only on the received lines, so a replayed
-    micro-batch gets the same ids."""
-    _, accepted, _ = RN.apply_update_files(accounts, received_lines(spark, root, schema))
-    changes = M.batch_changes(accounts, accepted, "customer_id", RENTER_COLUMNS, with_images=True)
-    records = audit_records(changes, ["batch_id", "line_no", "first_arrival"])
-    return number_records(records, ["first_arrival", "batch_id", "line_no"]).select(*LOG_COLUMNS)
+    log_id 1, 2, ..."""
+    return stored_tables(spark, root + "/tables", TABLES)["customer_audit_log"]
