@@ -85,6 +85,22 @@ def length_violations(df: DataFrame, limits: dict[str, int], key: list[str]) ->
             .select(*key, "v.column_name", "v.length"))
 
 
+def broken_values(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every value that breaks a declared not-null, length or unique constraint of a
+    one-column-key table: (table_name, key, column_name, constraint, value)."""
+    def broken(column: str, constraint: str) -> Column:
+        return F.struct(F.lit(spec.name).alias("table_name"), F.col(spec.primary_key[0]).cast("string").alias("key"),
+                        F.lit(column).alias("column_name"), F.lit(constraint).alias("constraint"),
+                        F.col(column).cast("string").alias("value"))
+
+    checks = [F.when(F.col(c).isNull(), broken(c, "not_null")) for c in spec.not_null]
+    checks += [F.when(F.length(F.rtrim(c)) > n, broken(c, "length")) for c, n in spec.lengths.items()]
+    found = [df.select(F.explode(F.array_compact(F.array(*checks))).alias("v"))]
+    for (column,) in spec.unique:
+        found.append(df.join(unique_violations(df, [column]), column, "left_semi").select(broken(column, "unique").alias("v")))
+    return _union_all(found).select("v.*")
+
+
 def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows in the table's column order; omitted columns take their default or
     NULL, while a supplied NULL stays NULL."""
@@ -152,7 +168,3 @@ def validate_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
                       F.lit(cols).alias("columns"), "violations")
               for kind, cols, v in checks]
     return _union_all(frames)
-
-
-def not_null_all(columns: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])

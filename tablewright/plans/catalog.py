@@ -184,6 +184,18 @@ def normalize_tables(catalog: DataFrame, existing: dict[str, DataFrame] | None =
     return out
 
 
+def stored_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``normalize_tables`` with its keyed pairs kept, and the dimensions and bridges taken
+    from them, for callers that check the tables before they write them."""
+    pairs = tables["pairs"].checkpoint(eager=True)
+    out = tables | {"pairs": pairs}
+    for kind in LISTS:
+        of_kind = pairs.filter(F.col("kind") == kind)
+        out[kind] = of_kind.select(F.col("item_id").alias(f"{kind}_id"), F.col("item_name").alias(f"{kind}_name")).distinct()
+        out[f"movie_{kind}"] = of_kind.select("movie_id", F.col("item_id").alias(f"{kind}_id"))
+    return out
+
+
 def normalized_checks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Keys and foreign keys of the normalized tables."""
     checks = {}
@@ -218,14 +230,7 @@ def normalize_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     movie_director tables with surrogate keys; validate keys and foreign keys;
     write them (values failing their casts go to movie_quarantine).  Returns the
     bridge rows resolved to names: (movie_id, kind, item_name, item_id)."""
-    tables = normalize_tables(_catalog(spark, base_dir))
-    tables["pairs"] = tables["pairs"].checkpoint(eager=True)
-    for kind in LISTS:
-        tables[kind] = tables["pairs"].filter(F.col("kind") == kind).select(
-            F.col("item_id").alias(f"{kind}_id"), F.col("item_name").alias(f"{kind}_name")
-        ).distinct()
-        tables[f"movie_{kind}"] = tables["pairs"].filter(F.col("kind") == kind).select(
-            "movie_id", F.col("item_id").alias(f"{kind}_id"))
+    tables = stored_keys(normalize_tables(_catalog(spark, base_dir)))
     validate_normalized(tables)
     root = job_dir(spark, "normalize_catalog")
     write_tables(tables, root, ["movie", "movie_quarantine", "genre", "director",

@@ -15,7 +15,7 @@ from ..operators import mutate as M
 from ..operators.audit import audit_records, number_records, LOG_COLUMNS
 from ..session import job_dir
 from ..sources.csvfiles import export_csv
-from ..tables import RENTER_COLUMNS, read_table
+from ..tables import CUSTOMER, DIRECTOR, GENRE, MOVIE, MOVIE_RENTAL, RENTER_COLUMNS, read_table
 from . import catalog as CAT
 from . import rentals as R
 from . import renters as RN
@@ -39,17 +39,26 @@ def build_warehouse(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     log = number_records(audit_records(changes, ["batch_id", "line_no", "first_arrival"]),
                          ["first_arrival", "batch_id", "line_no"]).select(*LOG_COLUMNS)
 
-    tables = CAT.normalize_tables(catalog)
+    tables = CAT.stored_keys(CAT.normalize_tables(catalog))
     current = L.current_state(ledger).checkpoint(eager=True)
     loaded, quarantine = R.load_rentals(current, renters.filter(F.col("customer_id").isNotNull()),
                                         catalog)
+    loaded = loaded.checkpoint(eager=True)
 
     checks = CAT.normalized_checks(tables)
     checks["customer key"] = C.unique_violations(renters, ["customer_id"])
     checks["movie_rental key"] = C.key_violations(loaded, ["rental_id"])
     checks["movie_rental status"] = C.domain_violations(loaded, "status", R.RENTAL_STATUSES)
     checks["movie_rental customer"] = C.orphans(loaded, renters, ["customer_id"], ["customer_id"])
+    checks["movie_rental movie"] = C.orphans(loaded, tables["movie"], ["movie_id"], ["movie_id"])
+    checks["movie_rental values"] = C.null_violations(loaded, list(MOVIE_RENTAL.not_null), ["rental_id"])
     C.enforce_all(checks)
+    # Single values may break their column's rules: they stay, and are listed for repair.
+    ruled = {"movie": MOVIE, "genre": GENRE, "director": DIRECTOR}
+    broken = C.broken_values(renters, CUSTOMER)
+    for name, spec in ruled.items():
+        broken = broken.unionByName(C.broken_values(tables[name], spec))
+    broken.write.mode("overwrite").parquet(root + "/broken_values")
 
     renters.write.mode("overwrite").parquet(root + "/customer")
     log.write.mode("overwrite").parquet(root + "/customer_audit_log")
@@ -62,7 +71,7 @@ def build_warehouse(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     movies = R.report_movies(catalog)
     report = R.rental_report(stored, current, movies).select(*R.REPORT_COLUMNS)
     report.createOrReplaceTempView("rental_detail")
-    export_csv(report, root + "/rental_detail.csv", single_file=True)
+    export_csv(report, root + "/rental_detail.csv")
     renters.unpersist()
     accepted.unpersist()
     return report

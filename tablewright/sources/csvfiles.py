@@ -7,9 +7,14 @@ field, double quotes, keep blanks and line breaks inside values."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import job_dir
+
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -67,20 +72,28 @@ def _glob_escape(path: str) -> str:
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per listed CSV file: (file_id, file_name, body).  Files are read
-    whole by Spark's text source, so a body keeps its quoted line breaks.
-    Spark's file sources skip names starting with '_' or '.', and an empty
-    file yields no row; such entries keep a NULL body so the import reports
-    them as failed instead of dropping them."""
-    from pyspark.sql import functions as F
-    entries = list_csv_entries(spark, path)
-    listed = spark.createDataFrame([(i + 1, name, full) for i, (name, full) in enumerate(entries)],
-                                   "file_id bigint, file_name string, _path string")
-    readable = [full for name, full in entries if not name.startswith(("_", "."))]
-    if not readable:
+    whole by Spark's text source, so a body keeps its quoted line breaks.  An
+    empty file yields no row there; it keeps a NULL body so that the import
+    reports it as failed instead of dropping it."""
+    files = [(i, name, *_readable(spark, name, full)) for i, (name, full) in enumerate(list_csv_entries(spark, path), 1)]
+    listed = spark.createDataFrame(files, "file_id bigint, file_name string, _name string, _path string")
+    if not files:
         return listed.select("file_id", "file_name", F.lit(None).cast("string").alias("body"))
-    texts = (spark.read.text([_glob_escape(f) for f in readable], wholetext=True)
+    texts = (spark.read.text([_glob_escape(f[3]) for f in files], wholetext=True)
              .select(F.url_decode(F.replace(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0),
                                           F.lit("+"), F.lit("%2B"))).alias("_name"),
                      F.col("value").alias("body")))
-    return (listed.join(texts, listed["file_name"] == texts["_name"], "left")
-            .select("file_id", "file_name", "body"))
+    return listed.join(texts, "_name", "left").select("file_id", "file_name", "body")
+
+
+def _readable(spark: SparkSession, name: str, full: str) -> tuple[str, str]:
+    """Name and path that Spark can read a file by.  Its sources pass over names starting
+    with '_' or '.', so such a file is copied under another name beside the job outputs."""
+    if not name.startswith(("_", ".")):
+        return name, full
+    plain = f"{uuid.uuid4().hex}.csv"
+    source, fs = _fs(spark, full)
+    target, target_fs = _fs(spark, f"{job_dir(spark, 'renamed_csv_files')}/{plain}")
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        fs, source, target_fs, target, False, spark.sparkContext._jsc.hadoopConfiguration())
+    return plain, target.toString()

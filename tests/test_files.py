@@ -37,7 +37,7 @@ def test_folder_is_all_or_nothing(spark):
     _write(d, "_hidden.csv", "id\n3\n")
     _write(d, "empty.csv", "")
     out = {r.file_name: r.status for r in import_csv_path(spark, d).collect()}
-    assert out == {"good.csv": "blocked", "bad.csv": "failed", "_hidden.csv": "failed",
+    assert out == {"good.csv": "blocked", "bad.csv": "failed", "_hidden.csv": "blocked",
                    "empty.csv": "failed"}
 
 
@@ -84,7 +84,10 @@ def test_conform_and_cast_columns(spark):
     assert row._violations == ["year"]
 
 
-def test_plus_in_file_name(spark):
-    d = tempfile.mkdtemp(prefix="csvdir-")
-    _write(d, "a+b.csv", "id\n1\n")
-    assert [r.status for r in import_csv_path(spark, d).collect()] == ["imported"]
+def test_any_csv_file_name(spark):
+    d, store = tempfile.mkdtemp(prefix="csvdir-"), tempfile.mkdtemp(prefix="store-") + "/tables"
+    names = ["a+b.csv", "_x.csv", ".y.csv", "50% é.csv"]
+    for n, name in enumerate(names):
+        _write(d, name, f"id\n{n}\n")
+    assert {r.file_name: r.status for r in import_csv_path(spark, d, store).collect()} == dict.fromkeys(names, "imported")
+    assert [tuple(r) for r in stored_table(spark, store, "_x").collect()] == [(1, 1)]

@@ -8,6 +8,7 @@ import json
 import pytest
 
 from tablewright.plans import renters as P
+from tablewright.session import job_dir
 from tablewright.tables import RENTER_COLUMNS
 
 from .conftest import _key, assert_matches_sql, data_dir, duck, rows_of
@@ -134,5 +135,14 @@ def test_warehouse_build(spark, folder):
     from tablewright.plans import warehouse as W
     out = W.rental_warehouse_build(spark, data_dir(folder))
     assert_matches_sql(out, data_dir(folder), W.WAREHOUSE_REPORT_SQL)
+    root = job_dir(spark, "rental_warehouse_build")
+    renters, broken = spark.read.parquet(root + "/customer"), spark.read.parquet(root + "/broken_values")
+    want = {(str(r.customer_id), "customer_name") for r in renters.collect()
+            if r.customer_name is None or len(r.customer_name.rstrip(" ")) > 100}
+    assert {(r.key, r.column_name) for r in broken.filter("table_name = 'customer'").collect()
+            if r.column_name == "customer_name"} == {(None if k == "None" else k, c) for k, c in want}
+    emails = [r.email for r in renters.collect() if r.email is not None]
+    assert broken.filter("constraint = 'unique' AND column_name = 'email'").count() == \
+        sum(emails.count(e) > 1 for e in emails)
     again = W.rental_warehouse_build(spark, data_dir(folder))
     assert rows_of(again) == rows_of(out)

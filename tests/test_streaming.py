@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tablewright.plans.catalog import _catalog
 from tablewright.session import job_dir
 from tablewright.streaming import catalog as SC
 from tablewright.streaming import ledger as SL
@@ -15,7 +14,7 @@ from .conftest import data_dir
 
 def test_names_keep_their_ids_and_rows_merge_once(spark):
     root = job_dir(spark, "names", fresh=True)
-    schema = _catalog(spark, data_dir("sf0.001")).select("movie_id", "genre", "director").schema
+    schema = read_table(spark, data_dir("sf0.001"), "movie_catalog").select("movie_id", "genre", "director").schema
 
     def arrive(*rows):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(root + "/landing")
