@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.constraints import ConstraintViolation
+from ..operators.mutate import upsert
 from ..sources.csvfiles import read_csv_files
 from ..sources.csvtext import fixed_layout_records, import_summary
-from .uploads import folder_import_status, store_tables
+from .uploads import folder_import_status, record_columns, store_tables
 
 
 def import_csv_path(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
@@ -27,6 +29,27 @@ def import_csv_path(spark: SparkSession, path: str, store: str | None = None) ->
     return status.select("file_name", "table_name", "status", "row_count", "schema")
 
 
+def upsert_csv_path(spark: SparkSession, path: str, table: str) -> DataFrame | None:
+    """Upsert one CSV file into a table of the session's catalogue, whose first column is
+    its key; fields bind by position.  The file is validated first, and one that fails or
+    is wider than the table raises ``ConstraintViolation``.  If there is no such table,
+    nothing is written and the result is None, else the change set."""
+    summary = import_summary(read_csv_files(spark, path))
+    files = summary.select("file_name", "reason", F.size("names").alias("width")).take(2)
+    if len(files) != 1 or files[0].reason:
+        raise ConstraintViolation(f"{path}: {files[0].reason if len(files) == 1 else 'not one file'}")
+    if not spark.catalog.tableExists(table):
+        return None
+    target = spark.table(table)
+    if files[0].width > len(target.columns):
+        raise ConstraintViolation(f"{path} has more columns than {table}")
+    rows = record_columns(summary, {c: F.lit(i) for i, c in enumerate(target.columns)}, []).drop("record_no")
+    change = upsert(target, rows, target.columns[0])
+    changes, after = change.changes.checkpoint(), change.table.checkpoint()  # the write replaces what they read
+    after.write.insertInto(table, overwrite=True)
+    return changes
+
+
 def load_csv_like(spark: SparkSession, path: str, layout: list[tuple[str, str]]) -> DataFrame:
     """Stage CSV files (a file, or a folder's '.csv' files) under a fixed
     layout of (name, 'bigint' | 'string') fields bound by position, skipping

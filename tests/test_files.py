@@ -6,7 +6,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tablewright.plans.files import import_csv_path
+import pytest
+
+from tablewright.operators.constraints import ConstraintViolation
+from tablewright.plans.files import import_csv_path, upsert_csv_path
 from tablewright.plans.uploads import stored_table
 
 
@@ -91,3 +94,20 @@ def test_any_csv_file_name(spark):
         _write(d, name, f"id\n{n}\n")
     assert {r.file_name: r.status for r in import_csv_path(spark, d, store).collect()} == dict.fromkeys(names, "imported")
     assert [tuple(r) for r in stored_table(spark, store, "_x").collect()] == [(1, 1)]
+
+
+def test_upsert_csv_path(spark):
+    d = tempfile.mkdtemp(prefix="csvdir-")
+    path = os.path.join(d, "in.csv")
+    _write(d, "in.csv", "id,name\n2,new\n3,\n,\"\"\n")
+    assert upsert_csv_path(spark, path, "no_such_table") is None
+    spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id bigint, name string, city string") \
+        .write.option("path", d + "/people").saveAsTable("people")
+    changes = upsert_csv_path(spark, path, "people").collect()
+    assert sorted(r.operation for r in changes) == ["INSERT", "INSERT", "UPDATE"]
+    want = {(1, "a", "x"), (2, "new", None), (3, None, None), (None, "", None)}
+    assert {tuple(r) for r in spark.table("people").collect()} == want
+    _write(d, "in.csv", "id,name\n2,new\n2,again\n")
+    with pytest.raises(ConstraintViolation):
+        upsert_csv_path(spark, path, "people")
+    assert {tuple(r) for r in spark.table("people").collect()} == want
