@@ -138,33 +138,25 @@ def enforce_all(checks: dict[str, DataFrame], sample: int = 5) -> None:
         raise ConstraintViolation("; ".join(f"{k}: {v}" for k, v in failed.items()))
 
 
-def validate_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
-                   key: list[str] | None = None) -> DataFrame:
+def validate_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Summary of every declared constraint of one table:
-    (table_name, constraint, columns, violations)."""
+    (table_name, constraint, columns, violations).  All constraints on single rows
+    are counted in one pass; each key and each reference takes one more."""
     parents = parents or {}
-    key = key or list(spec.primary_key) or spec.columns
-    checks: list[tuple[str, str, DataFrame]] = []
+    by_row = [("not_null", c, F.col(c).isNull()) for c in spec.not_null]
+    by_row += [("check", c, ~F.col(c).isin(allowed)) for c, allowed in spec.domains.items()]
+    by_row += [("length", c, F.length(F.rtrim(c)) > n) for c, n in spec.lengths.items()]
+    frames = []
+    if by_row:
+        counts = df.agg(F.array(*[F.struct(F.lit(kind).alias("constraint"), F.lit(c).alias("columns"),
+                                           F.count_if(broken).alias("violations")) for kind, c, broken in by_row]).alias("v"))
+        frames.append(counts.select(F.explode("v").alias("v")).select("v.*"))
+    shuffled = [("unique", cols, unique_violations(df, list(cols)), F.col("occurrences")) for cols in spec.unique]
     if spec.primary_key:
-        checks.append(("primary_key", ",".join(spec.primary_key),
-                       key_violations(df, list(spec.primary_key))
-                       .select(F.col("occurrences").alias("n"))))
-    for cols in spec.unique:
-        checks.append(("unique", ",".join(cols),
-                       unique_violations(df, list(cols)).select(F.col("occurrences").alias("n"))))
-    for c in spec.not_null:
-        checks.append(("not_null", c, df.filter(F.col(c).isNull()).select(F.lit(1).alias("n"))))
-    for fk in spec.foreign_keys:
-        if fk.parent in parents:
-            checks.append(("foreign_key", ",".join(fk.columns),
-                           orphans(df, parents[fk.parent], list(fk.columns),
-                                   list(fk.parent_columns)).select(F.lit(1).alias("n"))))
-    for c, allowed in spec.domains.items():
-        checks.append(("check", c, domain_violations(df, c, allowed).select(F.lit(1).alias("n"))))
-    for c, n in spec.lengths.items():
-        checks.append(("length", c, length_violations(df, {c: n}, key).select(F.lit(1).alias("n"))))
-    frames = [v.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
-              .select(F.lit(spec.name).alias("table_name"), F.lit(kind).alias("constraint"),
-                      F.lit(cols).alias("columns"), "violations")
-              for kind, cols, v in checks]
-    return _union_all(frames)
+        shuffled.append(("primary_key", spec.primary_key, key_violations(df, list(spec.primary_key)), F.col("occurrences")))
+    shuffled += [("foreign_key", fk.columns, orphans(df, parents[fk.parent], list(fk.columns), list(fk.parent_columns)),
+                  F.lit(1)) for fk in spec.foreign_keys if fk.parent in parents]
+    frames += [found.agg(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("violations"))
+               .select(F.lit(kind).alias("constraint"), F.lit(",".join(cols)).alias("columns"), "violations")
+               for kind, cols, found, n in shuffled]
+    return _union_all(frames).select(F.lit(spec.name).alias("table_name"), "constraint", "columns", "violations")

@@ -15,6 +15,13 @@ def _as_text(df: DataFrame, c: str):
     return F.col(c).cast("string")
 
 
+def _every_column(df: DataFrame, per_column: DataFrame) -> DataFrame:
+    """``per_column`` (by column number ``c``) with zero counts for columns it lacks, which
+    is all of them when the table has no rows."""
+    numbers = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("c"))
+    return numbers.join(per_column, "c", "left").fillna(0, [c for c in per_column.columns if c not in ("c", "max_length")])
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, empties ('' in string columns),
     distinct_values (exact, non-null), max_length (code points of the value as
@@ -35,7 +42,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     names = F.element_at(F.array(*[F.lit(c) for c in cols]), (F.col("c") + 1).cast("int"))
     is_text = F.element_at(F.array(*[F.lit(c in string_cols) for c in cols]),
                            (F.col("c") + 1).cast("int"))
-    return per_col.select(
+    return _every_column(df, per_col).select(
         names.alias("column_name"), F.col("rows").cast("bigint"),
         F.col("nulls").cast("bigint"),
         F.when(is_text, F.col("empties")).otherwise(0).cast("bigint").alias("empties"),
@@ -61,9 +68,9 @@ def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.when(F.col("v").isNull(), 1)).alias("null_count"),
         F.approx_count_distinct("v", rsd).alias("distinct_estimate"))
     names = F.element_at(F.array(*[F.lit(c) for c in cols]), (F.col("c") + 1).cast("int"))
-    return per_col.select(names.alias("column_name"), F.col("rows").cast("bigint"),
-                          F.col("null_count").cast("bigint"),
-                          F.col("distinct_estimate").cast("double"))
+    return _every_column(df, per_col).select(
+        names.alias("column_name"), F.col("rows").cast("bigint"), F.col("null_count").cast("bigint"),
+        F.col("distinct_estimate").cast("double"))
 
 
 def heavy_keys(df: DataFrame, columns: list[str], min_share: float) -> DataFrame:

@@ -249,3 +249,10 @@ def test_insert_fills_defaults_and_serials(spark):
     done = M.insert(target, rows, defaults={"status": F.lit("rented")}, serial="id")
     assert rows_of(done.table) == [(7, "a", "late"), (8, "b", "rented"), (9, "c", "rented")]
     assert done.changes.count() == 2
+
+
+def test_profiles_of_an_empty_table(spark):
+    from tablewright.operators.profile import approx_column_profile, column_profile
+    empty = spark.createDataFrame([], "a bigint, b string")
+    assert sorted(map(tuple, column_profile(empty).collect())) == [("a", 0, 0, 0, 0, None), ("b", 0, 0, 0, 0, None)]
+    assert sorted(map(tuple, approx_column_profile(empty).collect())) == [("a", 0, 0, 0.0), ("b", 0, 0, 0.0)]

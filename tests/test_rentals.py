@@ -72,6 +72,12 @@ def test_schema_validation_counts_constraints(spark):
     rows = {(r.table_name, r.constraint, r.columns): r.violations for r in out.collect()}
     assert rows[("movie_rental", "foreign_key", "customer_id")] > 0
     assert rows[("movie_rental", "check", "status")] > 0
+    con = duck(data_dir("sf0.01"))
+    overlong, nameless = con.execute("SELECT count(*) FILTER (length(rtrim(customer_name, ' ')) > 100), "
+                                     "count(*) FILTER (customer_name IS NULL) FROM renter_accounts").fetchone()
+    assert rows[("customer", "length", "customer_name")] == overlong
+    assert rows[("customer", "not_null", "customer_name")] == nameless
+    assert len(rows) == out.count() == 32
     assert rows[("genre", "primary_key", "genre_id")] == 0
     assert rows[("customer", "primary_key", "customer_id")] == 0
 
