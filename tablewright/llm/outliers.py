@@ -15,9 +15,14 @@ SPACE = "[ \\t-\\r]+"
 STATISTICS = ("n_words", "word_chars", "n_repeat_words", "n_symbols", "n_dup_lines", "n_upper")
 #: Words of a window whose repetition counts.
 WINDOW = 5
-#: Smallest spread assumed for each statistic, so that one which hardly varies in a group
-#: doesn't reject the first text that differs.
-SPREAD = {"log_words": 0.7, "word_length": 0.35, "symbols": 0.03, "dup_lines": 0.05, "repeats": 0.04, "upper": 0.03}
+#: Smallest spread assumed for each statistic: about what chance alone makes of a count in
+#: short texts (one symbol or line more, or a five-word phrase used twice), so that one
+#: which hardly varies in a group doesn't reject the first text that differs.  A text may
+#: always be twice as long.  What texts really vary by comes from the covariances.
+SPREAD = {"log_words": 0.7, "word_length": 0.05, "symbols": 0.007, "dup_lines": 0.007, "repeats": 0.035, "upper": 0.005}
+#: Of six normal statistics, one text in a thousand lies farther out: the root of the
+#: chi-square distribution's 99.9 % quantile.
+LIMIT = 4.74
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -118,7 +123,7 @@ def _concentrate(rows: DataFrame, fit: DataFrame, names: list[str], share: float
     return out.select("group", *(f"m_{x}" for x in names), *(f"l_{a}_{b}" for a, b in _pairs(names))).checkpoint()
 
 
-def judge_statistics(docs: DataFrame, limit: float = 4.3, steps: int = 3, share: float = 0.75, prior: int = 100) -> DataFrame:
+def judge_statistics(docs: DataFrame, limit: float = LIMIT, steps: int = 3, share: float = 0.75, prior: int = 100) -> DataFrame:
     """``docs`` without text, with its statistics, ``distance`` and ``outlier``.
 
     For each language and source, the minimum covariance determinant is approached from
