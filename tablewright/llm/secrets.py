@@ -24,10 +24,16 @@ RUN_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.@
 RUN = re.compile(r"[A-Za-z0-9+/_.@-]+={0,2}")
 RUN_LENGTH = 12
 RUN_SIGN = re.compile("[0-9]|AKIA")
-#: A value given to a name that speaks of credentials is a candidate too.
-GIVEN = re.compile("[:=]")
-NAME = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|credential)[\"']?\s{0,3}$")
-VALUE = re.compile(r"\s{0,3}[\"']?([^\s\"'<>,;]{6,})")
+#: Every value given to a name that speaks of credentials is a candidate too, whatever else
+#: the name says: DB_PASSWORD_PROD, secret_key, authors.  The forest tells them apart.
+GIVEN = re.compile("[:=]+>?")
+NAME = re.compile(r"(?i)(pass|pwd|secret|token|key|credential|auth)[\w.-]*[\"'\])]{0,2}\s{0,3}$")
+SCHEME = r"\s{0,3}(?:(?:bearer|basic)\s{1,3})?"
+#: In quotes up to the closing one, else up to a space or to a comma or semicolon that ends it.
+VALUE = re.compile(rf"(?i){SCHEME}(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?((?:[^\s\"'<>,;]|[,;](?![\s\"'<>,;]|$|[\w.-]+\s?[:=]))+))")
+NAMED = re.compile(rf"{NAME.pattern[:-1]}{GIVEN.pattern}{SCHEME}[\"']?$")
+#: Characters before a sign or a value in which its name is read.
+NAME_LENGTH = 64
 LETTERS = re.compile("[^\\W\\d_]{3,}")
 #: Characters before and after a finding in which neighbouring words are read.
 AROUND = 40
@@ -43,8 +49,8 @@ def candidates(text: str) -> list[Finding]:
     """Strings that could be credentials, in order, none inside another."""
     found = []
     for sign in GIVEN.finditer(text):
-        if NAME.search(text[max(0, sign.start() - 16):sign.start()]) and (m := VALUE.match(text, sign.end())):
-            found.append(Finding(*m.span(1)))
+        if NAME.search(text[max(0, sign.start() - NAME_LENGTH):sign.start()]) and (m := VALUE.match(text, sign.end())):
+            found.append(Finding(*m.span(m.lastindex)))
     at = 0
     while sign := RUN_SIGN.search(text, at):
         run = RUN.match(text, at + len(text[at:sign.start()].rstrip(RUN_CHARS)))
@@ -65,8 +71,11 @@ def kind(c: str) -> str:
 
 
 def neighbours(text: str, found: Finding) -> list[str]:
+    """Words and signs close by, and what the name says that the value is given to."""
+    name = NAMED.search(text[max(0, found.start - NAME_LENGTH):found.start])
+    named = [f"={name[1].lower()}", f"={re.match(r'[^\W_]+', name[0])[0].lower()}:"] if name else []
     around = text[max(0, found.start - AROUND):found.start], text[found.end:found.end + AROUND]
-    return [side + w.lower() for side, part in zip("<>", around) for w in re.findall(r"\w+|[=:/\"@]", part)[-3 if side == "<" else 0:][:3]]
+    return named + [side + w.lower() for side, part in zip("<>", around) for w in re.findall(r"\w+|[=:/\"@]", part)[-3 if side == "<" else 0:][:3]]
 
 
 def tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, depth: int) -> tuple:
@@ -161,7 +170,14 @@ def starter_findings(n: int = 4000, seed: int = 7) -> list[tuple[str, int, int,
     mixed = upper + upper.lower() + digits
     syllables = ["ba", "con", "der", "en", "fi", "ler", "mo", "na", "or", "pre", "sta", "ti", "un", "ver", "wo"]
     word = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 4)))
+    name = lambda: (rng.choice(["", "", "", "db_", "DB_", "my-", "app."])
+                    + rng.choice(["password", "PASSWORD", "pwd", "passphrase", "secret", "secret_key", "access_key", "credentials", "auth", "auth_token"])
+                    + rng.choice(["", "", "", "_PROD", "_2", "-old"]) + rng.choice(["=", "=", ": ", " = \"", "\": \""]))
+    other = lambda: rng.choice(["key", "keys", "keyword", "keywords", "author", "authors", "token", "tokens", "passed", "passes", "passage"]) + rng.choice([": ", "=", " = ", "\": \""])
     secret = [
+        lambda: (name(), "-".join(word() for _ in range(rng.randint(3, 5))), ""),
+        lambda: (name(), f"{word().title()}{pick(digits, 1, 4)}{word()}{pick('!#%&*$', 1)}{pick(digits, 0, 2)}", ""),
+        lambda: (name(), pick(mixed + "!#%", 6, 24), ""),
         lambda: ("", "AKIA" + pick(upper, 16), ""), lambda: ("key ", "AKIA" + pick(upper, 16), ""),
         lambda: (rng.choice(["password=", "passwd: ", "secret=", "PASSWORD = \""]), pick(hexa, 16, 24), ""),
         lambda: (rng.choice(["password=", "pass = '"]), pick(mixed + "!#%", 8, 20), ""),
@@ -169,6 +185,9 @@ def starter_findings(n: int = 4000, seed: int = 7) -> list[tuple[str, int, int,
         lambda: ("", rng.choice(["ghp_", "sk_live_", "xoxb-"]) + pick(mixed, 24, 40), ""),
         lambda: ("Authorization: Bearer ", pick(mixed + "+/", 40, 80), ""), lambda: ("", pick(mixed, 32, 44), "")]
     harmless = [
+        lambda: (other(), word(), ""), lambda: (other(), word().title(), ""), lambda: (other(), pick(digits, 1, 5), ""),
+        lambda: (other()[:-1] + "\"", " ".join(word() for _ in range(rng.randint(2, 12))), "\""),
+        lambda: (name(), rng.choice(["None", "null", "true", "required", "getpass()", "os.environ[NAME]", "process.env.NAME", "${NAME}", "********"]), ""),
         lambda: ("", f"{word()}.{pick(digits, 2)}@mail{pick(digits, 1)}.example.com", ""), lambda: ("", pick(digits, 13, 19), ""),
         lambda: ("", ".".join(str(rng.randint(10, 255)) for _ in range(4)), ""),
         lambda: (rng.choice(["commit ", "sha256:", "md5 ", "checksum "]), pick(hexa, rng.choice([32, 40, 64])), ""),
