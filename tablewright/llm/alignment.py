@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from tablewright.session import checkpoint_dir
 from tablewright.tables import read_table
 
 #: Token ids that the remembered windows may hold together before they are forgotten.
-REMEMBERED = 2_000_000
+REMEMBERED = 3_000_000
+#: Links from which a window keeps counts of them.
+MANY_LINKS = 4096
 #: Bytes of alignments that a task gathers before it hands them on.
 BATCH = 4 << 20
 #: Rows of the pair table that are sent to every executor (16 bytes each); a larger one is joined by shuffle.
@@ -60,35 +63,45 @@ def tokenizer(path: str) -> ByteLevel | Pieces:
 
 class Windows(dict):
     """The number of each window, given as a pair of id tuples, under which its alignment
-    is listed: groups and links, the groups as text, and how often it links each pair."""
+    is listed: how many groups, the groups as text, and the linked pairs with repeats.
+    Windows of very many links keep these as counts instead."""
 
     def __init__(self, first: list[bytes], second: list[bytes]):
         super().__init__()
         self.lengths = [len(x) for x in first], [len(x) for x in second]
         self.width = len(second)
         self.held = 0
-        self.groups, self.links, self.texts, self.pairs, self.times = [], [], [], [], []
+        self.groups, self.texts, self.pairs, self.counted = [], [], [], {}
+
+    def _cut(self, a: tuple, b: tuple) -> Iterator[tuple[tuple, tuple]]:
+        """Groups between shared ends: the side that is behind takes its next token."""
+        own, other = self.lengths
+        i = k = from_i = from_k = ahead = 0
+        while i < len(a) or k < len(b):
+            if ahead <= 0:
+                ahead += own[a[i]]
+                i += 1
+            else:
+                ahead -= other[b[k]]
+                k += 1
+            if not ahead:
+                yield a[from_i:i], b[from_k:k]
+                from_i, from_k = i, k
 
     def __missing__(self, window: tuple[tuple, tuple]) -> int:
-        a, b = window
-        ends_a, ends_b = (np.cumsum([lengths[x] for x in ids]) for ids, lengths in zip(window, self.lengths))
-        _, i, k = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        pairs, texts, links, at_a, at_b = Counter(), [], 0, 0, 0
-        for to_a, to_b in zip((i + 1).tolist(), (k + 1).tolist()):
-            own, other = a[at_a:to_a], b[at_b:to_b]
-            links += len(own) * len(other)
-            texts.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            for x, n in Counter(own).items():
-                for y, m in Counter(other).items():
-                    pairs[x * self.width + y] += n * m
-            at_a, at_b = to_a, to_b
-        self.groups.append(len(texts))
-        self.links.append(links)
-        self.texts.append(";".join(texts))
-        self.pairs.append(np.fromiter(pairs, np.int64, len(pairs)))
-        self.times.append(np.fromiter(pairs.values(), np.int64, len(pairs)))
-        self.held += len(a) + len(b)
-        self[window] = number = len(self.groups) - 1
+        groups, width = list(self._cut(*window)), self.width
+        self[window] = number = len(self.groups)
+        if sum(len(a) * len(b) for a, b in groups) <= MANY_LINKS:
+            self.pairs.append([x * width + y for a, b in groups for x in a for y in b])
+        else:
+            self.pairs.append(())
+            self.counted[number] = links = Counter()
+            for a, b in groups:
+                for (x, n), (y, m) in product(Counter(a).items(), Counter(b).items()):
+                    links[x * width + y] += n * m
+        self.groups.append(len(groups))
+        self.texts.append(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]))
+        self.held += len(window[0]) + len(window[1])
         return number
 
 
@@ -106,7 +119,7 @@ class Aligner:
         if not text:
             return none
         raw, ids = f" {text}".encode(), [e(text) for e in self.encoders]
-        a, b = (x.tolist() for x in ids)
+        a, b = (tuple(x.tolist()) for x in ids)
         if any(b"".join(map(e.tokens.__getitem__, x)) != raw for e, x in zip(self.encoders, (a, b))):
             return none  # one of them changed the text, so places in it can't be compared
         ends_a, ends_b = (n[x].cumsum() for n, x in zip(self.lengths, ids))
@@ -118,14 +131,13 @@ class Aligner:
         if self.windows.held > REMEMBERED:
             self.windows = Windows(*(e.tokens for e in self.encoders))
         w = self.windows
-        found = [w[tuple(a[p:q]), tuple(b[r:s])] for p, q, r, s in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        seen = Counter(found)
-        pairs = np.concatenate([w.pairs[x] for x in seen])
-        times = np.concatenate([w.times[x] * n for x, n in seen.items()])
-        pairs, place = np.unique(pairs, return_inverse=True)
-        times = np.bincount(place, times).astype(np.int64)
+        found = [w[a[p:q], b[r:s]] for p, q, r, s in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        links = Counter(chain.from_iterable(map(w.pairs.__getitem__, found)))
+        for x in filter(w.counted.__contains__, found) if w.counted else ():
+            links.update(w.counted[x])
+        pairs, times = np.fromiter(links, np.int64, len(links)), np.fromiter(links.values(), np.int64, len(links))
         order = np.argsort(-times, kind="stable")
-        return (len(a), len(b), sum(map(w.groups.__getitem__, found)), sum(map(w.links.__getitem__, found)),
+        return (len(a), len(b), sum(map(w.groups.__getitem__, found)), int(times.sum()),
                 ";".join(map(w.texts.__getitem__, found)), pairs[order], times[order])
 
 
