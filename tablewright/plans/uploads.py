@@ -9,6 +9,8 @@ source file.  ``stored_table`` gives one of them back with typed columns."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ..operators import mutate as M
 from ..operators import normalize as N
 from ..operators.audit import audit_records
 from ..operators.keys import dense_sequence
-from ..session import checkpoint_dir, job_dir
+from ..session import checkpoint_dir, job_dir, path_exists
 from ..sources.csvtext import (fixed_layout_records, header_columns, import_summary,
                                imported_cells, loaded_value)
 from ..tables import (CATALOG_COLUMNS, RENTAL_COLUMNS, RENTAL_STATUS_DEFAULT, RENTAL_STATUSES,
@@ -39,33 +41,45 @@ def _files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "upload_files")
 
 
-def store_tables(summary: DataFrame, path: str, within: list[str] | None = None) -> None:
+def store_tables(summary: DataFrame, path: str, within: list[str] | None = None,
+                 cells: DataFrame | None = None) -> None:
     """Store clean files as tables, each named after its file; ``within`` are columns that
     set tables of one name apart.  A table's earlier rows and columns are replaced, also by
-    a file without records; other tables are left alone."""
-    keys = [*(within or []), "table_name"]
-    listed = summary.filter("ok").select(*keys, "file_id", "row_count", "names", "types")
-    for rows, part in ((imported_cells(summary, within), "cells"), (listed, "tables")):
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*keys).parquet(f"{path}/{part}"))
+    a file without records; other tables are left alone.
+
+    The records (``cells``, if not those in ``summary``) go to a new folder first.  One
+    file that lists the tables with their columns and that folder then makes them current,
+    all at once; a job that stops before leaves the old tables as they were."""
+    spark, keys = summary.sparkSession, [*(within or []), "table_name"]
+    listing = f"{path}/tables"
+    last = spark.read.parquet(listing).agg(F.max("version")).first()[0] if path_exists(spark, listing) else None
+    version = (last or 0) + 1
+    folder = f"cells-{version}-{uuid.uuid4().hex[:12]}"
+    # Sorted, so that Parquet's statistics skip other tables.
+    cells = imported_cells(summary, within) if cells is None else cells
+    cells.sortWithinPartitions(*keys, "record_no", "column_no").write.parquet(f"{path}/{folder}")
+    (summary.filter("ok").select(*keys, "file_id", "row_count", "names", "types", F.lit(version).alias("version"), F.lit(folder).alias("cells"))
+     .coalesce(1).write.mode("append").parquet(listing))
 
 
 def stored_table(spark: SparkSession, path: str, table_name: str, **within: str) -> DataFrame:
-    """One stored table: record_no and its columns, ids as bigint and the rest as text.
+    """One stored table: record_no and its columns, ids as bigint and the rest as text.  A
+    column of the table's own that is named record_no takes the place of the number.
     Its filters are pushed into the Parquet scans."""
     chosen = F.col("table_name") == table_name
     for column, value in within.items():
         chosen &= F.col(column) == value
-    table = spark.read.parquet(f"{path}/tables").filter(chosen).first()
+    table = spark.read.parquet(f"{path}/tables").filter(chosen).orderBy(F.desc("version")).first()
     if table is None:
         raise ValueError(f"no table {table_name} in {path}")
-    columns = [F.lit(None).cast("int").alias("record_no"),
-               *(F.lit(None).cast(t).alias(n) for n, t in zip(table.names, table.types))]
+    number = [] if "record_no" in table.names else ["record_no"]
+    columns = [*((n, "int") for n in number), *zip(table.names, table.types)]
     if not table.row_count:
-        return spark.range(0).select(*columns)
-    cells = spark.read.parquet(f"{path}/cells").filter(chosen & (F.col("file_id") == table.file_id))
-    return (cells.groupBy("record_no").pivot("column_name", table.names).agg(F.first("value"))
-            .select("record_no", *(F.col(f"`{n}`").cast(t).alias(n) for n, t in zip(table.names, table.types))))
+        return spark.range(0).select(*(F.lit(None).cast(t).alias(n) for n, t in columns))
+    cells = spark.read.parquet(f"{path}/{table.cells}").filter(chosen & (F.col("file_id") == table.file_id))
+    numbers = range(1, len(table.names) + 1)
+    return (cells.groupBy("record_no").pivot("column_no", list(numbers)).agg(F.first("value"))
+            .select(*number, *(F.col(f"`{i}`").cast(t).alias(n) for i, n, t in zip(numbers, table.names, table.types))))
 
 
 def conform_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,14 +98,7 @@ def csv_import_file(spark: SparkSession, base_dir: str) -> DataFrame:
     last = summary.filter("ok").groupBy("table_name").agg(
         F.max_by("file_id", F.struct("modified_at", "file_id")).alias("file_id"))
     stored = summary.join(last.select("file_id"), "file_id", "left_semi")
-    # One run imports every file, so the whole store is rewritten at once;
-    # sorting by table keeps each table in few row groups, so reading one table
-    # skips the rest by Parquet statistics instead of by folder.
-    root = job_dir(spark, "csv_import_file") + "/store"
-    (imported_cells(stored).sortWithinPartitions("table_name", "record_no", "column_no")
-     .write.mode("overwrite").parquet(root + "/cells"))
-    (stored.select("table_name", "file_id", "row_count", "names", "types")
-     .write.mode("overwrite").parquet(root + "/tables"))
+    store_tables(stored, job_dir(spark, "csv_import_file") + "/store")
     return imported_cells(summary)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import job_dir
@@ -53,6 +52,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's name before it."""
+    p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def list_csv_entries(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """(file name, full path) of the files an import call covers: the file
     itself whatever its extension, or, for a folder, its files whose names end
@@ -66,34 +71,24 @@ def list_csv_entries(spark: SparkSession, path: str) -> list[tuple[str, str]]:
                   if s.isFile() and s.getPath().getName().endswith(".csv"))
 
 
-def _glob_escape(path: str) -> str:
+def glob_escape(path: str) -> str:
     return "".join("\\" + ch if ch in "[]{}*?\\" else ch for ch in path)
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per listed CSV file: (file_id, file_name, body).  Files are read
-    whole by Spark's text source, so a body keeps its quoted line breaks.  An
-    empty file yields no row there; it keeps a NULL body so that the import
-    reports it as failed instead of dropping it."""
-    files = [(i, name, *_readable(spark, name, full)) for i, (name, full) in enumerate(list_csv_entries(spark, path), 1)]
-    listed = spark.createDataFrame(files, "file_id bigint, file_name string, _name string, _path string")
-    if not files:
-        return listed.select("file_id", "file_name", F.lit(None).cast("string").alias("body"))
-    texts = (spark.read.text([_glob_escape(f[3]) for f in files], wholetext=True)
-             .select(F.url_decode(F.replace(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0),
-                                          F.lit("+"), F.lit("%2B"))).alias("_name"),
-                     F.col("value").alias("body")))
-    return listed.join(texts, "_name", "left").select("file_id", "file_name", "body")
-
-
-def _readable(spark: SparkSession, name: str, full: str) -> tuple[str, str]:
-    """Name and path that Spark can read a file by.  Its sources pass over names starting
+def listed_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_id, file_name, path) of the files that an import of ``path`` covers."""
+    files = [(i, name, _readable(spark, name, full)) for i, (name, full) in enumerate(list_csv_entries(spark, path), 1)]
+    return spark.createDataFrame(files, "file_id bigint, file_name string, path string")
+
+
+def _readable(spark: SparkSession, name: str, full: str) -> str:
+    """A path that Spark can read a file by.  Its sources pass over names starting
     with '_' or '.', so such a file is copied under another name beside the job outputs."""
     if not name.startswith(("_", ".")):
-        return name, full
+        return full
     plain = f"{uuid.uuid4().hex}.csv"
     source, fs = _fs(spark, full)
     target, target_fs = _fs(spark, f"{job_dir(spark, 'renamed_csv_files')}/{plain}")
     spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
         fs, source, target_fs, target, False, spark.sparkContext._jsc.hadoopConfiguration())
-    return plain, target.toString()
+    return target.toString()

@@ -106,7 +106,8 @@ def _int_value(v: Column) -> Column:
     return F.when(v.rlike(INTEGER_TEXT), F.btrim(v, F.lit(" \t")).try_cast("bigint"))
 
 
-def _bad_int(v: Column) -> Column:
+def bad_id(v: Column) -> Column:
+    """True for an id field that is neither empty nor an integer."""
     return v.isNotNull() & (v != "") & _int_value(v).isNull()
 
 
@@ -143,7 +144,7 @@ def import_summary(files: DataFrame) -> DataFrame:
         F.exists("names", lambda n: (n == "") | (F.size(F.filter("names", lambda m: m == n)) > 1))
         .alias("_bad_name"),
         F.exists("records", lambda r: F.size(r) != F.size("names")).alias("_ragged"),
-        F.exists("records", lambda r: F.exists(ids, lambda i: _bad_int(F.get(r, i))))
+        F.exists("records", lambda r: F.exists(ids, lambda i: bad_id(F.get(r, i))))
         .alias("_bad_int"),
         F.exists(ids, repeated).alias("_repeated"))
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
@@ -212,7 +213,7 @@ def fixed_layout_records(files: DataFrame, layout: list[tuple[str, str]]) -> Dat
     n = len(layout)
     int_pos = [i for i, (_, t) in enumerate(layout) if t == "bigint"]
     ragged = F.exists("records", lambda r: F.size(r) != n)
-    bad_int = F.exists("records", lambda r: _any(_bad_int(F.get(r, F.lit(i))) for i in int_pos))
+    bad_int = F.exists("records", lambda r: _any(bad_id(F.get(r, F.lit(i))) for i in int_pos))
     key = int_pos[0]
     keys = F.filter(F.transform("records", lambda r: _int_value(F.get(r, F.lit(key)))),
                     lambda x: x.isNotNull())
