@@ -3,7 +3,6 @@ folders (checkpoints, job output) that jobs write to."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,6 +70,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files in a folder; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.getPath().getName()[0] not in "._"]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for the tables jobs write: ``spark.tablewright.warehouse`` when set,
     else a folder beside the checkpoints (also shared storage on a cluster)."""
@@ -91,12 +105,3 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     if fresh:
         base = base + "/run-" + uuid.uuid4().hex[:12]
     return base
-
-
-def local_path(uri: str) -> str:
-    """Plain path of a ``file:`` URI, for code that uses the local file system."""
-    if uri.startswith("file:"):
-        uri = uri[len("file:"):]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return os.path.abspath(uri) if not uri.startswith("/") else uri

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..operators import normalize as N
 from ..plans.catalog import LISTS
-from .common import append_to_sink, merge_new_rows, read_landing, stored_tables
+from .common import maintain, merge_new_rows, read_landing, stored_tables
 
 PAIRS = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("kind", T.StringType()),
                       T.StructField("item_name", T.StringType())])
@@ -21,12 +21,11 @@ def stream_catalog_pairs(spark: SparkSession, landing: str, schema: T.StructType
     merge them into the stored dimension and bridges: new names get ids above the stored
     ones, whose ids stay."""
     stream = read_landing(spark, landing, schema, files_per_batch)
-    append_to_sink(N.bridge_pairs(stream, "movie_id", LISTS), root + "/pairs", root + "/_checkpoint_pairs",
-                   "catalog_pairs")
-    merge_new_rows(spark, root + "/pairs", PAIRS, root + "/tables", TABLES, _grow)
+    maintain(N.bridge_pairs(stream, "movie_id", LISTS), root + "/pairs", root + "/_checkpoint_pairs", "catalog_pairs",
+             lambda: merge_new_rows(spark, root + "/pairs", PAIRS, root + "/tables", TABLES, _grow))
 
 
-def _grow(stored: dict[str, DataFrame], pairs: DataFrame) -> dict[str, DataFrame]:
+def _grow(stored: dict[str, DataFrame], pairs: DataFrame, _: DataFrame) -> dict[str, DataFrame]:
     grown = N.build_dimension(pairs, stored.get("dimension"))
     linked = N.resolve_pairs(pairs, grown).select("movie_id", "kind", "item_name", "item_id")
     if stored:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from ..session import path_exists
+from ..session import delete_path, file_names, path_exists
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType,
@@ -21,22 +22,21 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def append_to_sink(stream: DataFrame, sink: str, checkpoint: str, name: str,
-                   drain: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet sink with exactly-once commits.  With
-    ``drain`` the query processes everything available and stops."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint).queryName(name))
-    writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    if drain:
-        query.awaitTermination()
-    return query
-
-
-def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """Everything a sink has committed (the sink's own log lists the files)."""
-    return spark.read.schema(schema).parquet(sink)
+def maintain(stream: DataFrame, sink: str, checkpoint: str, name: str, merge: Callable[[], None],
+             every: str | None = None) -> None:
+    """Append a stream to a Parquet sink with exactly-once commits, and ``merge`` what each
+    micro-batch committed while the stream goes on, so that the tables that follow from the
+    sink are kept current.  Ends when everything available is processed; with ``every``,
+    such as '10 seconds', it looks for new rows that often until it is stopped."""
+    query = (stream.writeStream.format("parquet").outputMode("append")
+             .option("path", sink).option("checkpointLocation", checkpoint).queryName(name)
+             .trigger(**({"processingTime": every} if every else {"availableNow": True})).start())
+    try:
+        while not query.awaitTermination(1):
+            merge()
+    finally:
+        query.stop()
+    merge()
 
 
 def stored_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
@@ -47,24 +47,46 @@ def stored_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str,
     return {name: spark.read.parquet(f"{root}/state-{state}/{name}") for name in names}
 
 
+def _committed(spark: SparkSession, sink: str) -> list[list[str]]:
+    """The files of each micro-batch that the sink has committed, in order."""
+    if not file_names(spark, sink + "/_spark_metadata"):
+        return []
+    # Spark's table readers pass over this folder, so its few lines are read as plain files.
+    log = {int(os.path.basename(name).removesuffix(".compact")): text.splitlines()[1:]
+           for name, text in spark.sparkContext.wholeTextFiles(sink + "/_spark_metadata/*").collect()}
+    seen, batches = set(), []
+    for _, lines in sorted(log.items()):
+        batches.append([p for p in (json.loads(line)["path"] for line in lines) if p not in seen])
+        seen.update(batches[-1])
+    return batches
+
+
 def merge_new_rows(spark: SparkSession, sink: str, schema: T.StructType, root: str, names: list[str],
-                   merge: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]]) -> None:
-    """Bring the tables ``names`` under ``root`` up to date with the sink files that they
-    don't hold yet: ``merge`` gets the tables as stored and the new rows.
+                   merge: Callable[[dict[str, DataFrame], DataFrame, DataFrame], dict[str, DataFrame]]) -> None:
+    """Bring the tables ``names`` under ``root`` up to date with the sink, one micro-batch
+    after the other: ``merge`` gets the tables as stored, the new rows, and all rows
+    received up to and with these.
 
     Each state of the tables has a folder of its own.  Listing the files that it took in,
     written last and as one file, makes it the current one; so after a crash the next run
-    merges the same files again into the state before.  Earlier states are left in place,
-    for readers that still use them."""
-    held, state = set(), 0
+    merges the same files again into the state before.  Of the states made by one call, only
+    the last two stay, the earlier one for readers that still use it."""
+    held, state, made = set(), 0, []
     if path_exists(spark, root + "/merged"):
         rows = spark.read.parquet(root + "/merged").collect()
         held, state = {r.file for r in rows}, max(r.state for r in rows)
-    new = sorted(set(read_sink(spark, sink, schema).inputFiles()) - held)
-    if not new:
-        return
-    tables = merge(stored_tables(spark, root, names), spark.read.schema(schema).parquet(*new))
-    for name in names:
-        tables[name].write.mode("overwrite").parquet(f"{root}/state-{state + 1}/{name}")
-    spark.createDataFrame([(state + 1, f) for f in new], "state int, file string") \
-        .coalesce(1).write.mode("append").parquet(root + "/merged")
+    received = []
+    for files in _committed(spark, sink):
+        received += files
+        new = [f for f in files if f not in held]
+        if not new:
+            continue
+        state += 1
+        tables = merge(stored_tables(spark, root, names), *(spark.read.schema(schema).parquet(*x) for x in (new, received)))
+        for name in names:
+            tables[name].write.mode("overwrite").parquet(f"{root}/state-{state}/{name}")
+        spark.createDataFrame([(state, f) for f in new], "state int, file string") \
+            .coalesce(1).write.mode("append").parquet(root + "/merged")
+        made.append(f"{root}/state-{state}")
+        if len(made) > 2:
+            delete_path(spark, made.pop(0))

@@ -12,7 +12,7 @@ from ..functions.casts import strict_int
 from ..operators import ledger as L
 from ..plans import rentals as R
 from ..tables import RENTAL_COLUMNS
-from .common import append_to_sink, merge_new_rows, read_landing, stored_tables
+from .common import maintain, merge_new_rows, read_landing, stored_tables
 
 
 #: What the stored rental table keeps of each rental's current row, so that later rows can
@@ -26,9 +26,12 @@ def stream_rental_rows(spark: SparkSession, landing: str, schema: T.StructType,
     into the stored table of current rentals."""
     stream = read_landing(spark, landing, schema, files_per_batch)
     recognised = stream.filter(L.status_rank("status").isNotNull()).select("rental_id", *CURRENT)
-    append_to_sink(recognised, root + "/ledger_rows", root + "/_checkpoint_rows", "rental_rows")
-    merge_new_rows(spark, root + "/ledger_rows", recognised.schema, root + "/tables", ["movie_rental"],
-                   lambda stored, new: {"movie_rental": L.current_state(_with(stored.get("movie_rental"), new), CURRENT)})
+
+    def merge(stored: dict[str, DataFrame], new: DataFrame, _: DataFrame) -> dict[str, DataFrame]:
+        return {"movie_rental": L.current_state(_with(stored.get("movie_rental"), new), CURRENT)}
+
+    maintain(recognised, root + "/ledger_rows", root + "/_checkpoint_rows", "rental_rows",
+             lambda: merge_new_rows(spark, root + "/ledger_rows", recognised.schema, root + "/tables", ["movie_rental"], merge))
 
 
 def _with(stored: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -48,9 +51,12 @@ def stream_report_rows(spark: SparkSession, landing: str, schema: T.StructType,
     into the stored report; rows without a renter or movie keep NULLs so that they
     can still outrank older rows of the same rental."""
     rows = report_rows(read_landing(spark, landing, schema, files_per_batch), renters, catalog)
-    append_to_sink(rows, root + "/report_rows", root + "/_checkpoint_report", "report_rows")
-    merge_new_rows(spark, root + "/report_rows", rows.schema, root + "/tables", ["report"],
-                   lambda stored, new: {"report": _current(_with(stored.get("report"), new))})
+
+    def merge(stored: dict[str, DataFrame], new: DataFrame, _: DataFrame) -> dict[str, DataFrame]:
+        return {"report": _current(_with(stored.get("report"), new))}
+
+    maintain(rows, root + "/report_rows", root + "/_checkpoint_report", "report_rows",
+             lambda: merge_new_rows(spark, root + "/report_rows", rows.schema, root + "/tables", ["report"], merge))
 
 
 def _current(rows: DataFrame) -> DataFrame:

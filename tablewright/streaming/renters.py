@@ -11,7 +11,7 @@ from ..operators import mutate as M
 from ..operators.audit import LOG_COLUMNS, audit_records, number_records
 from ..plans import renters as RN
 from ..tables import RENTER_COLUMNS
-from .common import append_to_sink, merge_new_rows, read_landing, read_sink, stored_tables
+from .common import maintain, merge_new_rows, read_landing, stored_tables
 
 
 TABLES = ["renter_accounts", "customer_audit_log"]
@@ -19,24 +19,24 @@ TABLES = ["renter_accounts", "customer_audit_log"]
 
 def stream_update_lines(spark: SparkSession, landing: str, schema: T.StructType, accounts: DataFrame, root: str,
                         files_per_batch: int | None = None) -> None:
-    """Append arriving update lines to ``root/update_lines`` exactly once, then write the
-    renter table and its audit log anew from all lines received.
+    """Append arriving update lines to ``root/update_lines`` exactly once, and after
+    each micro-batch write the renter table and its audit log anew from all lines received.
 
     Nothing marks the end of an update file: a later line can get its file rejected, or
     move it before others.  So both tables follow from every line, not from the new ones
     alone.  Records carry the time their file arrived, and the same lines give the same
     log ids."""
     stream = read_landing(spark, landing, schema, files_per_batch)
-    append_to_sink(stream, root + "/update_lines", root + "/_checkpoint_lines", "update_lines")
 
-    def apply(stored: dict[str, DataFrame], new: DataFrame) -> dict[str, DataFrame]:
-        table, accepted, _ = RN.apply_update_files(accounts, read_sink(spark, root + "/update_lines", schema))
+    def apply(stored: dict[str, DataFrame], new: DataFrame, received: DataFrame) -> dict[str, DataFrame]:
+        table, accepted, _ = RN.apply_update_files(accounts, received)
         changes = M.batch_changes(accounts, accepted, RN.KEY, RENTER_COLUMNS, with_images=True)
         log = number_records(audit_records(changes, ["batch_id", "line_no", "first_arrival"]),
                              ["first_arrival", "batch_id", "line_no"], at=F.col("first_arrival"))
         return {"renter_accounts": table, "customer_audit_log": log.select(*LOG_COLUMNS)}
 
-    merge_new_rows(spark, root + "/update_lines", schema, root + "/tables", TABLES, apply)
+    maintain(stream, root + "/update_lines", root + "/_checkpoint_lines", "update_lines",
+             lambda: merge_new_rows(spark, root + "/update_lines", schema, root + "/tables", TABLES, apply))
 
 
 def renter_table(spark: SparkSession, root: str) -> DataFrame:

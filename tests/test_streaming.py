@@ -1,13 +1,14 @@
-"""Stored tables of the streaming jobs after each drain, on rows made up for the test."""
+"""Stored tables of the streaming jobs after each micro-batch, on rows made up for the test."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from tablewright.session import job_dir
+from tablewright.session import job_dir, path_exists
 from tablewright.streaming import catalog as SC
 from tablewright.streaming import ledger as SL
-from tablewright.tables import read_table
+from tablewright.streaming import renters as SR
+from tablewright.tables import RENTER_COLUMNS, read_table
 
 from .conftest import data_dir
 
@@ -44,3 +45,25 @@ def test_late_ledger_row_does_not_reopen_a_rental(spark):
     assert arrive(1, "rented") == [("rented", None)]
     assert arrive(2, "Returned ", day) == [("returned", day)]
     assert arrive(3, "late") == [("returned", day)]
+
+
+def test_log_and_table_follow_each_micro_batch(spark, monkeypatch):
+    root = job_dir(spark, "lines", fresh=True)
+    schema = read_table(spark, data_dir("sf0.001"), "renter_updates").schema
+    accounts = read_table(spark, data_dir("sf0.001"), "renter_accounts").select(*RENTER_COLUMNS).limit(0)
+    seen, write = [], SR.merge_new_rows
+
+    def merge(*args):
+        write(*args)
+        if path_exists(spark, root + "/tables/merged"):
+            seen.append((SR.renter_table(spark, root).count(), SR.audit_log(spark, root).count()))
+
+    monkeypatch.setattr(SR, "merge_new_rows", merge)
+    for batch, lines in enumerate([[1, 2], [2, 3], [4], [4]]):  # the last file repeats a line's key of the one before
+        rows = [dict(batch_id=min(batch, 2), line_no=n + 10 * batch, file_name="f", arrived_at=dt.datetime(2025, 1, batch + 1), customer_id=c) for n, c in enumerate(lines)]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).coalesce(1).write.mode("append").parquet(root + "/landing")
+    SR.stream_update_lines(spark, root + "/landing", schema, accounts, root, 1)
+    states = spark.read.parquet(root + "/tables/merged").groupBy("state").count().collect()
+    assert sorted(tuple(r) for r in states) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+    assert seen[-1] == (3, 4) and set(seen) <= {(2, 2), (3, 4), (4, 5)}
+
