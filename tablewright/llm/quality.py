@@ -121,8 +121,8 @@ class ByteNet:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> ByteNet:
     """A network fitted to ``labels`` (doc_id, quality 0 or 1) on at most ``max_rows``
-    documents, of which long ones give 4,000 characters."""
-    rows = labelled_sample(docs, labels, "quality", max_rows, 4000)
+    documents, read whole."""
+    rows = labelled_sample(docs, labels, "quality", max_rows)
     return ByteNet().fit([r[0] for r in rows], np.array([r[1] for r in rows]))
 
 

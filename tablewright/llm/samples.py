@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
-                    max_chars: int, *extra: str) -> list:
-    """At most ``max_rows`` rows (text as bytes, label, extra columns) of documents with
-    a label, always the same ones: those whose hashed doc_id is smallest.  A longer text
-    gives ``max_chars`` characters from a place in it that its id decides.  Rows without
-    text, id or label are left out."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, *extra: str) -> list:
+    """At most ``max_rows`` rows (whole text as bytes, label, extra columns, doc_id) of
+    documents with a label, always the same ones: those whose hashed doc_id is smallest.
+    Rows without text, id or label are left out."""
     chosen = (labels.where(f"doc_id is not null and {label} is not null").select("doc_id", F.col(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "label").limit(max_rows))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1).cast("int") + 1
-    rows = (docs.where("text is not null").join(F.broadcast(chosen), "doc_id")  # at most max_rows small rows
-            .select(F.col("text").substr(start, F.lit(max_chars)).cast("binary").alias("text"), "label", *extra, "doc_id"))
+    rows = (docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"), *extra)
+            .join(F.broadcast(chosen), "doc_id")  # at most max_rows small rows
+            .orderBy(F.xxhash64("doc_id"), "label", "text").limit(max_rows).select("text", "label", *extra, "doc_id"))
     return sorted((tuple(r) for r in rows.collect()), key=lambda r: (r[-1], r[0], r[1]))
 
 

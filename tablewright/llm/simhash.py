@@ -116,27 +116,38 @@ def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
             .mapInPandas(compare, "a long, b long").distinct())
 
 
+def linked_prints(rows: DataFrame, distance: int) -> DataFrame:
+    """(print, component, component_id) for each fingerprint of ``rows`` (doc_id, print):
+    its component, named by one of its fingerprints, and the smallest doc_id in that."""
+    prints = rows.groupBy("print").agg(F.min("doc_id").alias("least")).checkpoint()
+    groups = connected_components(near_links(prints.select("print", F.col("print").alias("id")), distance))
+    found = prints.join(groups, F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("component", "print").alias("component"))
+    smallest = found.groupBy("component").agg(F.min("least").alias("component_id"))
+    return found.join(smallest, "component").select("print", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
     """(doc_id, print, component_id) for each row of ``docs``: documents whose
     fingerprints are linked, directly or through others, share the smallest doc_id.
 
     Null and empty texts have fingerprint zero and are linked like any other; rows
-    repeated in full stay repeated.  A row without a doc_id takes part in no group and
-    gets a null component unless a copy of its fingerprint has one."""
+    repeated in full stay repeated, and different texts with one doc_id are told apart.
+    The component is null if none of its rows has a doc_id."""
     checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", fingerprint(F.col("text"), size).alias("print")).checkpoint()
-    prints = rows.groupBy("print").agg(F.min("doc_id").alias("id")).checkpoint()
-    groups = connected_components(near_links(prints, distance))
-    roots = prints.join(groups, F.col("id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "id").alias("component_id"))
-    return rows.join(roots, "print").select("doc_id", "print", "component_id")
+    return rows.join(linked_prints(rows, distance), "print").select("doc_id", "print", "component_id")
 
 
 def one_of_each(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest
-    doc_id stays (every row of it, if rows repeat)."""
-    copies = near_duplicates(docs, size, distance).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without near-duplicates: exactly one row of each group stays, one with the
+    smallest doc_id, whether ids are missing or repeated."""
+    checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), fingerprint(F.col("text"), size).alias("print"),
+                       F.monotonically_increasing_id().alias("row")).checkpoint()
+    keys = rows.select("doc.doc_id", "print", "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    chosen = keys.join(linked_prints(keys, distance), "print").groupBy("component").agg(first.alias("first")).select("first.row")
+    return rows.join(chosen, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

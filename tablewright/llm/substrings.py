@@ -69,8 +69,8 @@ def repeated_passages(docs: DataFrame, least: int = 100) -> DataFrame:
     """Passages made of chunks that occur more than once: (doc_id, start, length, copies,
     kept), places in bytes of UTF-8.
 
-    Neighbouring repeated chunks of one text are joined; passages under ``least`` bytes
-    are left out.  ``copies`` is the largest number of times a chunk of it occurs.  The
+    Neighbouring repeated chunks of one text are joined; where they come to under
+    ``least`` bytes, they are left out.  ``copies`` is the largest number of times a chunk of it occurs.  The
     first occurrence by doc_id and place is ``kept``: only passages without a kept chunk
     can go without loss, so a passage is cut where kept chunks begin or end.  Null and
     empty texts have no passages; a row repeated in full repeats all of its text, in
@@ -85,13 +85,16 @@ def repeated_passages(docs: DataFrame, least: int = 100) -> DataFrame:
               .where("last is null or last != start"))  # else another copy of the row
     again = F.row_number().over(W.partitionBy("doc_id", "digest").orderBy("start")) > 1
     kept = F.col("doc_id").eqNullSafe(F.col("first_doc")) & ~again
-    begins = ((F.lag(F.col("start") + F.col("length")).over(line) == F.col("start")) & (F.lag("kept").over(line) == F.col("kept")))
+    follows = F.lag(F.col("start") + F.col("length")).over(line) == F.col("start")
+    alike = F.lag("kept").over(line) == F.col("kept")
     return (places.withColumn("kept", kept)
-            .withColumn("begins", F.when(begins, 0).otherwise(1))
-            .withColumn("passage", F.sum("begins").over(line))
+            .withColumns({"apart": F.when(follows, 0).otherwise(1), "begins": F.when(follows & alike, 0).otherwise(1)})
+            .withColumns({"run": F.sum("apart").over(line), "passage": F.sum("begins").over(line)})
+            .withColumn("whole", F.sum("length").over(W.partitionBy("doc_id", "run")))
+            .where(F.col("whole") >= least)
             .groupBy("doc_id", "passage")
             .agg(F.min("start").alias("start"), F.sum("length").cast("int").alias("length"), F.max("copies").alias("copies"), F.first("kept").alias("kept"))
-            .where(F.col("length") >= least).drop("passage"))
+            .drop("passage"))
 
 
 def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_near_duplicates_of_odd_rows(spark):
     got = sorted((str(r.doc_id), r.component_id) for r in simhash.near_duplicates(docs).collect())
     assert got == [("2", 2), ("4", 2), ("7", 7), ("8", 8), ("9", 7), ("9", 7), ("None", 7)]
     left = simhash.one_of_each(docs)
-    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, 7, 8, None}
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, 7, 8}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -91,3 +91,23 @@ def test_chunks_give_the_text_back():
         assert places[0] == 0 and places[-1] == len(t) and places == sorted(set(places))
     inside = set(substrings.cuts(text[1000:3000]) + 1000) & set(substrings.cuts(text))
     assert len(inside) > 0.9 * 2000 / 60
+
+
+def test_exactly_one_row_of_each_group_stays(spark):
+    long = "one two three four five six seven eight nine ten"
+    rows = [(1, long), (1, long), (2, long), (2, "some other text that nobody else has"), (None, long), (None, "a text without an id"),
+            (None, "a text without an id"), (3, None), (4, "")]
+    left = simhash.one_of_each(spark.createDataFrame([(*r, "x", i) for i, r in enumerate(rows)], "doc_id long, text string, print string, row int"))
+    assert left.columns == ["doc_id", "text", "print", "row"]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in left.collect()))) == sorted(map(str, [rows[0], rows[3], rows[5], rows[7]]))
+    assert simhash.one_of_each(left.limit(0)).count() == 0
+
+
+def test_a_run_is_measured_before_it_is_cut(spark, monkeypatch):
+    """Chunks that are kept and others take turns in the third text."""
+    rng = random.Random(2)
+    parts = ["".join(rng.choices("abcdefgh ", k=70)) for _ in range(8)]
+    rows = [(1, "".join(p + "#" * 60 for p in parts[::2])), (2, "".join(parts)), (3, "".join(parts))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [r for r in substrings.repeated_passages(docs, 300).collect() if r.doc_id == 2]
+    assert sum(r.length for r in found) == len(rows[1][1])
