@@ -7,9 +7,10 @@ windows come back throughout a corpus, so each is aligned once and remembered by
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from tablewright.session import checkpoint_dir
 from tablewright.tables import read_table
 
 #: Token ids that the remembered windows may hold together before they are forgotten.
-REMEMBERED = 3_000_000
-#: Links from which a window keeps counts of them.
-MANY_LINKS = 4096
+REMEMBERED = 6_000_000
+#: Tokens from which a window keeps counts of its links.
+MANY_TOKENS = 128
 #: Bytes of alignments that a task gathers before it hands them on.
 BATCH = 4 << 20
 #: Rows of the pair table that are sent to every executor (16 bytes each); a larger one is joined by shuffle.
@@ -62,47 +63,61 @@ def tokenizer(path: str) -> ByteLevel | Pieces:
 
 
 class Windows(dict):
-    """The number of each window, given as a pair of id tuples, under which its alignment
-    is listed: how many groups, the groups as text, and the linked pairs with repeats.
-    Windows of very many links keep these as counts instead."""
+    """The number of each window, given by its ids (32 bits each, the two sides parted by
+    -1), under which its alignment is listed: its bytes, how many groups, the groups as
+    text, and the linked pairs with repeats.  Of very many links only counts are kept."""
 
     def __init__(self, first: list[bytes], second: list[bytes]):
         super().__init__()
-        self.lengths = [len(x) for x in first], [len(x) for x in second]
-        self.width = len(second)
+        self.tokens = first, second
         self.held = 0
-        self.groups, self.texts, self.pairs, self.counted = [], [], [], {}
+        self.bytes, self.groups, self.texts, self.pairs, self.counted = [], [], [], [], {}
+
+    def __missing__(self, window: bytes) -> int:
+        ids, (own, other), width = array("i", window).tolist(), self.tokens, len(self.tokens[1])
+        at = ids.index(-1)
+        a, b = ids[:at], ids[at + 1:]
+        words, others = [own[x] for x in a], [other[y] for y in b]
+        raw = b"".join(words)
+        self[window] = number = len(self.groups)
+        if words == others:  # cut alike: each token is a group with its counterpart
+            self.texts.append(";".join([f"{x}|{y}" for x, y in zip(a, b)]))
+            self.groups.append(at)
+            self.pairs.append(array("q", [x * width + y for x, y in zip(a, b)]).tobytes())
+        else:
+            groups = self._cut(a, b, words, others)
+            self.texts.append(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]))
+            self.groups.append(len(groups))
+            if len(ids) <= MANY_TOKENS:
+                self.pairs.append(array("q", [x * width + y for a, b in groups for x in a for y in b]).tobytes())
+            else:
+                self.pairs.append(b"")
+                self.counted[number] = links = Counter()
+                for a, b in groups:
+                    for (x, n), (y, m) in product(Counter(a).items(), Counter(b).items()):
+                        links[x * width + y] += n * m
+            if raw != b"".join(others):
+                raw = b""  # never equal to the text
+        self.bytes.append(raw)
+        self.held += len(ids)
+        return number
 
-    def _cut(self, a: tuple, b: tuple) -> Iterator[tuple[tuple, tuple]]:
+    @staticmethod
+    def _cut(a: list[int], b: list[int], words: list[bytes], others: list[bytes]) -> list[tuple[list[int], list[int]]]:
         """Groups between shared ends: the side that is behind takes its next token."""
-        own, other = self.lengths
+        groups = []
         i = k = from_i = from_k = ahead = 0
         while i < len(a) or k < len(b):
             if ahead <= 0:
-                ahead += own[a[i]]
+                ahead += len(words[i])
                 i += 1
             else:
-                ahead -= other[b[k]]
+                ahead -= len(others[k])
                 k += 1
             if not ahead:
-                yield a[from_i:i], b[from_k:k]
+                groups.append((a[from_i:i], b[from_k:k]))
                 from_i, from_k = i, k
-
-    def __missing__(self, window: tuple[tuple, tuple]) -> int:
-        groups, width = list(self._cut(*window)), self.width
-        self[window] = number = len(self.groups)
-        if sum(len(a) * len(b) for a, b in groups) <= MANY_LINKS:
-            self.pairs.append([x * width + y for a, b in groups for x in a for y in b])
-        else:
-            self.pairs.append(())
-            self.counted[number] = links = Counter()
-            for a, b in groups:
-                for (x, n), (y, m) in product(Counter(a).items(), Counter(b).items()):
-                    links[x * width + y] += n * m
-        self.groups.append(len(groups))
-        self.texts.append(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]))
-        self.held += len(window[0]) + len(window[1])
-        return number
+        return groups
 
 
 class Aligner:
@@ -118,24 +133,33 @@ class Aligner:
         none = 0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
         if not text:
             return none
-        raw, ids = f" {text}".encode(), [e(text) for e in self.encoders]
-        a, b = (tuple(x.tolist()) for x in ids)
-        if any(b"".join(map(e.tokens.__getitem__, x)) != raw for e, x in zip(self.encoders, (a, b))):
+        raw, (a, b) = f" {text}".encode(), (e(text) for e in self.encoders)
+        ends_a, ends_b = (n[x].cumsum() for n, x in zip(self.lengths, (a, b)))
+        if not len(raw) == ends_a[-1] == ends_b[-1]:
             return none  # one of them changed the text, so places in it can't be compared
-        ends_a, ends_b = (n[x].cumsum() for n, x in zip(self.lengths, ids))
         other = np.searchsorted(ends_b, ends_a)
         i = np.flatnonzero(ends_b[other] == ends_a)[:-1]
         k = other[i]
-        anchors = self.spaced[0][ids[0][i + 1]] & self.spaced[1][ids[1][k + 1]]
-        cuts_a, cuts_b = ([0, *(x[anchors] + 1).tolist(), len(ids_)] for x, ids_ in zip((i, k), (a, b)))
+        anchors = self.spaced[0][a[i + 1]] & self.spaced[1][b[k + 1]]
+        cuts_a, cuts_b = (np.concatenate(([0], x[anchors] + 1, [len(ids)])) for x, ids in ((i, a), (k, b)))
+        # The ids of both sides, window by window.
+        nth = np.arange(len(cuts_a))
+        ids = np.full(len(a) + len(b) + len(nth) - 1, -1, np.int32)
+        ids[np.arange(len(a)) + np.repeat((cuts_b + nth)[:-1], np.diff(cuts_a))] = a
+        ids[np.arange(len(b)) + np.repeat((cuts_a + nth)[1:], np.diff(cuts_b))] = b
+        packed, cuts = ids.tobytes(), (4 * (cuts_a + cuts_b + nth)).tolist()
         if self.windows.held > REMEMBERED:
             self.windows = Windows(*(e.tokens for e in self.encoders))
         w = self.windows
-        found = [w[a[p:q], b[r:s]] for p, q, r, s in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        links = Counter(chain.from_iterable(map(w.pairs.__getitem__, found)))
-        for x in filter(w.counted.__contains__, found) if w.counted else ():
-            links.update(w.counted[x])
-        pairs, times = np.fromiter(links, np.int64, len(links)), np.fromiter(links.values(), np.int64, len(links))
+        found = [w[packed[start:end]] for start, end in zip(cuts, cuts[1:])]
+        if b"".join(map(w.bytes.__getitem__, found)) != raw:
+            return none
+        pairs, times = np.unique(np.frombuffer(b"".join(map(w.pairs.__getitem__, found)), np.int64), return_counts=True)
+        if w.counted:
+            links = Counter(dict(zip(pairs.tolist(), times.tolist())))
+            for x in filter(w.counted.__contains__, found):
+                links.update(w.counted[x])
+            pairs, times = (np.fromiter(x, np.int64, len(links)) for x in (links, links.values()))
         order = np.argsort(-times, kind="stable")
         return (len(a), len(b), sum(map(w.groups.__getitem__, found)), int(times.sum()),
                 ";".join(map(w.texts.__getitem__, found)), pairs[order], times[order])
