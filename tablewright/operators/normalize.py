@@ -7,9 +7,13 @@ aggregate across rows, always with map-side partial aggregation."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from ..functions.casts import malformed, strict_date, strict_int
 from ..functions.lists import list_items, rollup, tagged_items
 from .keys import next_keys
 
+# Rows that the dependency searches compare with one another inside a partition.
+SEARCH_BLOCK = 10_000
+
 
 def explode_lists(df: DataFrame, key: str, lists: list[str]) -> DataFrame:
     """Lateral join of each row to its list items, all lists in one pass:
@@ -171,16 +178,52 @@ def _value_codes(df: DataFrame, columns: list[str]) -> tuple[list[Column], bool]
     return [F.col(c).cast("string") for c in columns], False
 
 
-def _dependencies_held(coded: DataFrame, columns: list[str], lhs_sets: list[tuple[str, ...]],
-                       width: int, never_null: bool) -> dict[tuple[str, ...], set[str]]:
-    """For each candidate X, the columns A with X -> A.  Each row is expanded
-    once into one row per X (its codes as the grouping key), then one
+def _undisproved(df: DataFrame, columns: list[str],
+                 lhs_sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], set[str]]:
+    """For each candidate X, the columns A for which no block of rows has two rows that
+    agree on X and differ in A.  Every partition looks at its own rows, block by block, and
+    only drops what they disprove, so nothing but a few pairs (X, A) is shuffled and only
+    what is left needs a test over the whole table."""
+    places = [[columns.index(c) for c in s] for s in lhs_sets]
+
+    def disprove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = {x: [a for a in range(len(columns)) if a not in place] for x, place in enumerate(places)}
+        out = []
+        for batch in batches:
+            for start in range(0, batch.num_rows, SEARCH_BLOCK):
+                block = batch.slice(start, SEARCH_BLOCK)
+                codes = np.column_stack([pc.dictionary_encode(c, null_encoding="encode").indices.to_numpy()
+                                         for c in block.columns]).astype(np.int64)
+                for x in [x for x, rest in left.items() if rest]:
+                    key = codes[:, places[x][0]]
+                    for p in places[x][1:]:
+                        key = key * len(codes) + codes[:, p]
+                    order = np.argsort(key)
+                    alike = np.flatnonzero(key[order[1:]] == key[order[:-1]])
+                    differs = (codes[order[alike]] != codes[order[alike + 1]]).any(axis=0)
+                    out += [(x, a) for a in left[x] if differs[a]]
+                    left[x] = [a for a in left[x] if not differs[a]]
+        yield pa.RecordBatch.from_arrays([pa.array([v[i] for v in out], pa.int32()) for i in (0, 1)], ["x", "a"])
+
+    left = {s: set(columns) - set(s) for s in lhs_sets}
+    for r in df.select(*columns).mapInArrow(disprove, "x int, a int").distinct().collect():
+        left[lhs_sets[r.x]].discard(columns[r.a])
+    return left
+
+
+def _dependencies_held(coded: DataFrame, wanted: dict[tuple[str, ...], set[str]],
+                       never_null: bool) -> dict[tuple[str, ...], set[str]]:
+    """Which of the ``wanted`` columns A each candidate X determines.  Each row is
+    expanded once into one row per X (its codes as the grouping key), then one
     aggregation computes, per (X, value) group and column A, whether all A
     values agree: min = max and no mix of NULL and non-NULL.  Only one verdict
-    row per X reaches the driver."""
+    row per X reaches the driver.  In a table without rows X determines every A."""
+    lhs_sets = [s for s in wanted if wanted[s]]
     if not lhs_sets:
         return {}
-    key_type = coded.schema[columns[0]].dataType.simpleString()
+    width = max(map(len, lhs_sets))
+    columns = [c for c in coded.columns if any(c in wanted[s] for s in lhs_sets)]
+    key_type = coded.schema[0].dataType.simpleString()
     entries = []
     for i, s in enumerate(lhs_sets):
         keys = [F.col(c) for c in s] + [F.lit(None).cast(key_type)] * (width - len(s))
@@ -201,35 +244,28 @@ def _dependencies_held(coded: DataFrame, columns: list[str], lhs_sets: list[tupl
                   ((F.col(f"{c}__cnt") == F.col("_n")) &
                    (F.col(f"{c}__min") == F.col(f"{c}__max")))).alias(c) for c in columns]
     holds = groups.select("x", *agree).groupBy("x").agg(*[F.bool_and(c).alias(c) for c in columns])
-    return {lhs_sets[r["x"]]: {c for c in columns if r[c] and c not in lhs_sets[r["x"]]}
-            for r in holds.collect()}
+    verdicts = {lhs_sets[r["x"]]: r for r in holds.collect()}
+    return {s: {c for c in wanted[s] if s not in verdicts or verdicts[s][c]} for s in lhs_sets}
 
 
 def functional_dependencies(df: DataFrame, columns: list[str], max_lhs: int = 2) -> DataFrame:
-    """Every minimal X -> A with 1 or 2 columns in X (NULL equal to NULL).
-
-    Values are first replaced by exact compact codes.  A pass over single
-    columns finds every A -> B; the pass over column pairs then skips pairs
-    that cannot give a minimal dependency (a pair holding a column that
-    already determines every other column, or whose two columns already
-    determine everything left), which removes most of the expansion when the
-    table has key columns."""
-    codes, never_null = _value_codes(df, columns)
-    coded = df.select(*[code.alias(c) for code, c in zip(codes, columns)])
-    singles = [(c,) for c in columns]
-    held = _dependencies_held(coded, columns, singles, 1, never_null)
-    found = [(s[0], a) for s in singles for a in sorted(held.get(s, ()), key=columns.index)]
-    if max_lhs >= 2:
-        pairs = []
-        for s in combinations(columns, 2):
-            covered = held[(s[0],)] | held[(s[1],)] | set(s)
-            if len(covered) < len(columns):
-                pairs.append(s)
-        held2 = _dependencies_held(coded, columns, pairs, 2, never_null)
-        for s in pairs:
-            for a in sorted(held2.get(s, ()), key=columns.index):
-                if not any(a in held[(c,)] for c in s):
-                    found.append((",".join(s), a))
+    """Every minimal X -> A with 1 or 2 columns in X (NULL equal to NULL).  A table
+    without rows has every A -> B.
+
+    Most candidates are disproved inside the partitions.  The values of the columns
+    left are replaced by exact compact codes for the tests over the whole table: of
+    single columns first, then of pairs, for what neither of their columns determines."""
+    sets = [s for k in range(1, max_lhs + 1) for s in combinations(columns, k)]
+    left = _undisproved(df, columns, sets)
+    used = [c for c in columns if any(rest and (c in s or c in rest) for s, rest in left.items())]
+    if not used:
+        return df.sparkSession.createDataFrame([], "lhs string, rhs string")
+    codes, never_null = _value_codes(df, used)
+    coded = df.select(*[code.alias(c) for code, c in zip(codes, used)])
+    held = _dependencies_held(coded, {s: left[s] for s in sets if len(s) == 1}, never_null)
+    pairs = {s: left[s] - held.get((s[0],), set()) - held.get((s[1],), set()) for s in sets if len(s) == 2}
+    held |= _dependencies_held(coded, pairs, never_null)
+    found = [(",".join(s), a) for s in sets for a in columns if a in held.get(s, ())]
     return df.sparkSession.createDataFrame(found, "lhs string, rhs string")
 
 
@@ -240,8 +276,14 @@ def _null_safe_text(c: str) -> Column:
 def candidate_keys(df: DataFrame, columns: list[str], max_size: int = 3) -> DataFrame:
     """Minimal column sets (up to ``max_size``) on which no two distinct rows
     agree (NULL equal to NULL), with has_nulls when a row has NULL in the set.
-    One expansion and one aggregation over the distinct rows."""
+    Sets disproved inside a partition are dropped first; one expansion and one
+    aggregation over the distinct rows test the others.  In a table without rows
+    every column is a key."""
     sets = [s for k in range(1, max_size + 1) for s in combinations(columns, k)]
+    left = _undisproved(df, columns, sets)
+    sets = [s for s in sets if len(left[s]) + len(s) == len(columns)]
+    if not sets:
+        return df.sparkSession.createDataFrame([], "columns string, has_nulls boolean")
     rows = df.select(*columns).distinct()
     entries = []
     for i, s in enumerate(sets):
@@ -255,7 +297,8 @@ def candidate_keys(df: DataFrame, columns: list[str], max_size: int = 3) -> Data
     verdict = (per_value.groupBy("x")
                .agg(F.max("n").alias("max_n"), F.max("has_null").alias("has_nulls"))
                .collect())  # one row per candidate set
-    is_key = {sets[r["x"]]: bool(r["has_nulls"]) for r in verdict if r["max_n"] <= 1}
+    is_key = {sets[r["x"]]: bool(r["has_nulls"]) for r in verdict if r["max_n"] <= 1} if verdict \
+        else dict.fromkeys(sets, False)
     minimal = [s for s in sets if s in is_key
                and not any(set(t) < set(s) for t in is_key)]
     spark = df.sparkSession

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from tablewright.operators import normalize as N
 from tablewright.plans import catalog as P
 from tablewright.tables import CATALOG_COLUMNS
 
@@ -66,6 +67,19 @@ def test_candidate_keys(spark, folder):
     assert got == want
 
 
+def test_searches_over_many_partitions(spark):
+    """Conflicts between rows of different partitions count too, and an empty table has a result."""
+    rows = [(i, i % 50, (i % 50) * 2 if i != 777 else -1, None if i % 3 else "x") for i in range(1000)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d string").repartition(40, "a")
+    found = {tuple(r) for r in N.functional_dependencies(df, df.columns).collect()}
+    # Row 777 is alone with its c, but not with its b.
+    assert found == {("a", "b"), ("a", "c"), ("a", "d"), ("c", "b")}
+    assert [tuple(r) for r in N.candidate_keys(df.unionByName(df), df.columns).collect()] == [("a", False)]
+    none = df.limit(0)
+    assert N.functional_dependencies(none, df.columns).count() == 12
+    assert sorted(tuple(r) for r in N.candidate_keys(none, df.columns).collect()) == [(c, False) for c in "abcd"]
+
+
 def _fold(s):
     return re.sub(r"\s+", " ", unicodedata.normalize("NFC", s).casefold())
 
@@ -109,7 +123,6 @@ def test_director_merge_plan(spark, folder):
 
 def test_dimension_grows_without_changing_ids(spark):
     from pyspark.sql import functions as F
-    from tablewright.operators import normalize as N
     catalog = spark.read.parquet(data_dir("sf0.01") + "/movie_catalog.parquet")
     # The catalogue as it stood earlier: the movies that arrived first.
     median = catalog.approxQuantile("movie_id", [0.5], 0.0)[0]
