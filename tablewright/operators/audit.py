@@ -4,12 +4,14 @@ replayable onto the starting table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.images import JSON_OPTIONS
-from ..session import checkpoint_dir, path_exists
+from ..session import path_exists
 from .keys import dense_sequence
 
 LOG_COLUMNS = ["log_id", "operation", "old_data", "new_data", "date_time"]
@@ -36,35 +38,52 @@ def number_records(records: DataFrame, order: list[Column | str], start: int = 1
 
 def append_audit(records: DataFrame, log_path: str, order: list[Column | str],
                  batch: str, at: Column | None = None) -> DataFrame:
-    """Append numbered records to the log stored at ``log_path`` (partitioned by
-    ``batch``), continuing from the highest stored id.  A batch written again
-    replaces its own records and keeps their ids, whatever was appended since,
-    unless it now has more or fewer records: then it is numbered anew at the
-    end.  Returns the rows of these batches."""
-    spark = records.sparkSession
-    checkpoint_dir(spark)
-    if path_exists(spark, log_path):
-        records = records.checkpoint(eager=True)  # counted, numbered and written below
-        stored = spark.read.schema(records.select(batch).schema.add("log_id", T.LongType())) \
-            .parquet(log_path)
-        held = stored.groupBy(batch).agg(F.min("log_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        same = (records.groupBy(batch).agg(F.count(F.lit(1)).alias("_n"))
-                .join(held, [batch, "_n"]).select(batch, "_first"))
-        high = stored.agg(F.max("log_id")).collect()[0][0] or 0
-        fresh = number_records(records.join(same, batch, "left_anti"), order, high + 1, at)
-        # A batch's ids follow one another, so its first id and the place in it give each.
-        again = number_records(records.join(same, batch), [batch, *order], 0, at)
-        begins = again.groupBy(batch).agg(F.min("log_id").alias("_begin"))
-        again = again.join(begins, batch).withColumn("log_id", F.col("_first") + F.col("log_id") - F.col("_begin"))
-        # The write below replaces files that the numbers were read from.
-        numbered = fresh.unionByName(again.select(fresh.columns)).checkpoint(eager=True)
-    else:
-        numbered = number_records(records, order, 1, at)
-    numbered = numbered.select(*LOG_COLUMNS, batch)
-    (numbered.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(batch).parquet(log_path))
-    stored = spark.read.schema(numbered.schema).parquet(log_path)
-    return stored.join(records.select(batch).distinct(), batch, "left_semi").select(*LOG_COLUMNS)
+    """Append the records of one or more transactions, told apart by ``batch``, to the log
+    stored at ``log_path``, with ids that continue from the highest one given.  ``order``
+    keeps a transaction's records together.
+
+    A transaction written again replaces its own records and keeps their ids and time,
+    whatever was appended since, unless it now has more or fewer records: then it comes
+    anew at the end.  The records go to a new folder first.  One file that lists their
+    transactions then makes them current, all at once, so a job that stops before leaves
+    the log as it was.  Returns the records of these transactions."""
+    spark, listing = records.sparkSession, f"{log_path}/transactions"
+    numbered = number_records(records, order, 1, at)
+    version = 1
+    if path_exists(spark, listing):
+        known = spark.read.parquet(listing)
+        last = known.agg(F.max("version"), F.max(F.col("first_id") + F.col("n"))).first()
+        version = (last[0] or 0) + 1
+        sizes = numbered.groupBy(batch).agg(F.min("log_id").alias("_begin"), F.count(F.lit(1)).alias("n"))
+        same = sizes.join(_current_transactions(known, batch), [batch, "n"]).select(batch, "_begin", "first_id", "_time")
+        again = numbered.join(same, batch).withColumns({
+            "log_id": F.col("first_id") + F.col("log_id") - F.col("_begin"), "date_time": F.col("_time")})
+        fresh = number_records(numbered.join(same, batch, "left_anti").drop("log_id", "date_time"),
+                               order, last[1] or 1, at)
+        numbered = fresh.select(*LOG_COLUMNS, batch).unionByName(again.select(*LOG_COLUMNS, batch))
+    run = "r" + uuid.uuid4().hex[:12]
+    folder = f"{log_path}/records/run={run}"
+    numbered.select(*LOG_COLUMNS, batch).write.parquet(folder)
+    written = spark.read.schema(numbered.select(*LOG_COLUMNS, batch).schema).parquet(folder)
+    (written.groupBy(batch).agg(F.min("log_id").alias("first_id"), F.count(F.lit(1)).alias("n"),
+                                F.min("date_time").alias("date_time"))
+     .withColumns({"run": F.lit(run), "version": F.lit(version)})
+     .repartition(1).write.mode("append").parquet(listing))
+    return written.select(*LOG_COLUMNS)
+
+
+def _current_transactions(known: DataFrame, batch: str) -> DataFrame:
+    """The last listing of each transaction: (batch, first_id, n, _time, run)."""
+    return (known.groupBy(batch).agg(F.max_by(F.struct("first_id", "n", F.col("date_time").alias("_time"), "run"),
+                                              "version").alias("t")).select(batch, "t.*"))
+
+
+def stored_audit(spark: SparkSession, log_path: str, batch: str) -> DataFrame:
+    """The whole log that ``append_audit`` keeps at ``log_path``, without records that a
+    later writing of their transaction replaced."""
+    current = _current_transactions(spark.read.parquet(f"{log_path}/transactions"), batch)
+    return (spark.read.parquet(f"{log_path}/records").join(current.select(batch, "run"), [batch, "run"], "left_semi")
+            .select(*LOG_COLUMNS))
 
 
 def replay(start: DataFrame, log: DataFrame, key: str) -> DataFrame:

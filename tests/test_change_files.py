@@ -10,6 +10,7 @@ import pytest
 from tablewright.operators.audit import replay
 from tablewright.plans import change_files as P
 from tablewright.plans import reloads as R
+from tablewright.operators.audit import stored_audit
 from tablewright.plans.renters import stored_log
 from tablewright.session import job_dir
 from tablewright.tables import CATALOG_COLUMNS, RENTER_COLUMNS, read_table
@@ -72,7 +73,7 @@ def test_change_files_match_one_by_one(spark, folder):
             repr((r.batch_id, r.line_no, r.operation, _image(r.old_data), _image(r.new_data))) for r in got)
     written = spark.read.parquet(job_dir(spark, "renter_change_files") + "/renter_accounts")
     assert sorted(map(repr, table)) == sorted(repr(tuple(r)) for r in written.collect())
-    log = spark.read.parquet(stored_log(spark, data_dir(folder), "renter_change_files"))
+    log = stored_audit(spark, stored_log(spark, data_dir(folder), "renter_change_files"), "batch_id")
     assert sorted(r.log_id for r in log.collect()) == list(range(1, len(records) + 1))
     start = read_table(spark, data_dir(folder), "renter_accounts").select(*RENTER_COLUMNS)
     assert rows_of(replay(start, log, "customer_id")) == rows_of(written)

@@ -234,6 +234,37 @@ def test_rewritten_batch_keeps_its_ids(spark, tmp_path):
     assert append(2, ["c"]) == {"c": 3}
     assert append(1, ["a", "x"]) == {"a": 1, "x": 2}
     assert append(1, ["a", "x", "y"]) == {"a": 4, "x": 5, "y": 6}
+    stored = A.stored_audit(spark, log, "step").collect()
+    assert {r.new_data: r.log_id for r in stored} == {"c": 3, "a": 4, "x": 5, "y": 6} and len(stored) == 4
+
+
+def test_times_never_run_back_when_a_transaction_is_written_again(spark, tmp_path):
+    log = str(tmp_path / "log")
+
+    def append(*batches):
+        rows = spark.createDataFrame([(b, "INSERT", None, f"{b}{n}") for b in batches for n in "ab"],
+                                     "step bigint, operation string, old_data string, new_data string")
+        A.append_audit(rows, log, ["step", "new_data"], "step")
+        return sorted((r.log_id, r.date_time, r.new_data) for r in A.stored_audit(spark, log, "step").collect())
+
+    append(1)
+    before = append(2, 3)
+    assert [r[0] for r in before] == [1, 2, 3, 4, 5, 6] and len({r[1] for r in before}) == 2
+    assert append(1) == before and append(3) == before
+    grown = append(2, 4)
+    assert grown[:6] == before and [r[0] for r in grown[6:]] == [7, 8]
+    assert [r[1] for r in grown] == sorted(r[1] for r in grown)
+
+
+def test_stopped_append_leaves_the_log_as_it_was(spark, tmp_path):
+    log = str(tmp_path / "log")
+    rows = spark.createDataFrame([(1, "INSERT", None, "a")],
+                                 "step bigint, operation string, old_data string, new_data string")
+    A.append_audit(rows, log, ["step"], "step")
+    before = rows_of(A.stored_audit(spark, log, "step"))
+    # Records written, but the job ended before it listed their transaction.
+    spark.read.parquet(log + "/records").drop("run").write.parquet(log + "/records/run=rstopped")
+    assert rows_of(A.stored_audit(spark, log, "step")) == before
 
 
 def test_replay_deletes_rows_without_key(spark, tmp_path):
