@@ -5,8 +5,11 @@ directors) and its CSV export."""
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.casts import strict_date, strict_int
 from ..functions.lists import list_items, rollup
@@ -408,17 +411,28 @@ def load_rentals(current: DataFrame, renters: DataFrame, movies: DataFrame,
             flagged.filter(F.col("reason").isNotNull()))
 
 
+def stored_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The declared rental table that the loads of ``base_dir`` maintain, with ``added_by``:
+    the job that added a row."""
+    schema = T.StructType([*MOVIE_RENTAL.schema.fields, T.StructField("added_by", T.StringType())])
+    return spark.read.schema(schema).parquet(rental_table_path(spark, base_dir))
+
+
+def rental_table_path(spark: SparkSession, base_dir: str) -> str:
+    return job_dir(spark, "rental_records_load") + f"/of-{crc32(base_dir.rstrip('/').encode()):08x}/movie_rental"
+
+
 def rental_records_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load current rentals into the declared rental table; rows breaking its
-    constraints are written to a quarantine with the broken constraint."""
+    """Load current rentals into the declared rental table, in place of all that it holds;
+    rows breaking its constraints are written to a quarantine with the broken constraint."""
     checkpoint_dir(spark)
     current = L.current_state(_ledger(spark, base_dir)).checkpoint(eager=True)
     loaded, rejected = load_rentals(current, read_table(spark, base_dir, "renter_accounts"),
                                     read_table(spark, base_dir, "movie_catalog"))
-    root = job_dir(spark, "rental_records_load")
-    rejected.write.mode("overwrite").parquet(root + "/movie_rental_quarantine")
-    loaded.write.mode("overwrite").parquet(root + "/movie_rental")
-    return spark.read.parquet(root + "/movie_rental")
+    rejected.write.mode("overwrite").parquet(job_dir(spark, "rental_records_load") + "/movie_rental_quarantine")
+    (loaded.withColumn("added_by", F.lit("ledger")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("added_by").parquet(rental_table_path(spark, base_dir)))
+    return stored_rentals(spark, base_dir).filter(F.col("added_by") == "ledger").drop("added_by")
 
 
 def rental_schema_validation(spark: SparkSession, base_dir: str) -> DataFrame:

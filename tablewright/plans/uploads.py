@@ -19,13 +19,13 @@ from ..operators import mutate as M
 from ..operators import normalize as N
 from ..operators.audit import audit_records
 from ..operators.keys import dense_sequence
-from ..session import checkpoint_dir, job_dir, path_exists
+from ..session import checkpoint_dir, job_dir, path_exists, written_after
 from ..sources.csvtext import (fixed_layout_records, header_columns, import_summary,
                                imported_cells, loaded_value)
 from ..tables import (CATALOG_COLUMNS, RENTAL_COLUMNS, RENTAL_STATUS_DEFAULT, RENTAL_STATUSES,
                       RENTER_COLUMNS, read_table)
 from . import catalog as CAT
-from .rentals import load_rentals, rental_records_load
+from .rentals import load_rentals, rental_records_load, rental_table_path, stored_rentals
 from .renters import KEY
 
 #: The renter columns that the sites' own tables are read for.
@@ -255,7 +255,10 @@ def store_rentals_insert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert the rentals of the stores' extract files into the rental table: each gets the
     next serial rental_id whatever its file says, and status 'rented' if it has none.
     Rows breaking a constraint go to a quarantine that names it.  Returns the inserted rows:
-    (file_id, record_no, rental columns...)."""
+    (file_id, record_no, rental columns...).
+
+    The table is loaded first only if that was not done since its inputs changed.  The rows
+    are appended beside those it holds; a rerun replaces its own rows and no others."""
     checkpoint_dir(spark)
     dates = {c: strict_date(F.trim(c)) for c in ("rental_date", "due_date", "return_date")}
     staged = csv_load_like(spark, base_dir)
@@ -266,13 +269,15 @@ def store_rentals_insert(spark: SparkSession, base_dir: str) -> DataFrame:
         "broken", F.when(~F.col("status").isin(RENTAL_STATUSES), F.lit("status domain")))).checkpoint()
     fit, rejected = load_rentals(typed, read_table(spark, base_dir, "renter_accounts"),
                                  read_table(spark, base_dir, "movie_catalog"), ["file_id", "record_no"], "broken")
-    stored = rental_records_load(spark, base_dir)
-    high = stored.agg(F.max("rental_id")).first()[0] or 0
+    path = rental_table_path(spark, base_dir)
+    if not written_after(spark, path, [f"{base_dir.rstrip('/')}/{t}.parquet" for t in
+                                       ("rental_ledger", "renter_accounts", "movie_catalog")]):
+        rental_records_load(spark, base_dir)
+    high = stored_rentals(spark, base_dir).filter(F.col("added_by") != "stores").agg(F.max("rental_id")).first()[0] or 0
     place = ["file_id", "record_no"]
     added = dense_sequence(fit.drop("rental_id"), place, "rental_id", high + 1).select(*place, *RENTAL_COLUMNS)
-    root = job_dir(spark, "store_rentals_insert")
-    rejected.write.mode("overwrite").parquet(root + "/movie_rental_quarantine")
-    stored.unionByName(added.select(*RENTAL_COLUMNS)).write.mode("overwrite").parquet(root + "/movie_rental")
+    rejected.write.mode("overwrite").parquet(job_dir(spark, "store_rentals_insert") + "/movie_rental_quarantine")
+    added.select(*RENTAL_COLUMNS).write.mode("overwrite").parquet(path + "/added_by=stores")
     return added
 
 

@@ -70,6 +70,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def written_after(spark: SparkSession, path: str, inputs: list[str]) -> bool:
+    """Whether the job output at ``path`` is complete and younger than every input."""
+    marker = path + "/_SUCCESS"
+    if not path_exists(spark, marker):
+        return False
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    times = []
+    for p in (marker, *inputs):
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+        times.append(hadoop_path.getFileSystem(conf).getFileStatus(hadoop_path).getModificationTime())
+    return times[0] > max(times[1:])
+
+
 def file_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible files in a folder; none if there is no such folder."""
     if not path_exists(spark, path):

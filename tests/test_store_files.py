@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from tablewright.plans import uploads as P
-from tablewright.plans.rentals import rental_records_load
+from tablewright.plans.rentals import rental_records_load, stored_rentals
 from tablewright.session import job_dir
 from tablewright.tables import CATALOG_COLUMNS, RENTAL_STATUSES, RENTER_COLUMNS
 
@@ -103,8 +103,11 @@ def test_store_rentals_insert(spark, folder):
     added = P.store_rentals_insert(spark, data_dir(folder))
     assert rows_of(added.drop("rental_id")) == rows_of(spark.createDataFrame(want, added.drop("rental_id").schema))
     assert sorted(r.rental_id for r in added.collect()) == list(range(high + 1, high + 1 + len(want)))
-    root = job_dir(spark, "store_rentals_insert")
-    assert spark.read.parquet(root + "/movie_rental").count() == n + len(want)
-    rejected = spark.read.parquet(root + "/movie_rental_quarantine")
+    assert stored_rentals(spark, data_dir(folder)).count() == n + len(want)
+    # Again: the loaded rows stay in the same files, and the stores' rows come once.
+    again = P.store_rentals_insert(spark, data_dir(folder))
+    assert rows_of(again) == rows_of(added) and before.count() == n
+    assert stored_rentals(spark, data_dir(folder)).count() == n + len(want)
+    rejected = spark.read.parquet(job_dir(spark, "store_rentals_insert") + "/movie_rental_quarantine")
     assert rejected.count() == P.csv_load_like(spark, data_dir(folder)).count() - len(want)
     assert rejected.filter("reason IS NULL").isEmpty()
