@@ -88,16 +88,22 @@ def delete(target: DataFrame, predicate: Column) -> Mutation:
     return Mutation(target.filter(~hit), changes)
 
 
+def bind_by_position(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Rows under the names and types of the target's columns, NULL in those they lack."""
+    cols = target.columns
+    return source.select(*[F.col(s).cast(target.schema[c].dataType).alias(c)
+                           for s, c in zip(source.columns, cols)],
+                         *[F.lit(None).cast(target.schema[c].dataType).alias(c)
+                           for c in cols[len(source.columns):]])
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str) -> Mutation:
     """One keyed merge: source rows whose non-null key matches a target row
     overwrite every other column (NULLs included, even if nothing differs);
     other source rows, NULL keys included, are appended.  Source columns bind
     by position.  A repeated non-null source key is an error."""
     cols = target.columns
-    src = source.select(*[F.col(s).cast(target.schema[c].dataType).alias(c)
-                          for s, c in zip(source.columns, cols)],
-                        *[F.lit(None).cast(target.schema[c].dataType).alias(c)
-                          for c in cols[len(source.columns):]])
+    src = bind_by_position(source, target)
     dup = (src.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").take(1))
     if dup:
         raise ConstraintViolation(f"repeated key {dup[0][key]} in upsert source")

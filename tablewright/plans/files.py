@@ -4,11 +4,14 @@ re-import of a name replaces the whole table.  A file may be of any size."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.audit import append_audit, audit_records
 from ..operators.constraints import ConstraintViolation
-from ..operators.mutate import upsert
+from ..operators.stored import table_columns, upsert_table
 from ..sources.csvrecords import columns_by_position, csv_records, read_csv_records, record_cells, summarize
 from ..sources.csvtext import bad_id
 from .uploads import folder_import_status, store_tables
@@ -29,25 +32,27 @@ def import_csv_path(spark: SparkSession, path: str, store: str | None = None) ->
     return status.select("file_name", "table_name", "status", "row_count", "schema")
 
 
-def upsert_csv_path(spark: SparkSession, path: str, table: str) -> DataFrame | None:
+def upsert_csv_path(spark: SparkSession, path: str, table: str, log: str | None = None) -> DataFrame | None:
     """Upsert one CSV file into a table of the session's catalogue, whose first column is
     its key; fields bind by position.  The file is validated first, and one that fails or
     is wider than the table raises ``ConstraintViolation``.  If there is no such table,
-    nothing is written and the result is None, else the change set."""
+    nothing is written and the result is None, else the change set.  A table made by
+    ``create_keyed_table`` is rewritten only where the file touches it.  With ``log``, the
+    changes are appended to the audit log kept there, as one transaction."""
     listed, records = read_csv_records(spark, path)
     files = summarize(listed, records).select("reason", F.size("names").alias("width")).take(2)
     if len(files) != 1 or files[0].reason:
         raise ConstraintViolation(f"{path}: {files[0].reason if len(files) == 1 else 'not one file'}")
     if not spark.catalog.tableExists(table):
         return None
-    target = spark.table(table)
-    if files[0].width > len(target.columns):
+    columns = table_columns(spark, table)
+    if files[0].width > len(columns):
         raise ConstraintViolation(f"{path} has more columns than {table}")
-    key = target.columns[0]
-    rows = columns_by_position(records, [(c, "bigint" if c == key else "string") for c in target.columns])
-    change = upsert(target, rows.drop("file_id", "record_no"), key)
-    changes, after = change.changes.checkpoint(), change.table.checkpoint()  # the write replaces what they read
-    after.write.insertInto(table, overwrite=True)
+    rows = columns_by_position(records, [(c, "string" if n else "bigint") for n, c in enumerate(columns)])
+    changes = upsert_table(rows.drop("file_id", "record_no"), table)
+    if log is not None:
+        records = audit_records(changes).withColumn("transaction", F.lit(f"{table} {uuid.uuid4()}"))
+        append_audit(records, log, ["new_data"], "transaction")
     return changes
 
 
