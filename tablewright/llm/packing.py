@@ -93,10 +93,10 @@ def place(docs: Iterator, length: int, n_open: int, gap: int) -> Iterator[Window
     yield from (w for w in windows if w.used)
 
 
-def _rows(window: Window, number: int, schema: pa.Schema, keep_ids: bool) -> Iterator[tuple]:
+def _rows(window: Window, number: int, is_open: bool, keep_ids: bool) -> Iterator[tuple]:
     for doc, start, ids, total, offset in window.pieces:
         raw = np.ascontiguousarray(ids, "<u4").tobytes()
-        yield doc, start, len(ids), zlib.crc32(raw), total, number, offset, raw if keep_ids else None
+        yield doc, start, len(ids), zlib.crc32(raw), total, number, offset, raw if keep_ids or is_open else None, is_open
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -104,10 +104,11 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = 2048, n_open: int = 32, gap: int = 8,
-         merge: int = 64) -> DataFrame:
+         merge: int = 64, keep_ids: bool = False) -> DataFrame:
     """Pieces of documents in windows of ``length`` tokens: (doc_id, start, length,
     ids_crc32, doc_tokens, sequence_id, offset), where start counts the document's
-    tokens before the piece and offset those before it in its window.
+    tokens before the piece and offset those before it in its window.  With ``keep_ids``,
+    ``ids`` holds the piece's tokens, as little-endian unsigned 32-bit numbers.
 
     Every document ends with token 1, so null and empty texts are one token; repeated
     rows are packed each time.  A partition keeps ``n_open`` windows open.  Those left
@@ -118,11 +119,11 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, n_open: int = 32,
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     key = docs.schema["doc_id"].dataType.simpleString()
-    wanted = f"doc_id {key}, {PIECES}, ids binary"
+    wanted = f"doc_id {key}, {PIECES}, ids binary, is_open boolean"
 
     def schema_of(table) -> pa.Schema:
         return pa.schema([("doc_id", table.schema.field("doc_id").type), *((x.split()[0], pa.int64()) for x in PIECES.split(", ")),
-                          ("ids", pa.binary())])
+                          ("ids", pa.binary()), ("is_open", pa.bool_())])
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, schema, out = Encoder(tokenizer), None, []
@@ -136,7 +137,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, n_open: int = 32,
 
         number = TaskContext.get().partitionId() << SHIFT
         for number, window in enumerate(place(ids(), length, n_open, gap), number):
-            out += _rows(window, number, schema, length - window.used > gap)
+            out += _rows(window, number, length - window.used > gap, keep_ids)
             if len(out) >= 5000:
                 yield _batch(out, schema)
                 out = []
@@ -153,7 +154,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, n_open: int = 32,
             ids, at = np.frombuffer(row["ids"], "<u4"), 0
             while at < len(ids):
                 if not room:
-                    out += _rows(window, number, schema, False)
+                    out += _rows(window, number, False, keep_ids)
                     number += 1
                     room = length if left >= length else 1 << left.bit_length() - 1
                     left -= room
@@ -162,13 +163,13 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, n_open: int = 32,
                 window.add(row["doc_id"], row["start"] + at, part, row["doc_tokens"])
                 at += len(part)
                 room -= len(part)
-        out += _rows(window, number, schema, False)
+        out += _rows(window, number, False, keep_ids)
         return pa.Table.from_batches([_batch(out, schema)])
 
     made = docs.mapInArrow(first, wanted).checkpoint()
-    open_ = made.where("ids is not null").withColumn("part", (F.shiftright("sequence_id", SHIFT) / merge).cast("long"))
+    open_ = made.where("is_open").withColumn("part", (F.shiftright("sequence_id", SHIFT) / merge).cast("long"))
     merged = open_.groupBy("part").applyInArrow(rest, wanted)
-    return made.where("ids is null").union(merged).drop("ids")
+    return made.where("not is_open").union(merged).drop("is_open", *([] if keep_ids else ["ids"]))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

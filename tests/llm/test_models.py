@@ -54,7 +54,7 @@ def test_packing_round_trip(spark):
     own = Tokenizer.from_file(path)
     texts = [PROSE(RNG.choice([1, 30, 200, 2500])) for _ in range(90)] + ["", None, "a <|endoftext|> b", "é\n\n  x\t", "z" * 9000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, start int").repartition(3)
-    pieces = packing.pack(docs, path, merge=2).collect()
+    pieces = packing.pack(docs, path, merge=2, keep_ids=True).collect()
     by_doc, windows = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -62,7 +62,8 @@ def test_packing_round_trip(spark):
     for i, text in enumerate(texts):
         ids, at = np.array([*own.encode(text or "", add_special_tokens=False).ids, 1], "<u4"), 0
         for p in sorted(by_doc[i], key=lambda p: p.start):
-            assert p.start == at and p.doc_tokens == len(ids) and p.ids_crc32 == zlib.crc32(ids[at:at + p.length].tobytes())
+            assert p.start == at and p.doc_tokens == len(ids) and p.ids_crc32 == zlib.crc32(p.ids)
+            assert bytes(p.ids) == ids[at:at + p.length].tobytes()
             at += p.length
         assert at == len(ids)
     padding = Counter()
