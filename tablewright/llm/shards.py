@@ -45,8 +45,10 @@ def balanced_shards(rows: DataFrame, shards: int, rounds: int = 4, slack: float
     by shard before they meet their rows, so a hub of any size is one row per shard.  The
     driver sees one number per shard."""
     checkpoint_dir(rows.sparkSession)
-    own = [c for c in rows.columns if c not in ("shard", "slot")]
-    now = rows.select(*own, F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")).checkpoint()
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    own = ["row", "hub", "rest"]  # other columns wait in a struct, whatever their names
+    rest = F.struct(*(c for c in kept if c not in own[:2])).alias("rest")
+    now = rows.select("row", "hub", rest, F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")).checkpoint()
     total = now.count()
     room_for = slack * total / shards
 
@@ -85,7 +87,8 @@ def balanced_shards(rows: DataFrame, shards: int, rounds: int = 4, slack: float
     to = F.size(F.filter(F.array(*(F.lit(b).cast("long") for b in begins[1:])), lambda b: b <= F.col("place")))
     moved = moved.withColumn("to", to).select(
         *own, F.col("to").alias("shard"), (F.col("place") - _lookup(begins, F.col("to")) + _lookup(sizes, F.col("to"))).alias("slot"))
-    return placed.where(~over).select(*own, "shard", "slot").union(moved)
+    return placed.where(~over).select(*own, "shard", "slot").union(moved).select(
+        *(c if c in own[:2] else F.col("rest").getField(c).alias(c) for c in kept), "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataFrame:

@@ -47,6 +47,11 @@ def test_shards_are_even_and_keep_groups(spark):
     small = [len(s) for h, s in hubs.items() if h not in (None, b"big")]
     assert sum(n == 1 for n in small) > 0.6 * len(small)
     assert shards.balanced_shards(spark.createDataFrame([], "row long, hub binary"), 7).count() == 0
+    names = ["to", "links", "held", "rest", "place", "all"]  # also used inside
+    clash = spark.createDataFrame([(i, b"h", *range(i, i + 6)) for i in range(20)], f"row long, hub binary, {', '.join(f'{n} int' for n in names)}")
+    placed = shards.balanced_shards(clash, 3)
+    assert placed.columns == ["row", "hub", *names, "shard", "slot"]
+    assert sorted(tuple(r)[2:8] for r in placed.collect()) == [tuple(range(i, i + 6)) for i in range(20)]
 
 
 def test_packing_round_trip(spark):
