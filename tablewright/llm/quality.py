@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.samples import labelled_sample, sigmoid, step
+from tablewright.llm.samples import labelled_sample, learn_all, sigmoid, step
 from tablewright.tables import read_table
 
 DIM, FILTERS, HIDDEN = 8, 32, 16
@@ -40,6 +40,11 @@ class ByteNet:
         self.near, self.far = draw(GROUP * DIM, FILTERS), draw(GROUP * DIM, FILTERS)
         self.hidden, self.shift = draw(FILTERS, HIDDEN), np.zeros(HIDDEN, np.float32)
         self.out, self.bias = draw(2 * HIDDEN, 1)[:, 0], np.zeros(1, np.float32)
+        self.seen = [np.zeros_like(w) for w in self.weights]
+
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.bytes, self.near, self.far, self.hidden, self.shift, self.out, self.bias]
 
     def _filters(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Embedded groups, and what each filter gives at each group and the next one.
@@ -75,8 +80,6 @@ class ByteNet:
     def fit(self, texts: list[bytes], labels: np.ndarray, steps: int = 700, batch: int = 48, rate: float = 0.03,
             seed: int = 7) -> ByteNet:
         """Gradient steps on small batches, each with as many texts of either label."""
-        weights = [self.bytes, self.near, self.far, self.hidden, self.shift, self.out, self.bias]
-        seen = [np.zeros_like(w) for w in weights]
         rng = np.random.default_rng(seed)
         by_label = [np.flatnonzero(labels == k) for k in (0, 1)]
         if not all(map(len, by_label)):  # one label at most: its share is all there is to learn
@@ -85,11 +88,22 @@ class ByteNet:
             return self
         for _ in range(steps):
             chosen = np.concatenate([rng.choice(x, batch // 2) for x in by_label])
-            parts = [halves(texts[i]) for i in chosen]
-            for w, s, g in zip(weights, seen, self._gradient(parts, labels[chosen])):
-                step(w, s, g, rate)
+            self._step([texts[i] for i in chosen], labels[chosen], rate)
         return self
 
+    def learn(self, texts: list[bytes], labels: np.ndarray, batch: int = 48, rate: float = 0.03) -> None:
+        """One more pass over texts; those of the rarer label come as often as the others."""
+        by_label = [np.flatnonzero(labels == k) for k in (0, 1)]
+        if all(map(len, by_label)):  # texts of one label alone would only shift the bias
+            order = np.column_stack([np.resize(x, max(map(len, by_label))) for x in by_label]).ravel()
+            for at in range(0, len(order), batch):
+                chosen = order[at:at + batch]
+                self._step([texts[i] for i in chosen], labels[chosen], rate)
+
+    def _step(self, texts: list[bytes], labels: np.ndarray, rate: float) -> None:
+        for w, s, g in zip(self.weights, self.seen, self._gradient([halves(x) for x in texts], labels)):
+            step(w, s, g, rate)
+
     def _gradient(self, parts: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
         rows, sizes = np.concatenate(parts), np.array([len(x) for x in parts])
         x, y = self._filters(rows)
@@ -120,10 +134,12 @@ class ByteNet:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> ByteNet:
-    """A network fitted to ``labels`` (doc_id, quality 0 or 1) on at most ``max_rows``
-    documents, read whole."""
+    """A network fitted to ``labels`` (doc_id, quality 0 or 1) on all documents that have
+    one, read whole.  The first ``max_rows`` are learnt on the driver; if there are more,
+    Spark's tasks go on with all of them."""
     rows = labelled_sample(docs, labels, "quality", max_rows)
-    return ByteNet().fit([r[0] for r in rows], np.array([r[1] for r in rows]))
+    model = ByteNet().fit([r[0] for r in rows], np.array([r[1] for r in rows]))
+    return learn_all(model, docs, labels, "quality") if len(rows) == max_rows else model
 
 
 def with_quality(docs: DataFrame, model: ByteNet) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Bounded samples of labelled texts for training classifiers on the driver."""
+"""Training classifiers on labelled texts: a first model from a bounded number of them on
+the driver, then every partition goes on with all of its own."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import deepcopy
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,41 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return sorted((tuple(r) for r in rows.collect()), key=lambda r: (r[-1], r[0], r[1]))
 
 
+def learn_all(model, docs: DataFrame, labels: DataFrame, label: str):
+    """``model`` after one more pass over every document with a label.  Each partition
+    goes on from the same model with its own rows, and each weight moves by the mean of
+    the moves made to it, so that a word seen in one partition only is learnt in full.
+
+    A model has ``weights``, a list of arrays, and ``learn(texts, labels)``."""
+    rows = (docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+            .join(labels.where(f"{label} is not null").select("doc_id", F.col(label).cast("int").alias("label"))
+                  .hint("merge"), "doc_id")  # labels grow with the documents; a task's rows don't depend on the files' layout
+            .select("text", "label"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n = deepcopy(shared.value), 0
+        for batch in batches:
+            own.learn(batch.column("text").to_pylist(), batch.column("label").to_numpy())
+            n += batch.num_rows
+        if n:
+            moves = np.concatenate([(a - b).ravel() for a, b in zip(own.weights, shared.value.weights)])
+            yield pa.RecordBatch.from_pydict({"n": [n], "moves": [moves.astype("<f4").tobytes()]})
+
+    def add(total: tuple, row) -> tuple:
+        moves = np.frombuffer(row.moves, "<f4")
+        return total[0] + row.n * moves.astype(np.float64), total[1] + row.n * (moves != 0)
+
+    moved, by = (rows.mapInArrow(learn, "n long, moves binary").rdd
+                 .treeAggregate((0.0, 0), add, lambda a, b: (a[0] + b[0], a[1] + b[1])))
+    model, at = deepcopy(model), 0
+    mean = np.broadcast_to(moved / np.maximum(by, 1), sum(w.size for w in model.weights))
+    for w in model.weights:
+        w += mean[at:at + w.size].reshape(w.shape).astype(w.dtype)
+        at += w.size
+    return model
+
+
 def step(weights: np.ndarray, seen: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """One Adagrad step in place; ``seen`` sums the squared gradients so far."""
     seen += gradient * gradient

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.samples import labelled_sample, sigmoid, step
+from tablewright.llm.samples import labelled_sample, learn_all, sigmoid, step
 from tablewright.llm.text import plain_words
 from tablewright.tables import read_table
 
@@ -38,6 +38,11 @@ class WordNet:
         self.filters = [rng.normal(0, (w * DIM) ** -0.5, (w, DIM, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.out = rng.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32)
         self.bias = np.full(1, -2, np.float32)
+        self.seen = [np.zeros_like(w) for w in self.weights]
+
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.table, *self.filters, self.out, self.bias]
 
     def _pieces(self, texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
         """Texts in pieces that share as many words as a filter needs."""
@@ -86,16 +91,25 @@ class WordNet:
         """Epochs over all texts in small batches, with more epochs over few texts."""
         rng = np.random.default_rng(seed)
         known: dict[bytes, tuple] = {}
-        lines = [np.array([known.get(w) or known.setdefault(w, buckets(w)) for w in plain_words(x)] + [(0, 0, 0)] * 2, np.int32)
-                 for x in texts]
-        seen = [np.zeros_like(w) for w in (self.table, *self.filters, self.out, self.bias)]
+        lines = [self._line(x, known) for x in texts]
         steps = max(len(texts) * epochs // batch, 300)
         order = np.concatenate([rng.permutation(len(texts)) for _ in range(steps * batch // max(1, len(texts)) + 1)]) if texts else []
         for at in range(0, steps * batch if texts else 0, batch):
-            self._step([lines[i] for i in order[at:at + batch]], labels[order[at:at + batch]], seen, rate)
+            self._step([lines[i] for i in order[at:at + batch]], labels[order[at:at + batch]], rate)
         return self
 
-    def _step(self, lines: list[np.ndarray], labels: np.ndarray, seen: list[np.ndarray], rate: float) -> None:
+    def learn(self, texts: list[bytes], labels: np.ndarray, batch: int = 32, rate: float = 0.1) -> None:
+        """One more pass over texts, in their order."""
+        known: dict[bytes, tuple] = {}
+        for at in range(0, len(texts), batch):
+            self._step([self._line(x, known) for x in texts[at:at + batch]], labels[at:at + batch], rate)
+
+    @staticmethod
+    def _line(text: bytes, known: dict[bytes, tuple]) -> np.ndarray:
+        return np.array([known.get(w) or known.setdefault(w, buckets(w)) for w in plain_words(text)] + [(0, 0, 0)] * 2, np.int32)
+
+    def _step(self, lines: list[np.ndarray], labels: np.ndarray, rate: float) -> None:
+        seen = self.seen
         sizes = np.array([len(x) for x in lines])
         line = np.concatenate(lines)
         starts = np.cumsum(sizes) - sizes
@@ -130,29 +144,44 @@ class WordNet:
         self.table[rows] -= rate * change / np.sqrt(seen[0][rows] + 1e-8)
 
 
+#: The thresholds to choose from.
+STEPS = np.round(np.linspace(0.05, 0.95, 19), 2)
+
+
 def language_thresholds(scores: np.ndarray, labels: np.ndarray, langs: list[str | None], default: float = 0.3,
-                        prior: int = 20) -> dict[str | None, float]:
+                        prior: int = 20, counts: np.ndarray | int = 1) -> dict[str | None, float]:
     """For each language, the score at which fewest texts are misjudged.  ``prior``
     imagined texts on either side of ``default`` keep a language with few examples near
-    it."""
-    found, langs = {}, np.array(langs, object)
-    steps = np.round(np.linspace(0.05, 0.95, 19), 2)
+    it.  ``counts`` says how many texts each score stands for."""
+    found, langs, counts = {}, np.array(langs, object), np.broadcast_to(counts, len(scores))
     for lang in set(langs):
         own = np.array([x == lang for x in langs])
-        wrong = [((scores[own] >= t) != labels[own]).sum() + prior * abs(t - default) for t in steps]
-        found[lang] = float(steps[int(np.argmin(wrong))])
+        wrong = [(((scores[own] >= t) != labels[own]) * counts[own]).sum() + prior * abs(t - default) for t in STEPS]
+        found[lang] = float(STEPS[int(np.argmin(wrong))])
     return found
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> tuple[WordNet, dict[str | None, float]]:
-    """A network fitted to ``labels`` (doc_id, toxic 0 or 1) on at most ``max_rows``
-    documents, read whole, and each language's threshold, found on a fifth of them that the network doesn't learn."""
+    """A network fitted to ``labels`` (doc_id, toxic 0 or 1) on all documents that have one,
+    read whole, and each language's threshold, found on a fifth of them that the network
+    doesn't learn.  The first ``max_rows`` are learnt on the driver; if there are more,
+    Spark's tasks go on with all of them."""
     rows = labelled_sample(docs, labels, "toxic", max_rows, "lang")
     texts, marks = [r[0] for r in rows], np.array([r[1] for r in rows], np.float64)
-    kept = np.arange(len(rows)) % 5 == 0
+    more = len(rows) == max_rows
+    kept = np.array([crc32(str(r[-1]).encode()) % 5 == 0 for r in rows]) if more else np.arange(len(rows)) % 5 == 0
     model = WordNet().fit([x for x, k in zip(texts, kept) if not k], marks[~kept])
-    scores = model.score([x for x, k in zip(texts, kept) if k])
-    return model, language_thresholds(scores, marks[kept], [r[2] for r, k in zip(rows, kept) if k])
+    if not more:
+        scores = model.score([x for x, k in zip(texts, kept) if k])
+        return model, language_thresholds(scores, marks[kept], [r[2] for r, k in zip(rows, kept) if k])
+    fifth = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = learn_all(model, docs, labels.where(~fifth), "toxic")
+    judged = (with_toxicity(docs.where("text is not null").where(fifth), model, {})
+              .join(labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label")), "doc_id"))
+    reached = F.array_max(F.filter(F.array(*map(F.lit, STEPS.tolist())), lambda t: F.col("toxicity") >= t))
+    found = judged.groupBy("lang", "label", F.coalesce(reached, F.lit(0.0)).alias("score")).count().collect()  # 40 rows a language
+    scores, marks, counts = (np.array([r[c] for r in found], np.float64) for c in ("score", "label", "count"))
+    return model, language_thresholds(scores, marks, [r.lang for r in found], counts=counts)
 
 
 def with_toxicity(docs: DataFrame, model: WordNet, thresholds: dict[str | None, float], default: float = 0.3) -> DataFrame:

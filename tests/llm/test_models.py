@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.llm import packing, quality, shards, toxicity
@@ -35,6 +36,20 @@ def test_toxicity(spark):
     assert scored[902].toxic and not scored[900].toxic and scored[900].toxicity == scored[901].toxicity
 
 
+def test_all_labels_are_learnt(spark):
+    """Only texts beyond the first ``max_rows`` hold the second rude word, or digits alone."""
+    ids = [r.id for r in spark.range(3000).orderBy(F.xxhash64("id")).collect()]
+    rude = lambda n: f"{PROSE(30)} {'otherslur' if n >= 100 else 'nastyword'} {PROSE(30)}"
+    poor = lambda n: "0123 4567 89 " * 30 if n >= 100 else PROSE(60).upper().replace(" ", "!! ")
+    for label, bad, fit in (("toxic", rude, lambda *a: toxicity.fit_toxicity(*a)[0]), ("quality", poor, quality.fit_quality)):
+        mark = lambda n: int((n % 3 == 0) == (label == "toxic"))
+        docs = spark.createDataFrame([(i, PROSE(60) if n % 3 else bad(n), "en") for n, i in enumerate(ids)], "doc_id long, text string, lang string")
+        labels = spark.createDataFrame([(i, mark(n)) for n, i in enumerate(ids)], f"doc_id long, {label} int")
+        model = fit(docs.repartition(3), labels, 100)
+        right = sum((model.score([(PROSE(60) if n % 3 else bad(n)).encode()])[0] >= 0.5) == mark(n) for n in range(300, 360))
+        assert right >= 57, (label, right)
+
+
 def test_shards_are_even_and_keep_groups(spark):
     rows = [(i, b"big" if i % 3 == 0 else b"%d" % (i % 500) if i % 3 == 1 else None, "x") for i in range(3000)]
     placed = shards.balanced_shards(spark.createDataFrame(rows, "row long, hub binary, slot string"), 7).collect()
