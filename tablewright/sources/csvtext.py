@@ -5,8 +5,8 @@ text, and a file that breaks any rule rejected whole.
 
 Splitting one file's text into records is the only step Spark's functions
 cannot express (quoted fields may hold commas, doubled quotes and line
-breaks), so it runs in an Arrow-batched pandas UDF using the standard library
-CSV reader, one cell at a time.  Every check after that (names, ragged rows,
+breaks), so it runs in Python using the standard library CSV reader, one cell at
+a time, and hands its records on before they pile up.  Every check after that (names, ragged rows,
 integer ids, repeated ids) is a higher-order array expression on the parsed
 cell, so a file is validated inside the task that holds it, with no shuffle."""
 
@@ -15,8 +15,10 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -86,14 +88,32 @@ def _unterminated_quote(body: str) -> bool:
     return False
 
 
-def _parse_batch(bodies: pd.Series) -> pd.DataFrame:
-    parsed = [parse_csv_py(b) for b in bodies]
-    return pd.DataFrame(parsed, columns=["header", "records", "error"])
+#: Characters of text whose records a Python worker holds at once, if one file isn't longer.
+HELD = 1 << 20
 
+ARROW_PARSED = pa.struct([("header", pa.list_(pa.string())), ("records", pa.list_(pa.list_(pa.string()))), ("error", pa.string())])
 
-# Marked non-deterministic only so that the optimizer neither copies the parse
-# into pushed-down filters nor evaluates it twice; its result is deterministic.
-parse_csv_text = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column ``body`` parsed into ``p``.  A batch may hold thousands of files, whose
+    records take many times the room of their text, so it leaves in pieces."""
+    for batch in batches:
+        bodies, kept = batch.column("body"), batch.drop_columns(["body"])
+        start, size, parsed = 0, 0, []
+        for n, body in enumerate(bodies, 1):
+            text = body.as_py()
+            parsed.append(dict(zip(("header", "records", "error"), parse_csv_py(text))))
+            size += len(text or "")
+            if size >= HELD or n == len(bodies):
+                piece = kept.slice(start, n - start)
+                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(parsed, ARROW_PARSED)], [*kept.schema.names, "p"])
+                start, size, parsed = n, 0, []
+
+
+def parse_csv_text(files: DataFrame) -> DataFrame:
+    """``files`` with ``p``, the parsed text, in place of their ``body``."""
+    kept = files.drop("body")
+    return files.mapInArrow(_parse_batches, T.StructType([*kept.schema.fields, T.StructField("p", PARSED)]))
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -122,7 +142,7 @@ def import_summary(files: DataFrame) -> DataFrame:
     otherwise be pushed below the projections and re-derive the header names
     inside every per-record check."""
     keep = [c for c in files.columns if c != "body"]
-    p = files.select(*keep, parse_csv_text("body").alias("p"))
+    p = parse_csv_text(files)
     names = F.transform(F.col("p.header"), lambda x: clean_column_name(x))
     p = p.select(*keep, F.col("p.header").alias("raw_names"), names.alias("names"),
                  F.col("p.records").alias("records"), F.col("p.error").alias("error"))
@@ -208,7 +228,7 @@ def fixed_layout_records(files: DataFrame, layout: list[tuple[str, str]]) -> Dat
     first bigint column (the key) does not repeat; else it gives no rows.
     Returns (file_id, record_no, layout columns...)."""
     keep = [c for c in files.columns if c != "body"]
-    p = files.select(*keep, parse_csv_text("body").alias("p")).select(
+    p = parse_csv_text(files).select(
         *keep, F.col("p.records").alias("records"), F.col("p.error").alias("error"))
     n = len(layout)
     int_pos = [i for i, (_, t) in enumerate(layout) if t == "bigint"]

@@ -4,10 +4,12 @@ import csv
 import io
 import random
 
+import pyarrow as pa
 import pytest
 
 from tablewright.plans.files import import_csv_path, load_csv_like, upsert_csv_path
 from tablewright.plans.uploads import stored_table, store_tables
+from tablewright.sources import csvtext
 from tablewright.sources.csvrecords import read_csv_records, summarize
 
 
@@ -90,3 +92,13 @@ def test_a_stopped_import_leaves_the_old_table(spark, tmp_path, monkeypatch):
                      "file_id long, table_name string, record_no long, column_no int, column_name string, column_type string, value string"))
     table = stored_table(spark, store, "t")
     assert table.columns == ["record_no", "a"] and [tuple(r) for r in table.collect()] == [("8", "old")]
+
+
+def test_parsed_texts_leave_in_pieces():
+    """Thousands of files in one batch don't pile up as parsed records."""
+    bodies = [f"id,note\n{n},x\n" + ",\n" * (csvtext.HELD // 10) for n in range(20)] + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"file_id": list(range(22)), "body": bodies, "folder": ["f"] * 22})
+    pieces = list(csvtext._parse_batches([batch]))
+    assert [i for p in pieces for i in p.column("file_id").to_pylist()] == list(range(22))
+    assert max(sum(len(bodies[i] or "") for i in p.column("file_id").to_pylist()) for p in pieces) < 2 * csvtext.HELD
+    assert pieces[0].column("p")[0].as_py()["records"][0] == ["0", "x"] and pieces[-1].column("p")[-1].as_py()["error"] == "no header"
