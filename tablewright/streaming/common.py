@@ -39,12 +39,20 @@ def maintain(stream: DataFrame, sink: str, checkpoint: str, name: str, merge: Ca
     merge()
 
 
+LISTED = "state int, file string, layers array<int>"
+
+
 def stored_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
-    """The tables under ``root`` as last brought up to date; none before the first time."""
+    """The tables under ``root`` as last brought up to date; none before the first time.
+    Tables kept in layers come as the rows of all layers."""
     if not path_exists(spark, root + "/merged"):
         return {}
-    state = spark.read.parquet(root + "/merged").agg(F.max("state")).first()[0]
-    return {name: spark.read.parquet(f"{root}/state-{state}/{name}") for name in names}
+    last = spark.read.schema(LISTED).parquet(root + "/merged").orderBy(F.desc("state")).first()
+    return _layers(spark, root, names, last.layers or [last.state])
+
+
+def _layers(spark: SparkSession, root: str, names: list[str], states: list[int]) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(*(f"{root}/state-{n}/{name}" for n in states)) for name in names} if states else {}
 
 
 def _committed(spark: SparkSession, sink: str) -> list[list[str]]:
@@ -62,7 +70,8 @@ def _committed(spark: SparkSession, sink: str) -> list[list[str]]:
 
 
 def merge_new_rows(spark: SparkSession, sink: str, schema: T.StructType, root: str, names: list[str],
-                   merge: Callable[[dict[str, DataFrame], DataFrame, DataFrame], dict[str, DataFrame]]) -> None:
+                   merge: Callable[[dict[str, DataFrame], DataFrame, DataFrame], dict[str, DataFrame]],
+                   layered: bool = False) -> None:
     """Bring the tables ``names`` under ``root`` up to date with the sink, one micro-batch
     after the other: ``merge`` gets the tables as stored, the new rows, and all rows
     received up to and with these.
@@ -70,11 +79,18 @@ def merge_new_rows(spark: SparkSession, sink: str, schema: T.StructType, root: s
     Each state of the tables has a folder of its own.  Listing the files that it took in,
     written last and as one file, makes it the current one; so after a crash the next run
     merges the same files again into the state before.  Of the states made by one call, only
-    the last two stay, the earlier one for readers that still use it."""
-    held, state, made = set(), 0, []
+    the last two stay, the earlier one for readers that still use it.
+
+    ``layered`` is for merges that may be done in any grouping, such as the latest row of
+    each key.  A micro-batch is then merged only with layers that took in no more
+    micro-batches than it and those merged with it did, and the rest of the table stays as
+    it is.  So a row is written again once for each doubling, not for each micro-batch.
+    Readers merge the few layers that there are."""
+    held, state, layers, made = set(), 0, [], []
     if path_exists(spark, root + "/merged"):
-        rows = spark.read.parquet(root + "/merged").collect()
-        held, state = {r.file for r in rows}, max(r.state for r in rows)
+        rows = spark.read.schema(LISTED).parquet(root + "/merged").collect()
+        held, last = {r.file for r in rows}, max(rows, key=lambda r: r.state)
+        state, layers = last.state, last.layers or [last.state]
     received = []
     for files in _committed(spark, sink):
         received += files
@@ -82,11 +98,16 @@ def merge_new_rows(spark: SparkSession, sink: str, schema: T.StructType, root: s
         if not new:
             continue
         state += 1
-        tables = merge(stored_tables(spark, root, names), *(spark.read.schema(schema).parquet(*x) for x in (new, received)))
+        before, layers, joined = layers, list(layers), []
+        # A layer is named by its last state, and begins after the layer before it.
+        while layers and (not layered or layers[-1] - ([0] + layers)[-2] <= state - layers[-1]):
+            joined.append(layers.pop())
+        tables = merge(_layers(spark, root, names, joined), *(spark.read.schema(schema).parquet(*x) for x in (new, received)))
         for name in names:
             tables[name].write.mode("overwrite").parquet(f"{root}/state-{state}/{name}")
-        spark.createDataFrame([(state, f) for f in new], "state int, file string") \
-            .coalesce(1).write.mode("append").parquet(root + "/merged")
-        made.append(f"{root}/state-{state}")
-        if len(made) > 2:
-            delete_path(spark, made.pop(0))
+        layers.append(state)
+        spark.createDataFrame([(state, f, layers) for f in new], LISTED).coalesce(1).write.mode("append").parquet(root + "/merged")
+        made.append(state)
+        for old in set(made) - {*before, *layers}:
+            delete_path(spark, f"{root}/state-{old}")
+            made.remove(old)

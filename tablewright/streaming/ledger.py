@@ -56,7 +56,7 @@ def stream_report_rows(spark: SparkSession, landing: str, schema: T.StructType,
         return {"report": _current(_with(stored.get("report"), new))}
 
     maintain(rows, root + "/report_rows", root + "/_checkpoint_report", "report_rows",
-             lambda: merge_new_rows(spark, root + "/report_rows", rows.schema, root + "/tables", ["report"], merge))
+             lambda: merge_new_rows(spark, root + "/report_rows", rows.schema, root + "/tables", ["report"], merge, layered=True))
 
 
 def _current(rows: DataFrame) -> DataFrame:
@@ -83,5 +83,5 @@ def report_rows(ledger: DataFrame, renters: DataFrame, catalog: DataFrame) -> Da
 def report(spark: SparkSession, root: str) -> DataFrame:
     """The rental report over everything streamed so far: per rental the
     report row of its current ledger row, kept when renter and movie exist."""
-    rows = stored_tables(spark, root + "/tables", ["report"])["report"]
+    rows = _current(stored_tables(spark, root + "/tables", ["report"])["report"])
     return rows.filter(F.col("_renter") & F.col("_movie")).select(*R.REPORT_COLUMNS)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tablewright.session import job_dir, path_exists
 from tablewright.streaming import catalog as SC
 from tablewright.streaming import ledger as SL
 from tablewright.streaming import renters as SR
+from tablewright.streaming.common import _committed, merge_new_rows, read_landing, stored_tables
 from tablewright.tables import RENTER_COLUMNS, read_table
 
 from .conftest import data_dir
@@ -47,6 +50,30 @@ def test_late_ledger_row_does_not_reopen_a_rental(spark):
     assert arrive(3, "late") == [("returned", day)]
 
 
+def test_rows_are_not_written_again_with_each_micro_batch(spark):
+    root, written = job_dir(spark, "layers", fresh=True), []
+    for n in range(16):
+        spark.createDataFrame([(n % 15, n)], "k int, v int").coalesce(1).write.mode("append").parquet(root + "/landing")
+    schema = spark.read.parquet(root + "/landing").schema
+
+    def merge(stored, new, _):
+        rows = (stored["t"].unionByName(new) if stored else new).groupBy("k").agg(F.max("v").alias("v")).localCheckpoint()
+        written.append(rows.count())
+        return {"t": rows}
+
+    run = lambda: merge_new_rows(spark, root + "/sink", schema, root, ["t"], merge, layered=True)
+    for batches in (5, 16):  # the second run goes on from the stored layers
+        stream = read_landing(spark, root + "/landing", schema, 1)
+        query = stream.writeStream.format("parquet").option("path", root + "/sink").option("checkpointLocation", root + "/c").start()
+        while len(_committed(spark, root + "/sink")) < batches:
+            query.awaitTermination(1)
+        query.stop()
+        run()
+    rows = stored_tables(spark, root, ["t"])["t"].groupBy("k").agg(F.max("v")).collect()
+    assert sorted(map(tuple, rows)) == [(0, 15), *((n, n) for n in range(1, 15))]
+    assert len(written) == 16 and sum(written) < 50  # 135 if the table were written each time
+
+
 def test_log_and_table_follow_each_micro_batch(spark, monkeypatch):
     root = job_dir(spark, "lines", fresh=True)
     schema = read_table(spark, data_dir("sf0.001"), "renter_updates").schema
