@@ -31,7 +31,7 @@ def stream_rental_rows(spark: SparkSession, landing: str, schema: T.StructType,
         return {"movie_rental": L.current_state(_with(stored.get("movie_rental"), new), CURRENT)}
 
     maintain(recognised, root + "/ledger_rows", root + "/_checkpoint_rows", "rental_rows",
-             lambda: merge_new_rows(spark, root + "/ledger_rows", recognised.schema, root + "/tables", ["movie_rental"], merge))
+             lambda: merge_new_rows(spark, root + "/ledger_rows", recognised.schema, root + "/tables", ["movie_rental"], merge, layered=True))
 
 
 def _with(stored: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _with(stored: DataFrame | None, new: DataFrame) -> DataFrame:
 
 def current_rentals(spark: SparkSession, root: str) -> DataFrame:
     """The current rental table over everything streamed so far."""
-    return stored_tables(spark, root + "/tables", ["movie_rental"])["movie_rental"].select(*RENTAL_COLUMNS)
+    return L.current_state(stored_tables(spark, root + "/tables", ["movie_rental"])["movie_rental"])
 
 
 def stream_report_rows(spark: SparkSession, landing: str, schema: T.StructType,
