@@ -21,7 +21,8 @@ from ..operators import profile as PR
 from ..operators.audit import audit_records, number_records
 from ..operators.keys import dense_sequence
 from ..session import checkpoint_dir, job_dir
-from ..sources.csvfiles import export_csv, read_csv
+from ..sources.csvfiles import export_csv
+from ..sources.csvrecords import read_large_csv
 from ..tables import MOVIE_RENTAL, RENTAL_COLUMNS, RENTAL_STATUSES, read_table
 from . import catalog as CAT
 
@@ -387,7 +388,7 @@ def rental_detail_export(spark: SparkSession, base_dir: str) -> DataFrame:
     report = rental_detail(spark, base_dir)
     path = job_dir(spark, "rental_detail_export") + "/rental_detail.csv"
     export_csv(report, path, single_file=True)
-    return read_csv(spark, path, report.schema)
+    return read_large_csv(spark, path, report.schema)
 
 
 def load_rentals(current: DataFrame, renters: DataFrame, movies: DataFrame,

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.names import clean_column_name, clean_table_name, column_type
 from ..session import checkpoint_dir
@@ -198,3 +199,12 @@ def columns_by_position(records: DataFrame, layout: list[tuple[str, str]]) -> Da
     missing trailing ones are NULL."""
     return records.where("record_no > 0").select("file_id", "record_no", *(
         loaded_value(F.get("fields", F.lit(i)), F.lit(t)).cast(t).alias(n) for i, (n, t) in enumerate(layout)))
+
+
+def read_large_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The CSV file at ``path``, or the '.csv' files in that folder, under an explicit schema,
+    each read by many tasks.  A malformed record or value is an error."""
+    records = csv_records(listed_csv_files(spark, path))
+    fits = F.col("error").isNull() & (F.size("fields") == len(schema))
+    sound = records.where(F.when(fits, True).otherwise(F.raise_error(F.coalesce("error", F.lit("ragged row"))).cast("boolean")))
+    return columns_by_position(sound, [(f.name, f.dataType.simpleString()) for f in schema]).drop("file_id", "record_no")

@@ -1,16 +1,20 @@
 """CSV files cut into many parts, against the standard library's reader over whole texts."""
 
 import csv
+import glob
 import io
 import random
 
 import pyarrow as pa
 import pytest
 
+from tablewright.plans import rentals
 from tablewright.plans.files import import_csv_path, load_csv_like, upsert_csv_path
 from tablewright.plans.uploads import stored_table, store_tables
-from tablewright.sources import csvtext
-from tablewright.sources.csvrecords import read_csv_records, summarize
+from tablewright.sources import csvfiles, csvtext
+from tablewright.sources.csvrecords import read_csv_records, read_large_csv, summarize
+
+from .conftest import data_dir
 
 
 @pytest.fixture
@@ -102,3 +106,43 @@ def test_parsed_texts_leave_in_pieces():
     assert [i for p in pieces for i in p.column("file_id").to_pylist()] == list(range(22))
     assert max(sum(len(bodies[i] or "") for i in p.column("file_id").to_pylist()) for p in pieces) < 2 * csvtext.HELD
     assert pieces[0].column("p")[0].as_py()["records"][0] == ["0", "x"] and pieces[-1].column("p")[-1].as_py()["error"] == "no header"
+
+
+class OtherStorage:
+    """A local folder that passes for storage which joins files by itself, or can't."""
+
+    def __init__(self, fs, joins):
+        self.fs, self.joins = fs.getRawFileSystem(), joins
+
+    def __getattr__(self, name):
+        return getattr(self.fs, name)
+
+    def getUri(self):
+        return self.fs.getUri().create("other:/")
+
+    def hasPathCapability(self, *_):
+        return self.joins
+
+
+@pytest.mark.parametrize("storage", ["local", "joins", "plain"])
+def test_single_files_written_and_read_by_many_tasks(spark, small_parts, tmp_path, monkeypatch, storage):
+    if storage != "local":
+        find = csvfiles._fs
+        monkeypatch.setattr(csvfiles, "_fs", lambda *x: (find(*x)[0], OtherStorage(find(*x)[1], storage == "joins")))
+    odd = [None, "", "a,b", 'say "hi"', "two\nlines", "a\rb", "\r\n", " x ", "\\", "é"]
+    want = [(n // 100, n, odd[n % 10]) for n in range(300)]
+    rows = spark.createDataFrame(want, "day int, n int, note string").repartitionByRange(7, "n").sortWithinPartitions("n")
+    csvfiles.export_single_files(rows, f"{tmp_path}/days", "day")
+    for day in range(3):
+        [path] = glob.glob(f"{tmp_path}/days/day={day}/*.csv")
+        with open(path, newline="") as f:
+            assert list(csv.reader(f, quoting=csv.QUOTE_NOTNULL)) == [["n", "note"], *([str(n), v] for d, n, v in want if d == day)]
+    if storage == "local":
+        csvfiles.export_csv(rows, f"{tmp_path}/all", single_file=True)
+        assert len(glob.glob(f"{tmp_path}/all/*.csv")) == 1
+        found = read_large_csv(spark, f"{tmp_path}/all", rows.schema)
+        assert found.rdd.getNumPartitions() > 5 and sorted(map(tuple, found.collect()), key=lambda r: r[1]) == want
+
+
+def test_report_file_is_read_by_many_tasks(spark, small_parts):
+    assert rentals.rental_detail_export(spark, data_dir("sf0.001")).rdd.getNumPartitions() > 5
