@@ -162,7 +162,8 @@ def summarize(files: DataFrame, records: DataFrame) -> DataFrame:
     reason, row_count and schema, by the same rules as for texts in a table.  Only ids are
     shuffled, to find repeated ones."""
     header = records.where("record_no = 0").select("file_id", F.transform("fields", lambda x: clean_column_name(F.coalesce(x, F.lit("")))).alias("names"))
-    header = header.withColumn("types", F.transform("names", lambda n: column_type(n)))
+    # One row a file, made once: the names would otherwise be worked out again for every record.
+    header = header.withColumn("types", F.transform("names", lambda n: column_type(n))).checkpoint()
     data = records.where("record_no > 0 or error is not null").join(F.broadcast(header), "file_id", "left")
     ids = F.filter(F.transform("types", lambda t, i: F.when(t == "bigint", i)), lambda i: i.isNotNull())
     checked = data.withColumn("ids", ids)
