@@ -71,7 +71,7 @@ def _committed(spark: SparkSession, sink: str) -> list[list[str]]:
 
 def merge_new_rows(spark: SparkSession, sink: str, schema: T.StructType, root: str, names: list[str],
                    merge: Callable[[dict[str, DataFrame], DataFrame, DataFrame], dict[str, DataFrame]],
-                   layered: bool = False) -> None:
+                   layered: bool = False, appended: bool = False) -> None:
     """Bring the tables ``names`` under ``root`` up to date with the sink, one micro-batch
     after the other: ``merge`` gets the tables as stored, the new rows, and all rows
     received up to and with these.
@@ -85,7 +85,10 @@ def merge_new_rows(spark: SparkSession, sink: str, schema: T.StructType, root: s
     each key.  A micro-batch is then merged only with layers that took in no more
     micro-batches than it and those merged with it did, and the rest of the table stays as
     it is.  So a row is written again once for each doubling, not for each micro-batch.
-    Readers merge the few layers that there are."""
+    Readers merge the few layers that there are.
+
+    ``appended`` is for merges that only add rows.  ``merge`` gets the rows of all layers then,
+    and none is written again."""
     held, state, layers, made = set(), 0, [], []
     if path_exists(spark, root + "/merged"):
         rows = spark.read.schema(LISTED).parquet(root + "/merged").collect()
@@ -100,9 +103,9 @@ def merge_new_rows(spark: SparkSession, sink: str, schema: T.StructType, root: s
         state += 1
         before, layers, joined = layers, list(layers), []
         # A layer is named by its last state, and begins after the layer before it.
-        while layers and (not layered or layers[-1] - ([0] + layers)[-2] <= state - layers[-1]):
+        while layers and not appended and (not layered or layers[-1] - ([0] + layers)[-2] <= state - layers[-1]):
             joined.append(layers.pop())
-        tables = merge(_layers(spark, root, names, joined), *(spark.read.schema(schema).parquet(*x) for x in (new, received)))
+        tables = merge(_layers(spark, root, names, layers if appended else joined), *(spark.read.schema(schema).parquet(*x) for x in (new, received)))
         for name in names:
             tables[name].write.mode("overwrite").parquet(f"{root}/state-{state}/{name}")
         layers.append(state)

@@ -94,3 +94,24 @@ def test_log_and_table_follow_each_micro_batch(spark, monkeypatch):
     assert sorted(tuple(r) for r in states) == [(1, 1), (2, 1), (3, 1), (4, 1)]
     assert seen[-1] == (3, 4) and set(seen) <= {(2, 2), (3, 4), (4, 5)}
 
+
+
+def _arriving(spark, name, files):
+    """Streams made-up lines (batch_id, day, customer_id, city), one file a micro-batch, and returns where to."""
+    root, line = job_dir(spark, name, fresh=True), 0
+    schema = read_table(spark, data_dir("sf0.001"), "renter_updates").schema
+    accounts = spark.createDataFrame([(c, "kept", *[None] * 8) for c in (1, 2, 99)], read_table(spark, data_dir("sf0.001"), "renter_accounts").select(*RENTER_COLUMNS).schema)
+    for lines in files:
+        rows = []
+        for batch, day, customer, city in lines:
+            line += 1
+            rows.append(dict(batch_id=batch, line_no=line, file_name="f", arrived_at=dt.datetime(2025, 1, day), customer_id=customer, city=city))
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).coalesce(1).write.mode("append").parquet(root + "/landing")
+    SR.stream_update_lines(spark, root + "/landing", schema, accounts, root, 1)
+    return root
+
+
+def test_renters_are_not_written_again_with_each_micro_batch(spark):
+    root = _arriving(spark, "appended", [[(n, n, n % 3, f"c{n}")] for n in range(1, 7)])
+    assert spark.read.parquet(root + "/tables/state-*/renter_accounts").count() == 3 + 6
+    assert {(r.customer_id, r.city) for r in SR.renter_table(spark, root).collect()} == {(0, "c6"), (1, "c4"), (2, "c5"), (99, None)}
