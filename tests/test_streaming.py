@@ -115,3 +115,16 @@ def test_renters_are_not_written_again_with_each_micro_batch(spark):
     root = _arriving(spark, "appended", [[(n, n, n % 3, f"c{n}")] for n in range(1, 7)])
     assert spark.read.parquet(root + "/tables/state-*/renter_accounts").count() == 3 + 6
     assert {(r.customer_id, r.city) for r in SR.renter_table(spark, root).collect()} == {(0, "c6"), (1, "c4"), (2, "c5"), (99, None)}
+
+
+def test_log_over_late_lines_is_the_same_in_any_micro_batches(spark):
+    # File 2 comes before 1 by its last line, file 3 is rejected late, and file 5 has lines in two micro-batches.
+    lines = [[(1, 5, 1, "a"), (1, 5, 7, "b")], [(2, 6, 1, "c"), (3, 7, 7, "d")], [(2, 2, 8, "e")], [(4, 9, 7, "f"), (4, 9, None, "g")],
+             [(3, 8, 7, "h")], [(5, 10, 1, "i")], [(5, 11, 2, "j")]]
+    found = []
+    for name, files in (("late", lines), ("once", [[x for f in lines for x in f]])):
+        root = _arriving(spark, name, files)
+        found.append((sorted(map(tuple, SR.audit_log(spark, root).collect())), sorted(map(str, SR.renter_table(spark, root).collect()))))
+    assert found[0] == found[1] and [r[0] for r in found[0][0]] == list(range(1, 9))
+    # The last micro-batch logs the fifth file again, and no file before it.
+    assert spark.read.parquet(f"{job_dir(spark, 'late')}/*/tables/state-7/customer_audit_log").count() == 2
