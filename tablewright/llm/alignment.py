@@ -1,12 +1,13 @@
 """How two tokenizers cut the same text, token against token.
 
-After a text is tokenised whole by both, places where a token of each ends and a token
-that starts with a blank follows in both split it into windows of about a word.  The same
-windows come back throughout a corpus, so each is aligned once and remembered by its ids."""
+No token of either reaches over a blank between two words, so a text is cut there into
+windows, each read by the tokenizers as it would be within the text.  The same windows come
+back throughout a corpus, so each is tokenised and aligned once and remembered."""
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from tablewright.llm.packing import Encoder
 from tablewright.session import checkpoint_dir
 from tablewright.tables import read_table
 
+#: A blank where no token of one part depends on the other.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Token ids that the remembered windows may hold together before they are forgotten.
 REMEMBERED = 6_000_000
 #: Tokens from which a window keeps counts of its links.
@@ -35,6 +38,8 @@ BROADCAST_ROWS = 4_000_000
 class ByteLevel:
     """A byte-level BPE file.  It reads a text with a blank before it."""
 
+    by_word = True
+
     def __init__(self, path: str):
         self.encoding = Encoder(path).fast
         self.tokens = [b""] * self.encoding.n_vocab
@@ -44,6 +49,9 @@ class ByteLevel:
     def __call__(self, text: str) -> np.ndarray:
         return self.encoding.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
 
+    def each(self, texts: list[str]) -> list[list[int]]:
+        return [self.encoding.encode_ordinary(" " + x) for x in texts]
+
 
 class Pieces:
     """A sentence-piece model, which puts the blank there by itself."""
@@ -53,54 +61,57 @@ class Pieces:
         names = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.tokens = [bytes([int(x[3:5], 16)]) if self.model.is_byte(i) else x.replace("▁", " ").encode()
                        for i, x in enumerate(names)]
+        # Merge ranks are whole numbers.  Models with probabilities weigh a text as a whole.
+        self.by_word = (all(self.model.get_score(i).is_integer() for i in range(len(names)))
+                        and not any(b" " in x.lstrip(b" ") for x in self.tokens))
 
     def __call__(self, text: str) -> np.ndarray:
         return np.array(self.model.encode(text, num_threads=1), np.int64)
 
+    def each(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
+
 
 def tokenizer(path: str) -> ByteLevel | Pieces:
     return (ByteLevel if path.endswith(".json") else Pieces)(path)
 
 
 class Windows(dict):
-    """The number of each window, given by its ids (32 bits each, the two sides parted by
-    -1), under which its alignment is listed: its bytes, how many groups, the groups as
-    text, and the linked pairs with repeats.  Of very many links only counts are kept."""
+    """What is known of each window: tokens of both, groups, the groups as text, and the
+    linked pairs with repeats; None if a tokenizer alters it.  Of very many links only
+    counts are kept."""
 
-    def __init__(self, first: list[bytes], second: list[bytes]):
+    def __init__(self, first: ByteLevel | Pieces, second: ByteLevel | Pieces):
         super().__init__()
-        self.tokens = first, second
-        self.held = 0
-        self.bytes, self.groups, self.texts, self.pairs, self.counted = [], [], [], [], {}
-
-    def __missing__(self, window: bytes) -> int:
-        ids, (own, other), width = array("i", window).tolist(), self.tokens, len(self.tokens[1])
-        at = ids.index(-1)
-        a, b = ids[:at], ids[at + 1:]
+        self.encoders, self.tokens = (first, second), (first.tokens, second.tokens)
+        self.held, self.counted = 0, {}
+
+    def learn(self, windows: list[str]) -> None:
+        first, second = self.encoders
+        for window, a, b in zip(windows, first.each(windows), second.each(windows)):
+            self.held += len(a) + len(b)
+            self[window] = self._align(window, a, b)
+
+    def _align(self, window: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes] | None:
+        (own, other), width = self.tokens, len(self.tokens[1])
         words, others = [own[x] for x in a], [other[y] for y in b]
-        raw = b"".join(words)
-        self[window] = number = len(self.groups)
+        if not b"".join(words) == b"".join(others) == b" " + window.encode():
+            return None
         if words == others:  # cut alike: each token is a group with its counterpart
-            self.texts.append(";".join([f"{x}|{y}" for x, y in zip(a, b)]))
-            self.groups.append(at)
-            self.pairs.append(array("q", [x * width + y for x, y in zip(a, b)]).tobytes())
+            groups, text = len(a), ";".join([f"{x}|{y}" for x, y in zip(a, b)])
+            pairs = array("q", [x * width + y for x, y in zip(a, b)]).tobytes()
         else:
-            groups = self._cut(a, b, words, others)
-            self.texts.append(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]))
-            self.groups.append(len(groups))
-            if len(ids) <= MANY_TOKENS:
-                self.pairs.append(array("q", [x * width + y for a, b in groups for x in a for y in b]).tobytes())
+            cut = self._cut(a, b, words, others)
+            groups, text = len(cut), ";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in cut])
+            if len(a) + len(b) < MANY_TOKENS:
+                pairs = array("q", [x * width + y for xs, ys in cut for x in xs for y in ys]).tobytes()
             else:
-                self.pairs.append(b"")
-                self.counted[number] = links = Counter()
-                for a, b in groups:
-                    for (x, n), (y, m) in product(Counter(a).items(), Counter(b).items()):
+                pairs = b""
+                self.counted[window] = links = Counter()
+                for xs, ys in cut:
+                    for (x, n), (y, m) in product(Counter(xs).items(), Counter(ys).items()):
                         links[x * width + y] += n * m
-            if raw != b"".join(others):
-                raw = b""  # never equal to the text
-        self.bytes.append(raw)
-        self.held += len(ids)
-        return number
+        return len(a), len(b), groups, text, pairs
 
     @staticmethod
     def _cut(a: list[int], b: list[int], words: list[bytes], others: list[bytes]) -> list[tuple[list[int], list[int]]]:
@@ -122,10 +133,8 @@ class Windows(dict):
 
 class Aligner:
     def __init__(self, first: ByteLevel | Pieces, second: ByteLevel | Pieces):
-        self.encoders = first, second
-        self.lengths = [np.array([len(x) for x in e.tokens]) for e in self.encoders]
-        self.spaced = [np.array([x.startswith(b" ") for x in e.tokens]) for e in self.encoders]
-        self.windows = Windows(first.tokens, second.tokens)
+        self.by_word = first.by_word and second.by_word
+        self.windows = Windows(first, second)
 
     def __call__(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of both, groups, links, the groups as text, each linked pair and how
@@ -133,36 +142,24 @@ class Aligner:
         none = 0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
         if not text:
             return none
-        raw, (a, b) = f" {text}".encode(), (e(text) for e in self.encoders)
-        ends_a, ends_b = (n[x].cumsum() for n, x in zip(self.lengths, (a, b)))
-        if not len(raw) == ends_a[-1] == ends_b[-1]:
-            return none  # one of them changed the text, so places in it can't be compared
-        other = np.searchsorted(ends_b, ends_a)
-        i = np.flatnonzero(ends_b[other] == ends_a)[:-1]
-        k = other[i]
-        anchors = self.spaced[0][a[i + 1]] & self.spaced[1][b[k + 1]]
-        cuts_a, cuts_b = (np.concatenate(([0], x[anchors] + 1, [len(ids)])) for x, ids in ((i, a), (k, b)))
-        # The ids of both sides, window by window.
-        nth = np.arange(len(cuts_a))
-        ids = np.full(len(a) + len(b) + len(nth) - 1, -1, np.int32)
-        ids[np.arange(len(a)) + np.repeat((cuts_b + nth)[:-1], np.diff(cuts_a))] = a
-        ids[np.arange(len(b)) + np.repeat((cuts_a + nth)[1:], np.diff(cuts_b))] = b
-        packed, cuts = ids.tobytes(), (4 * (cuts_a + cuts_b + nth)).tolist()
         if self.windows.held > REMEMBERED:
-            self.windows = Windows(*(e.tokens for e in self.encoders))
+            self.windows = Windows(*self.windows.encoders)
         w = self.windows
-        found = [w[packed[start:end]] for start, end in zip(cuts, cuts[1:])]
-        if b"".join(map(w.bytes.__getitem__, found)) != raw:
-            return none
-        pairs, times = np.unique(np.frombuffer(b"".join(map(w.pairs.__getitem__, found)), np.int64), return_counts=True)
+        windows = BETWEEN_WORDS.split(text) if self.by_word else [text]
+        if new := [x for x in dict.fromkeys(windows) if x not in w]:
+            w.learn(new)
+        found = [w[x] for x in windows]
+        if None in found:
+            return none  # one of them changed the text, so places in it can't be compared
+        n_a, n_b, groups, texts, linked = zip(*found)
+        pairs, times = np.unique(np.frombuffer(b"".join(linked), np.int64), return_counts=True)
         if w.counted:
             links = Counter(dict(zip(pairs.tolist(), times.tolist())))
-            for x in filter(w.counted.__contains__, found):
+            for x in filter(w.counted.__contains__, windows):
                 links.update(w.counted[x])
             pairs, times = (np.fromiter(x, np.int64, len(links)) for x in (links, links.values()))
         order = np.argsort(-times, kind="stable")
-        return (len(a), len(b), sum(map(w.groups.__getitem__, found)), int(times.sum()),
-                ";".join(map(w.texts.__getitem__, found)), pairs[order], times[order])
+        return sum(n_a), sum(n_b), sum(groups), int(times.sum()), ";".join(texts), pairs[order], times[order]
 
 
 def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:

@@ -59,6 +59,27 @@ def test_alignment_forgets_windows(monkeypatch):
     assert [aligner(x)[:5] for x in ("other ones", "some words here")][1] == want and len(aligner.windows) < 5
 
 
+def test_known_words_are_not_tokenised_again(monkeypatch):
+    aligner = alignment.Aligner(*map(alignment.tokenizer, TOKENIZERS))
+    aligner("some words, naïve ones")
+    want = aligner("naïve words, some")[:5]
+    for kind in (alignment.ByteLevel, alignment.Pieces):
+        for name in ("__call__", "each"):
+            monkeypatch.setattr(kind, name, None, raising=False)
+    assert aligner("naïve words, some")[:5] == want and want[4]
+
+
+def test_words_are_aligned_as_within_the_text():
+    by_word, whole = (alignment.Aligner(*map(alignment.tokenizer, TOKENIZERS)) for _ in range(2))
+    whole.by_word = False
+    parts = ["a", "b ", "  ", " ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "\u0301", "'s", "é", "<s>", "東", "\u200d", "12", "!", "▁", "the", " x"]
+    pick = random.Random(5)
+    for _ in range(3000):
+        text = pick.choice(["", " "]).join(pick.choices(parts, k=pick.randint(1, 8)))
+        (*counts, pairs, times), (*want, pairs_2, times_2) = by_word(text), whole(text)
+        assert counts == want and dict(zip(pairs.tolist(), times.tolist())) == dict(zip(pairs_2.tolist(), times_2.tolist()))
+
+
 @pytest.mark.parametrize("broadcast", [0, 10**6])
 def test_pair_support(spark, tmp_path, monkeypatch, broadcast):
     monkeypatch.setattr(alignment, "BROADCAST_ROWS", broadcast)
